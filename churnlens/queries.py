@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import analytics, view as view_ops
+from churnlens.operators import analytics, directory, predictions, scoring, validation
+from churnlens.operators import view as view_ops
 from churnlens.sources.tables import read_table
 
 
@@ -108,3 +109,87 @@ def churn_trend(spark: SparkSession, data_dir: str, current_month: str = "2026-0
 def ab_test_results(spark: SparkSession, data_dir: str,
                     versions=("v1.3.0", "v2.0.0-lr", "rule")) -> DataFrame:
     return analytics.ab_test_results(read_table(spark, data_dir, "churn_predictions"), list(versions))
+
+
+# --- customer directory ----------------------------------------------------------
+
+def filter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory search: id text 'cust-1', two incomes, two devices, two bands, flagged."""
+    return directory.filter_customers(
+        _view(spark, data_dir), search="cust-1", incomes=["Low", " medium "],
+        devices=["IOS", "web"], payments=[], risks=["High", "medium"], will_cancel=1)
+
+
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.customer_profile(_view(spark, data_dir))
+
+
+def page_by_id(spark: SparkSession, data_dir: str, page: int = 2, limit: int = 20) -> DataFrame:
+    return directory.page_by_id(_view(spark, data_dir), page, limit)
+
+
+def page_by_risk(spark: SparkSession, data_dir: str, page: int = 1, limit: int = 20) -> DataFrame:
+    return directory.page_by_risk(_view(spark, data_dir), page, limit)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.customer_history(read_table(spark, data_dir, "prediction_history"))
+
+
+def escalation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.escalation_report(_view(spark, data_dir))
+
+
+# --- prediction log checks -------------------------------------------------------
+
+def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.recompute_band(read_table(spark, data_dir, "churn_predictions"))
+
+
+def validate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.validate_predictions(read_table(spark, data_dir, "churn_predictions"))
+
+
+def confidence_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.confidence_bounds(read_table(spark, data_dir, "churn_predictions"))
+
+
+def prediction_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictions.prediction_change(read_table(spark, data_dir, "churn_predictions"))
+
+
+# --- rule scoring of customers ---------------------------------------------------
+
+def rule_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.rule_risk_score(read_table(spark, data_dir, "subscribers"))
+
+
+def basic_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.basic_offer(read_table(spark, data_dir, "subscribers"))
+
+
+def retention_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.retention_playbook(read_table(spark, data_dir, "subscribers"))
+
+
+def rule_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.rule_explanation(read_table(spark, data_dir, "subscribers"))
+
+
+def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.score_customers(read_table(spark, data_dir, "subscribers"))
+
+
+def validate_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.validate_subscribers(read_table(spark, data_dir, "subscribers"))
+
+
+def assign_model_version(spark: SparkSession, data_dir: str, champion: str = "v1.3.0",
+                         challenger: str = "v2.0.0-lr", percent: int = 20) -> DataFrame:
+    return scoring.assign_model_version(read_table(spark, data_dir, "subscribers"),
+                                        champion, challenger, percent)
+
+
+def what_if_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.what_if(read_table(spark, data_dir, "subscribers"),
+                           read_table(spark, data_dir, "whatif_scenarios"))
