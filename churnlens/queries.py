@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import analytics, directory, predictions, scoring, validation
+from churnlens.operators import analytics, batches, directory, predictions, scoring, uploads, validation
 from churnlens.operators import view as view_ops
+from churnlens.sources import csv_io
+from churnlens.sources.storage import run_folder
 from churnlens.sources.tables import read_table
 
 
@@ -193,3 +195,94 @@ def assign_model_version(spark: SparkSession, data_dir: str, champion: str = "v1
 def what_if_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.what_if(read_table(spark, data_dir, "subscribers"),
                            read_table(spark, data_dir, "whatif_scenarios"))
+
+
+# --- scored upload batches -------------------------------------------------------
+
+def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "bulk_results")
+
+
+def batch_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_kpis(_batch(spark, data_dir))
+
+
+def batch_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_risk_distribution(_batch(spark, data_dir))
+
+
+def batch_probability_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_probability_buckets(_batch(spark, data_dir))
+
+
+def batch_revenue_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_revenue_by_risk(_batch(spark, data_dir))
+
+
+def batch_recommendation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_recommendation_counts(_batch(spark, data_dir))
+
+
+def batch_risk_crosstab(spark: SparkSession, data_dir: str, dim: str = "device_type") -> DataFrame:
+    return batches.batch_risk_crosstab(_batch(spark, data_dir), dim)
+
+
+def batch_tenure_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_tenure_crosstab(_batch(spark, data_dir))
+
+
+def batch_satisfaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_satisfaction_profile(_batch(spark, data_dir))
+
+
+def batch_engagement_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_engagement_by_risk(_batch(spark, data_dir))
+
+
+def batch_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_top_risk(_batch(spark, data_dir))
+
+
+def batch_top_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_top_spend(_batch(spark, data_dir))
+
+
+def batch_low_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_low_engagement(_batch(spark, data_dir))
+
+
+def batch_results_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batches.batch_results_page(_batch(spark, data_dir))
+
+
+# --- uploads ---------------------------------------------------------------------
+
+def normalize_upload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.normalize_upload_fields(read_table(spark, data_dir, "upload_lines"))
+
+
+def score_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all uploads into per-job results (plus display CSVs and a ledger)."""
+    from churnlens.plans.uploads import score_upload_batches as run, scored_columns
+
+    out = run(spark, read_table(spark, data_dir, "upload_lines"),
+              read_table(spark, data_dir, "upload_jobs"),
+              read_table(spark, data_dir, "bulk_results"), run_folder(spark, "score_upload_batches"))
+    return scored_columns(out.results)
+
+
+def upload_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_ledger(read_table(spark, data_dir, "upload_jobs"),
+                                 read_table(spark, data_dir, "upload_lines"),
+                                 read_table(spark, data_dir, "bulk_results"))
+
+
+def preview_scored_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each batch's display CSV, read it back and keep the first 15 rows per job."""
+    folder = run_folder(spark, "preview_scored_csv")
+    csv_io.write_scored_csv(_batch(spark, data_dir), folder)
+    return csv_io.preview_scored_csv(spark, folder).select(
+        "job_id", "position", "customer_id", "age", "tenure_months", "monthly_total_spend",
+        "avg_usage_hours_per_week", "customer_support_interactions", "satisfaction_score",
+        "churn_probability", "probability_confidence_lower", "probability_confidence_upper",
+        "will_cancel", "risk_category", "recommendation_type", "recommendation_desc")
