@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import rules
+from churnlens.operators.joins import with_one_row
 from churnlens.operators.ranking import global_position, rank_newest_first, top_positions
 
 MAX_PAGE = 100
@@ -83,7 +84,7 @@ def _page(view: DataFrame, order, page: int, limit: int) -> DataFrame:
     rows = top_positions(view, order, first, last)
     total = view.agg(F.count(F.lit(1)).alias("total"))
     # One-row total attached to every page row.
-    return (rows.join(F.broadcast(total), how="inner", on=F.lit(True))
+    return (with_one_row(rows, total)
             .select("position", "customer_id", "churn_probability", "risk_category", "total"))
 
 

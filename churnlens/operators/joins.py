@@ -20,3 +20,8 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if small.limit(max_rows + 1).count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (such as grand totals) to every row."""
+    return df.join(F.broadcast(one_row), F.lit(True), "inner")

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import analytics, batches, directory, predictions, scoring, uploads, validation
+from churnlens.operators import analytics, batches, directory, evaluation, features, predictions
+from churnlens.operators import scoring, splits, uploads, validation
 from churnlens.operators import view as view_ops
 from churnlens.sources import csv_io
 from churnlens.sources.storage import run_folder
@@ -286,3 +287,104 @@ def preview_scored_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "avg_usage_hours_per_week", "customer_support_interactions", "satisfaction_score",
         "churn_probability", "probability_confidence_lower", "probability_confidence_upper",
         "will_cancel", "risk_category", "recommendation_type", "recommendation_desc")
+
+
+# --- the labelled training extract -----------------------------------------------
+
+LABEL = "will_cancel_next_3_months"
+
+
+def _train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "training_rows")
+
+
+def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.engineer_features(_train(spark, data_dir)).select("customer_id", *features.DERIVED)
+
+
+def clip_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.clip_negatives(_train(spark, data_dir)).select(
+        "customer_id", "avg_usage_hours_per_week", "monthly_total_spend")
+
+
+def encode_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.encode_ordinals(_train(spark, data_dir)).select("customer_id", *features.ORDINAL)
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = features.engineer_features(_train(spark, data_dir))
+    medians = features.fit_medians(base, features.SCALED)
+    return features.fill_medians(base, medians).select("customer_id", *features.SCALED)
+
+
+def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = _train(spark, data_dir)
+    return features.fill_modes(df, features.fit_modes(df, features.CATEGORICAL)).select(
+        "customer_id", *features.CATEGORICAL)
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = features.engineer_features(_train(spark, data_dir))
+    filled = features.fill_medians(base, features.fit_medians(base, features.SCALED))
+    scaling = features.fit_scaling(filled, features.SCALED)
+    return filled.withColumns(features.scale_columns(scaling)).select("customer_id", *features.SCALED)
+
+
+def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    df = _train(spark, data_dir)
+    filled = features.fill_modes(df, features.fit_modes(df, features.CATEGORICAL))
+    levels = features.fit_levels(filled, features.CATEGORICAL)
+    return filled.select(
+        "customer_id",
+        F.array(*[F.lit(v) for v in levels["device_type"]]).cast("array<string>").alias("device_levels"),
+        features.one_hot_column("device_type", levels["device_type"]).alias("device_vector"),
+        F.array(*[F.lit(v) for v in levels["payment_mode"]]).cast("array<string>").alias("payment_levels"),
+        features.one_hot_column("payment_mode", levels["payment_mode"]).alias("payment_vector"))
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = _train(spark, data_dir)
+    prep = features.FeaturePrep.fit(df)
+    return prep.transform(df, keep=["customer_id", LABEL]).select(
+        "customer_id", "features", "feature_names", LABEL)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.stratified_split(_train(spark, data_dir), LABEL, 0.2, 42).select(
+        "customer_id", LABEL, "split")
+
+
+def leakage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.leakage_scan(_train(spark, data_dir), LABEL)
+
+
+def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.dataset_profile(_train(spark, data_dir), LABEL)
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.duplicate_keys(_train(spark, data_dir), "customer_id")
+
+
+def _rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = _train(spark, data_dir)
+    return df.withColumn("score", evaluation.rule_stand_in_score(df))
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and scores of the rule score used as a classifier at 0.5."""
+    return evaluation.classification_metrics(_rule_scored(spark, data_dir), "score", LABEL)
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_report(_rule_scored(spark, data_dir), "score", LABEL)
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_curve(_rule_scored(spark, data_dir), "score", LABEL)
+
+
+def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.approx_medians(_train(spark, data_dir), features.RAW_NUMERIC)
