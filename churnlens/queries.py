@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import analytics, batches, directory, evaluation, features, predictions
+from churnlens.operators import analytics, batches, directory, evaluation, explain, features, predictions
 from churnlens.operators import scoring, splits, uploads, validation
 from churnlens.operators import view as view_ops
 from churnlens.sources import csv_io
@@ -388,3 +388,41 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.approx_medians(_train(spark, data_dir), features.RAW_NUMERIC)
+
+
+# --- stored explanations ---------------------------------------------------------
+
+def _explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.explanations(read_table(spark, data_dir, "churn_predictions"))
+
+
+def ranked_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.ranked_contributions(_explanations(spark, data_dir), 5)
+
+
+def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.global_importance(_explanations(spark, data_dir), 10)
+
+
+def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.shap_summary(_explanations(spark, data_dir))
+
+
+def shap_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.shap_interaction(_explanations(spark, data_dir))
+
+
+def force_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.force_breakdown(_explanations(spark, data_dir), 0.0)
+
+
+def decision_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.decision_path(_explanations(spark, data_dir), 0.0)
+
+
+def waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.waterfall(_explanations(spark, data_dir), 0.0, 10)
+
+
+def explanation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.explanation_summary(_explanations(spark, data_dir), 3)
