@@ -57,7 +57,9 @@ def risk_distribution(view: DataFrame) -> DataFrame:
 def histogram_bin(prob) -> "F.Column":
     """Left-closed ten-point bin number 1-10; NULL and 100 land in bin 10."""
     b = F.floor(prob / 10) + 1
-    return F.coalesce(F.least(F.greatest(b, F.lit(1)), F.lit(10)), F.lit(10)).cast("int")
+    # least/greatest skip NULLs, so the NULL case is handled first.
+    return F.when(prob.isNull(), F.lit(10)).otherwise(
+        F.least(F.greatest(b, F.lit(1)), F.lit(10))).cast("int")
 
 
 def risk_histogram(view: DataFrame) -> DataFrame:

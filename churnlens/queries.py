@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import analytics, batches, directory, evaluation, explain, features, predictions
-from churnlens.operators import scoring, splits, uploads, validation
+from churnlens.operators import approx, registry, scoring, splits, uploads, validation
 from churnlens.operators import view as view_ops
 from churnlens.sources import csv_io
 from churnlens.sources.storage import run_folder
@@ -426,3 +426,25 @@ def waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explanation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.explanation_summary(_explanations(spark, data_dir), 3)
+
+
+# --- model registry and approximate log summaries --------------------------------
+
+def latest_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.latest_model_metrics(read_table(spark, data_dir, "model_metrics"))
+
+
+def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.select_best_model(read_table(spark, data_dir, "model_metrics"))
+
+
+def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.model_feature_importance(read_table(spark, data_dir, "model_metrics"), 15)
+
+
+def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.probability_quantiles(read_table(spark, data_dir, "churn_predictions"))
+
+
+def approx_scored_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.scored_customers_by_month(read_table(spark, data_dir, "churn_predictions"))
