@@ -9,10 +9,12 @@ what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import analytics, batches, directory, evaluation, explain, features, predictions
-from churnlens.operators import approx, registry, scoring, splits, uploads, validation
+from churnlens.operators import approx, interventions, registry, scoring, splits, uploads, validation
 from churnlens.operators import view as view_ops
 from churnlens.sources import csv_io
 from churnlens.sources.storage import run_folder
@@ -448,3 +450,80 @@ def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_scored_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.scored_customers_by_month(read_table(spark, data_dir, "churn_predictions"))
+
+
+# --- retention interventions -----------------------------------------------------
+
+def record_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append accepted offer requests; write the new snapshot and the rejects."""
+    folder = run_folder(spark, "record_interventions")
+    reviewed = interventions.review_requests(read_table(spark, data_dir, "intervention_requests"),
+                                             read_table(spark, data_dir, "subscribers"))
+    reviewed.filter("reason IS NOT NULL").write.parquet(f"{folder}/rejected")
+    table = interventions.record_interventions(read_table(spark, data_dir, "retention_interventions"),
+                                               reviewed.filter("reason IS NULL"))
+    table.write.parquet(f"{folder}/retention_interventions")
+    return spark.read.parquet(f"{folder}/retention_interventions")
+
+
+def apply_intervention_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge valid patches into a new snapshot; write the rejected patches with reasons."""
+    folder = run_folder(spark, "apply_intervention_patches")
+    existing = read_table(spark, data_dir, "retention_interventions")
+    reviewed = interventions.review_patches(existing, read_table(spark, data_dir, "intervention_patches"))
+    reviewed.filter("reason IS NOT NULL").write.parquet(f"{folder}/rejected")
+    interventions.apply_patches(existing, reviewed).write.parquet(f"{folder}/retention_interventions")
+    return spark.read.parquet(f"{folder}/retention_interventions")
+
+
+def list_interventions(spark: SparkSession, data_dir: str, customer_id: str | None = None,
+                       status: str | None = "planned", limit: int = 50) -> DataFrame:
+    return interventions.list_interventions(read_table(spark, data_dir, "retention_interventions"),
+                                            customer_id, status, limit)
+
+
+# --- jobs that write customer scores ---------------------------------------------
+
+RUN_TIME = dt.datetime(2027, 1, 10, tzinfo=dt.timezone.utc)
+
+
+def seed_customers(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TIME) -> DataFrame:
+    """First load of the labelled extract with a first rule prediction per customer."""
+    from churnlens.plans.customers import seed_customers as run
+
+    first, _ = run(spark, _train(spark, data_dir), run_folder(spark, "seed_customers"), run_ts)
+    return first
+
+
+def rescore_all_customers(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TIME) -> DataFrame:
+    """Append a fresh rule prediction for every customer (earlier runs kept)."""
+    from churnlens.plans.customers import rescore_all
+
+    rows, _ = rescore_all(spark, read_table(spark, data_dir, "subscribers"),
+                          read_table(spark, data_dir, "churn_predictions"),
+                          read_table(spark, data_dir, "prediction_history"),
+                          run_folder(spark, "rescore_all_customers"), run_ts, "rescore")
+    return rows
+
+
+def backfill_unscored_customers(spark: SparkSession, data_dir: str,
+                                run_ts: dt.datetime = RUN_TIME) -> DataFrame:
+    """Score only customers with no prediction yet."""
+    from churnlens.plans.customers import backfill
+
+    rows, _ = backfill(spark, read_table(spark, data_dir, "subscribers"),
+                       read_table(spark, data_dir, "churn_predictions"),
+                       read_table(spark, data_dir, "prediction_history"),
+                       run_folder(spark, "backfill_unscored_customers"), run_ts, "backfill")
+    return rows
+
+
+def export_customer_report(spark: SparkSession, data_dir: str, risk: str | None = None,
+                           offer: str | None = None) -> DataFrame:
+    """Write the scored-customer report CSV (probability descending) and read it back."""
+    from pyspark.sql import functions as F
+
+    folder = run_folder(spark, "export_customer_report")
+    rows = directory.report_rows(_view(spark, data_dir), risk, offer)
+    csv_io.write_report_csv(rows, folder, [F.col("churn_probability").desc(), F.col("customer_id").asc()])
+    return csv_io.read_report_csv(spark, folder)
