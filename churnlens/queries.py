@@ -527,3 +527,104 @@ def export_customer_report(spark: SparkSession, data_dir: str, risk: str | None
     rows = directory.report_rows(_view(spark, data_dir), risk, offer)
     csv_io.write_report_csv(rows, folder, [F.col("churn_probability").desc(), F.col("customer_id").asc()])
     return csv_io.read_report_csv(spark, folder)
+
+
+# --- model training, comparison and model scoring --------------------------------
+
+def _model_run(spark: SparkSession, data_dir: str, kind: str, preset: str, version: str) -> DataFrame:
+    from churnlens.plans.training import train_version
+    from churnlens.sources.model_store import ModelStore
+
+    store = ModelStore(spark, run_folder(spark, "models"))
+    _, scored = train_version(spark, _train(spark, data_dir), kind, preset, store, version)
+    return scored
+
+
+def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced logistic regression; every row scored; model saved under a version."""
+    return _model_run(spark, data_dir, "logistic", "", "logistic")
+
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_run(spark, data_dir, "random_forest", "", "random_forest")
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str, preset: str = "gradient_boosting") -> DataFrame:
+    return _model_run(spark, data_dir, "boosted_trees", preset, preset)
+
+
+def _champion_store(spark: SparkSession, data_dir: str):
+    from churnlens.plans.training import train_version
+    from churnlens.sources.model_store import ModelStore
+
+    store = ModelStore(spark, run_folder(spark, "models"))
+    rows = _train(spark, data_dir)
+    train_version(spark, rows, "boosted_trees", "gradient_boosting", store, "v1.3.0")
+    train_version(spark, rows, "logistic", "", store, "v2.0.0-lr")
+    return store, rows
+
+
+def score_customers_with_model(spark: SparkSession, data_dir: str, percent: int = 20) -> DataFrame:
+    """Score every customer with champion v1.3.0 or, for its A/B bucket, challenger v2.0.0-lr."""
+    from churnlens.plans.training import score_with_models
+
+    store, rows = _champion_store(spark, data_dir)
+    return score_with_models(spark, read_table(spark, data_dir, "subscribers"), store, "v1.3.0",
+                             "v2.0.0-lr", percent, rows)
+
+
+def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer attributions and base value under a linear and a boosted-tree model."""
+    from pyspark.sql import functions as F
+
+    from churnlens.operators import training as tr
+    from churnlens.plans.training import attributions, display_names
+
+    rows = _train(spark, data_dir)
+    split = tr.split_training(rows).checkpoint(eager=True)
+    train = split.filter(F.col("split") == "train").drop("split")
+    customers = read_table(spark, data_dir, "subscribers")
+    out = []
+    for kind, preset in (("logistic", ""), ("boosted_trees", "gradient_boosting")):
+        fitted = tr.fit_model(train, kind, preset or "gradient_boosting")
+        scored = fitted.score(customers, keep=["customer_id"])
+        explained = attributions(spark, fitted, scored, train)
+        names = F.array(*[F.lit(n) for n in display_names(fitted.prep)])
+        out.append(explained.select("customer_id", F.lit(tr.model_name(kind, preset)).alias("model"),
+                                    names.alias("feature_names"), "shap", "base_value", "margin"))
+    return out[0].unionByName(out[1])
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold stratified cross-validation of the candidate models on the train split."""
+    from pyspark.sql import functions as F
+
+    from churnlens.operators import training as tr
+    from churnlens.plans.training import CANDIDATES
+
+    split = tr.split_training(_train(spark, data_dir)).checkpoint(eager=True)
+    return tr.cross_validate(split.filter(F.col("split") == "train").drop("split"), CANDIDATES, 5)
+
+
+def overfit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test scores per candidate with the overfitting and leakage flags."""
+    from churnlens.plans.training import compare_models
+
+    return compare_models(spark, _train(spark, data_dir), folds=0).drop("fold_auc", "fold_f1", "cv_auc", "cv_f1")
+
+
+def train_compare_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leakage scan, split, five candidates, evaluation, CV, flags, champion, published artefacts."""
+    from churnlens.plans.training import compare_models, publish
+
+    rows = _train(spark, data_dir)
+    folder = run_folder(spark, "train_compare_select_model")
+    evaluation.leakage_scan(rows, LABEL).write.parquet(f"{folder}/leakage_scan")
+    results = compare_models(spark, rows)
+    return publish(spark, results, rows, folder, "champion", RUN_TIME)
+
+
+def prepare_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans.training import prepare_feature_splits as run
+
+    return run(spark, _train(spark, data_dir), run_folder(spark, "prepare_feature_splits"))
