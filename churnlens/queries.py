@@ -628,3 +628,69 @@ def prepare_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnlens.plans.training import prepare_feature_splits as run
 
     return run(spark, _train(spark, data_dir), run_folder(spark, "prepare_feature_splits"))
+
+
+# --- streaming -------------------------------------------------------------------
+
+def _table_path(data_dir: str, name: str) -> str:
+    from churnlens.sources.tables import table_path
+
+    return table_path(data_dir, name)
+
+
+def stream_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score upload records as a file stream into per-job results (restart safe)."""
+    from churnlens.streaming import jobs
+
+    work = run_folder(spark, "stream_score_uploads")
+    jobs.score_arriving_uploads(spark, _table_path(data_dir, "upload_lines"), f"{work}/results",
+                                f"{work}/checkpoint")
+    return jobs.scored_uploads(spark, f"{work}/results")
+
+
+def stream_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each customer's latest prediction current as log rows stream in."""
+    from churnlens.streaming import jobs
+
+    work = run_folder(spark, "stream_latest_predictions")
+    jobs.keep_latest_predictions(spark, _table_path(data_dir, "churn_predictions"), f"{work}/changes",
+                                 f"{work}/checkpoint")
+    return jobs.current_view(spark, read_table(spark, data_dir, "subscribers"), f"{work}/changes")
+
+
+def stream_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs refreshed after every streamed batch of log rows."""
+    from churnlens.streaming import jobs
+
+    work = run_folder(spark, "stream_dashboard_kpis")
+    jobs.keep_dashboard_kpis(spark, _table_path(data_dir, "churn_predictions"),
+                             read_table(spark, data_dir, "subscribers"), work)
+    return jobs.latest_kpis(spark, work)
+
+
+def stream_daily_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions per UTC day and stored band as the log streams in; late rows kept."""
+    from churnlens.streaming import jobs
+
+    work = run_folder(spark, "stream_daily_band_counts")
+    jobs.count_daily_bands(spark, _table_path(data_dir, "churn_predictions"), f"{work}/counts",
+                           f"{work}/checkpoint")
+    return jobs.daily_band_counts(spark, f"{work}/counts")
+
+
+# --- whole dashboards in one run -------------------------------------------------
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str, current_month: str = "2026-07") -> DataFrame:
+    """Every analytics panel from one shared latest-prediction view, as (panel, row JSON)."""
+    from churnlens.plans.bundles import dashboard_snapshot as run
+
+    return run(_view(spark, data_dir), read_table(spark, data_dir, "churn_predictions"),
+               read_table(spark, data_dir, "subscribers"), read_table(spark, data_dir, "prediction_history"),
+               current_month)
+
+
+def bulk_insights_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch insight panel and top list for every batch, as (panel, job, row JSON)."""
+    from churnlens.plans.bundles import bulk_insights_bundle as run
+
+    return run(_batch(spark, data_dir))
