@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.numeric import safe_corr
 from churnlens.operators.stats import exact_medians
 
 # Model feature order of the published churn model's attributions.
@@ -121,30 +120,62 @@ def interaction_label(corr: Column) -> Column:
 def shap_interaction(expl: DataFrame) -> DataFrame:
     """Pearson correlation of every pair of features' attributions.
 
-    Each explanation becomes one wide row (a column per feature), and a single
-    aggregate computes every pair's correlation over the rows holding both;
-    no per-explanation pairs are ever materialised.
+    Over the explanations holding both features of a pair.  Each partition
+    reduces its rows to Gram matrices of ``[x, m, x*x]`` (``x`` the values with
+    0 where absent, ``m`` the presence mask) with NumPy; the per-partition
+    matrices are summed by a grouped aggregate; the K x K statistics give
+    every pair's count, sums and cross products.  No per-explanation pairs are
+    materialised, and the work per row is independent of the data size.
     """
+    import numpy as np
+
+    spark = expl.sparkSession
     keys = [r[0] for r in attribution_pairs(expl).select("feature").distinct().collect()]
     known = [f for f in FEATURE_ORDER if f in keys]
     features = known + sorted(k for k in keys if k not in FEATURE_ORDER)
-    def value_of(name):
-        return F.filter("entries", lambda e: e["feature"] == F.lit(name))[0]["value"]
-
-    wide = expl.select(*[value_of(f).alias(f"c{i}") for i, f in enumerate(features)])
-    aggs, rows = [], []
-    for i in range(len(features)):
-        for j in range(i + 1, len(features)):
-            both = F.col(f"c{i}").isNotNull() & F.col(f"c{j}").isNotNull()
-            aggs.append(safe_corr(F.when(both, F.col(f"c{i}")), F.when(both, F.col(f"c{j}"))).alias(f"r{i}_{j}"))
-            rows.append((i, j))
-    if not aggs:
-        return expl.sparkSession.createDataFrame(
+    k = len(features)
+    if k < 2:
+        return spark.createDataFrame(
             [], "feature1 string, feature2 string, correlation double, interpretation string")
-    corr = wide.agg(*aggs)
-    stack = F.array(*[F.struct(F.lit(features[i]).alias("feature1"), F.lit(features[j]).alias("feature2"),
-                               F.col(f"r{i}_{j}").alias("_r")) for i, j in rows])
-    out = corr.select(F.inline(stack))
+    as_map = F.map_from_entries(F.transform("entries", lambda e: F.struct(e["feature"], e["value"])))
+    wide = expl.select(F.array(*[F.try_element_at(as_map, F.lit(f)) for f in features]).alias("v"))
+
+    def gram(batches):
+        g = np.zeros((3 * k, 3 * k))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            vals = np.array([[np.nan if x is None else x for x in row] for row in pdf["v"]], dtype=np.float64)
+            m = ~np.isnan(vals)
+            x = np.where(m, vals, 0.0)
+            v = np.hstack([x, m.astype(np.float64), x * x])
+            g += v.T @ v
+        yield pd.DataFrame({"g": [g.ravel().tolist()]})
+
+    import pandas as pd
+
+    parts = wide.mapInPandas(gram, "g array<double>")
+    sums = (parts.select(F.posexplode("g").alias("i", "g")).groupBy("i").agg(F.sum("g").alias("g"))
+            .orderBy("i").collect())
+    g = np.array([r["g"] for r in sums]).reshape(3 * k, 3 * k)
+    X, M, XX = slice(0, k), slice(k, 2 * k), slice(2 * k, 3 * k)
+    n = g[M, M]
+    sxy = g[X, X]
+    sx_b = g[X, M]
+    sxx_b = g[XX, M]
+    rows = []
+    for i in range(k):
+        for j in range(i + 1, k):
+            nn = n[i, j]
+            r = None
+            if nn >= 2:
+                cov = nn * sxy[i, j] - sx_b[i, j] * sx_b[j, i]
+                vi = nn * sxx_b[i, j] - sx_b[i, j] ** 2
+                vj = nn * sxx_b[j, i] - sx_b[j, i] ** 2
+                if vi > 1e-12 * max(1.0, nn * sxx_b[i, j]) and vj > 1e-12 * max(1.0, nn * sxx_b[j, i]):
+                    r = float(cov / np.sqrt(vi * vj))
+            rows.append((features[i], features[j], r))
+    out = spark.createDataFrame(rows, "feature1 string, feature2 string, _r double")
     return out.select(
         "feature1", "feature2", F.coalesce("_r", F.lit(0.0)).alias("correlation"),
         F.when(F.col("_r").isNull(), "Insufficient data").otherwise(interaction_label(F.col("_r")))

@@ -59,10 +59,13 @@ def prepare(df: DataFrame, prep: FeaturePrep, keep: list[str]) -> DataFrame:
 
 
 def logistic_estimator(n_train: int) -> LogisticRegression:
-    """L2 logistic regression; regParam 1/n matches a unit inverse penalty on summed loss."""
+    """L2 logistic regression; regParam 1/n matches a unit inverse penalty on summed loss.
+
+    The convergence tolerance 1e-4 is the usual default of L-BFGS logistic solvers.
+    """
     return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                               maxIter=1000, regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
-                              standardization=False, family="binomial")
+                              standardization=False, family="binomial", tol=1e-4)
 
 
 def forest_estimator() -> RandomForestClassifier:

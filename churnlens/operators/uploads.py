@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import rules
-from churnlens.functions.parsing import blank, parse_bool, parse_decimal, parse_int
+from churnlens.functions.parsing import blank, parse_bool
 from churnlens.operators.ranking import global_position
 from churnlens.sources.tables import CUSTOMER_COLUMNS
 
@@ -57,24 +57,48 @@ def _cell(fields, field: str):
     return F.coalesce(*[F.when(c != "", c) for c in cells])
 
 
-def typed_fields(fields) -> dict:
-    """Typed subscriber Columns from a ``map<header, text>`` Column."""
+def typed_rows(recs: DataFrame, keep: list[str]) -> DataFrame:
+    """Typed subscriber columns from a ``fields`` map, computed in stages.
+
+    Each stage names its intermediate columns, so every alias lookup and
+    trim is evaluated once per record rather than once per use.
+    """
     from decimal import Decimal
 
-    out = {}
-    raw_id = _cell(fields, "customer_id")
-    cid = F.regexp_replace(F.coalesce(raw_id, F.lit("")), r"^[ \t]+|[ \t]+$", "")
-    out["customer_id"] = F.when(cid == "", F.lit("UNKNOWN")).otherwise(cid)
+    from churnlens.functions.parsing import NUMBER_PATTERN, trim_ws
+
+    numeric = _INT_FIELDS + list(_DECIMAL_FIELDS)
+    cells = recs.select(*keep, *[_cell(F.col("fields"), f).alias(f"_raw_{f}") for f in ALIASES])
+    trimmed = cells.select(*keep, *[F.col(f"_raw_{f}") for f in ALIASES if f not in numeric],
+                           *[trim_ws(F.col(f"_raw_{f}")).alias(f"_t_{f}") for f in numeric])
+    gated = trimmed.select(
+        *keep, *[F.col(f"_raw_{f}") for f in ALIASES if f not in numeric],
+        *[F.when(F.regexp_like(F.col(f"_t_{f}"), F.lit(NUMBER_PATTERN)), F.col(f"_t_{f}")).alias(f"_n_{f}")
+          for f in numeric])
+    parsed = gated.select(
+        *keep, *[F.col(f"_raw_{f}") for f in ALIASES if f not in numeric],
+        *[F.col(f"_n_{f}").try_cast("double").alias(f"_d_{f}") for f in _INT_FIELDS],
+        *[F.round(F.col(f"_n_{f}").try_cast("decimal(38,10)"), s).alias(f"_d_{f}")
+          for f, (_, s) in _DECIMAL_FIELDS.items()])
+    out = []
+    cid = F.regexp_replace(F.coalesce(F.col("_raw_customer_id"), F.lit("")), r"^[ \t]+|[ \t]+$", "")
+    out.append(F.when(cid == "", F.lit("UNKNOWN")).otherwise(cid).alias("customer_id"))
     for f in _INT_FIELDS:
-        out[f] = F.coalesce(parse_int(_cell(fields, f)), F.lit(DEFAULTS[f])).cast("int")
+        d = F.col(f"_d_{f}")
+        fits = (d > -2147483649) & (d < 2147483648)
+        out.append(F.coalesce(F.when(fits, d.cast("int")), F.lit(DEFAULTS[f])).cast("int").alias(f))
     for f, (p, s) in _DECIMAL_FIELDS.items():
-        out[f] = F.coalesce(parse_decimal(_cell(fields, f), p, s),
-                            F.lit(Decimal(DEFAULTS[f])).cast(f"decimal({p},{s})"))
+        d = F.col(f"_d_{f}")
+        ok = F.abs(d) < 10 ** (p - s)
+        out.append(F.coalesce(F.when(ok, d.cast(f"decimal({p},{s})")),
+                              F.lit(Decimal(DEFAULTS[f])).cast(f"decimal({p},{s})")).alias(f))
     for f in _TEXT_FIELDS:
-        out[f] = F.coalesce(_cell(fields, f), F.lit(DEFAULTS[f]))
-    disc = _cell(fields, "discount_used")
-    out["discount_used"] = F.when(disc.isNull(), F.lit(DEFAULTS["discount_used"])).otherwise(parse_bool(disc))
-    return out
+        out.append(F.coalesce(F.col(f"_raw_{f}"), F.lit(DEFAULTS[f])).alias(f))
+    disc = F.col("_raw_discount_used")
+    out.append(F.when(disc.isNull(), F.lit(DEFAULTS["discount_used"])).otherwise(parse_bool(disc))
+               .alias("discount_used"))
+    typed = parsed.select(*keep, *out)
+    return typed.select(*keep, *CUSTOMER_COLUMNS)
 
 
 def clean_keys(lines: DataFrame) -> DataFrame:
@@ -91,8 +115,7 @@ def non_blank(lines: DataFrame) -> DataFrame:
 def normalize_upload_fields(lines: DataFrame) -> DataFrame:
     """One typed subscriber row per (job_id, line_no) that is not entirely blank."""
     recs = non_blank(clean_keys(lines))
-    t = typed_fields(F.col("fields"))
-    return recs.select("job_id", "line_no", *[t[c].alias(c) for c in CUSTOMER_COLUMNS]).distinct()
+    return typed_rows(recs, ["job_id", "line_no"]).distinct()
 
 
 SCORED_UPLOAD_COLUMNS = [
