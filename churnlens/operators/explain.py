@@ -31,14 +31,17 @@ def explanations(log: DataFrame) -> DataFrame:
     ``entries`` is ``array<struct<feature, value, ord>>`` where ``ord`` is the
     position in model feature order (unknown keys after all known ones).
     """
-    rows = log.filter(F.col("model_version").isNotNull() & (F.col("model_version") != "rule")
-                      & (F.size("explainability_json") > 0))
+    rows = (log.filter(F.col("model_version").isNotNull() & (F.col("model_version") != "rule")
+                       & (F.size("explainability_json") > 0))
+            .select("prediction_id", "churn_probability", "explainability_json")
+            # Rows equal in prediction_id are whole-row copies: keep one per id.
+            .dropDuplicates(["prediction_id"]))
     order = F.array(*[F.lit(f) for f in FEATURE_ORDER])
     entries = F.transform(F.map_entries("explainability_json"), lambda e: F.struct(
         e["key"].alias("feature"), e["value"].alias("value"),
         F.when(F.array_position(order, e["key"]) > 0, F.array_position(order, e["key"]))
         .otherwise(F.lit(len(FEATURE_ORDER) + 1)).cast("int").alias("ord")))
-    return rows.select("prediction_id", "churn_probability", entries.alias("entries")).distinct()
+    return rows.select("prediction_id", "churn_probability", entries.alias("entries"))
 
 
 def _by_feature_order(x: Column, y: Column) -> Column:
@@ -102,7 +105,7 @@ def global_importance(expl: DataFrame, top_n: int = 10) -> DataFrame:
 
 def shap_summary(expl: DataFrame) -> DataFrame:
     """Count, mean, population deviation, extremes and exact median per feature."""
-    pairs = attribution_pairs(expl)
+    pairs = attribution_pairs(expl).checkpoint(eager=True)
     moments = pairs.groupBy("feature").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
