@@ -9,6 +9,7 @@ parameters ever reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -151,25 +152,42 @@ def evaluate(scored: DataFrame, label: str = LABEL) -> dict:
     return m
 
 
+def run_parallel(tasks, parallelism: int = 8) -> list:
+    """Run independent fits concurrently; Spark schedules their jobs side by side.
+
+    Small fits are bound by per-job latency rather than CPU, so several of
+    them in flight keep the cluster busy (as MLlib's ``CrossValidator`` does
+    with its ``parallelism`` parameter).
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def cross_validate(train: DataFrame, kinds: list[tuple[str, str]], k: int = 5,
-                   label: str = LABEL) -> DataFrame:
+                   label: str = LABEL, parallelism: int = 8) -> DataFrame:
     """Mean AUC and F1 over ``k`` stratified folds; preparation fitted inside each fold."""
     rows = []
     if k < 2:
         return train.sparkSession.createDataFrame(
             [], "model string, cv_auc double, cv_f1 double, fold_auc array<double>, fold_f1 array<double>")
     folds = fold_column(train, label, k, SEED).checkpoint(eager=True)
-    for kind, preset in kinds:
-        aucs, f1s = [], []
-        for f in range(k):
+
+    def fold_task(kind, preset, f):
+        def run():
             fit_rows = folds.filter(F.col("fold") != f).drop("fold")
             held = folds.filter(F.col("fold") == f).drop("fold")
             fitted = fit_model(fit_rows, kind, preset, label)
-            scored = fitted.score(held, keep=[label])
-            m = evaluate(scored, label)
-            aucs.append(m["auc"])
-            f1s.append(m["f1"])
-        rows.append((model_name(kind, preset), float(sum(aucs) / k), float(sum(f1s) / k), aucs, f1s))
+            m = evaluate(fitted.score(held, keep=[label]), label)
+            return m["auc"], m["f1"]
+        return run
+
+    tasks = [fold_task(kind, preset, f) for kind, preset in kinds for f in range(k)]
+    scores = run_parallel(tasks, parallelism)
+    for i, (kind, preset) in enumerate(kinds):
+        part = scores[i * k:(i + 1) * k]
+        aucs = [float(a) if a is not None else 0.0 for a, _ in part]
+        f1s = [float(b) for _, b in part]
+        rows.append((model_name(kind, preset), sum(aucs) / k, sum(f1s) / k, aucs, f1s))
     return train.sparkSession.createDataFrame(
         rows, "model string, cv_auc double, cv_f1 double, fold_auc array<double>, fold_f1 array<double>")
 

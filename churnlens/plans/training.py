@@ -111,16 +111,20 @@ def compare_models(spark: SparkSession, rows: DataFrame, candidates=CANDIDATES,
     """Fit every candidate on the train split; test, train and cross-validated scores; flags."""
     split = training.split_training(rows).checkpoint(eager=True)
     train = split.filter(F.col("split") == "train").drop("split")
-    results = []
-    for kind, preset in candidates:
-        fitted = training.fit_model(train, kind, preset or "gradient_boosting")
-        scored = fitted.score(split, keep=["split", LABEL])
-        test = training.evaluate(scored.filter(F.col("split") == "test"))
-        fit = training.evaluate(scored.filter(F.col("split") == "train"))
-        results.append((training.model_name(kind, preset), kind, preset, float(fit["accuracy"]),
-                        float(test["accuracy"]), float(test["precision"]), float(test["recall"]),
-                        float(test["f1"]), float(test["auc"] or 0.0),
-                        int(test["tp"]), int(test["fp"]), int(test["tn"]), int(test["fn"])))
+
+    def candidate(kind, preset):
+        def run():
+            fitted = training.fit_model(train, kind, preset or "gradient_boosting")
+            scored = fitted.score(split, keep=["split", LABEL])
+            test = training.evaluate(scored.filter(F.col("split") == "test"))
+            fit = training.evaluate(scored.filter(F.col("split") == "train"))
+            return (training.model_name(kind, preset), kind, preset, float(fit["accuracy"]),
+                    float(test["accuracy"]), float(test["precision"]), float(test["recall"]),
+                    float(test["f1"]), float(test["auc"] or 0.0),
+                    int(test["tp"]), int(test["fp"]), int(test["tn"]), int(test["fn"]))
+        return run
+
+    results = training.run_parallel([candidate(k, p) for k, p in candidates])
     table = spark.createDataFrame(results, (
         "model string, kind string, preset string, train_accuracy double, test_accuracy double, "
         "test_precision double, test_recall double, test_f1 double, test_auc double, "
