@@ -216,3 +216,15 @@ def choose_model(results: DataFrame) -> DataFrame:
     r = lambda c: F.round(F.col(c), 5)
     return pool.orderBy(r("test_auc").desc(), r("test_f1").desc(), r("test_recall").desc(),
                         F.col("model").asc()).limit(1)
+
+
+def fitted_importance(fitted: FittedModel, spark, top: int = 15) -> DataFrame:
+    """Top ``top`` features of a fitted model: tree importances, or |coefficient| for a linear one."""
+    names = fitted.prep.feature_names
+    if fitted.kind == "logistic":
+        values = [abs(float(c)) for c in fitted.model.coefficients]
+    else:
+        values = [float(v) for v in fitted.model.featureImportances.toArray()]
+    ranked = sorted(zip(names, values), key=lambda nv: (-nv[1], nv[0]))[:top]
+    return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(ranked)],
+                                 "rank int, feature string, importance double")

@@ -141,3 +141,29 @@ def daily_band_counts(spark: SparkSession, out: str) -> DataFrame:
     w = Window.partitionBy("day", "risk_category").orderBy(F.col("batch").desc())
     return (rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
             .select("day", "risk_category", "predictions", "flagged"))
+
+
+# --- uploaded CSV files arriving in a folder ---------------------------------------
+
+def score_arriving_csv(spark: SparkSession, folder: str, headers: list[str], out: str, checkpoint: str) -> None:
+    """Score each new CSV file in ``folder`` once, as its own batch named by file.
+
+    All files in the folder share one header layout (``headers``); every cell
+    is read as text.  One file per micro-batch keeps a file's records
+    together, so line numbers follow the file order.
+    """
+    schema = ", ".join(f"`{h}` STRING" for h in headers)
+    files = (spark.readStream.schema(schema).option("header", "true").option("maxFilesPerTrigger", 1)
+             .option("multiLine", "true").option("escape", '"').csv(folder)
+             .withColumn("_file", F.col("_metadata.file_name")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        w = Window.partitionBy("_file").orderBy("_seq")
+        fields = F.map_from_arrays(F.array(*[F.lit(h) for h in headers]),
+                                   F.array(*[F.col(f"`{h}`") for h in headers]))
+        records = (batch.withColumn("_seq", F.monotonically_increasing_id())
+                   .select(F.col("_file").alias("job_id"), F.row_number().over(w).alias("line_no"),
+                           fields.alias("fields"), F.current_timestamp().alias("received_at")))
+        write_batch(uploads.score_uploads(records), out, batch_id, ["job_id"])
+
+    _run(files.writeStream.foreachBatch(handle), checkpoint)
