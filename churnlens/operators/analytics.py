@@ -62,8 +62,13 @@ def histogram_bin(prob) -> "F.Column":
         F.least(F.greatest(b, F.lit(1)), F.lit(10))).cast("int")
 
 
-def risk_histogram(view: DataFrame) -> DataFrame:
-    """Customers and share per left-closed probability bin; empty bins omitted."""
+def risk_histogram(view: DataFrame, scored_only: bool = False) -> DataFrame:
+    """Customers and share per left-closed probability bin; empty bins omitted.
+
+    Unscored customers land in the last bin unless ``scored_only`` drops them.
+    """
+    if scored_only:
+        view = view.filter(F.col("churn_probability").isNotNull())
     b = histogram_bin(F.col("churn_probability"))
     grouped = (view.groupBy(b.alias("bin_order"))
                .agg(F.count(F.lit(1)).alias("customer_count")))
@@ -77,11 +82,16 @@ def churn_by(view: DataFrame, column: str) -> DataFrame:
     return _rate(view.groupBy(column).agg(*_churn_triple()))
 
 
-def spend_bucket(spend) -> "F.Column":
-    """Four spend buckets, first match; 50.01-50.99 falls through to the last one."""
+def spend_bucket(spend, contiguous: bool = False) -> "F.Column":
+    """Four spend buckets, first match.
+
+    As published, 50.01-50.99 falls through to the last bucket;
+    ``contiguous`` puts everything above 50 up to 100 in the third.
+    """
+    third = (spend > 50) & (spend <= 100) if contiguous else spend.between(51, 100)
     return (F.when(spend < 20, "Under $20")
             .when(spend.between(20, 50), "$20 - $50")
-            .when(spend.between(51, 100), "$51 - $100")
+            .when(third, "$51 - $100")
             .otherwise("Over $100"))
 
 
@@ -93,8 +103,8 @@ def tenure_bucket(tenure) -> "F.Column":
             .otherwise("12+ Months (Loyal)"))
 
 
-def churn_by_spend(view: DataFrame) -> DataFrame:
-    return _rate(view.groupBy(spend_bucket(F.col("monthly_total_spend")).alias("spend_bucket"))
+def churn_by_spend(view: DataFrame, contiguous: bool = False) -> DataFrame:
+    return _rate(view.groupBy(spend_bucket(F.col("monthly_total_spend"), contiguous).alias("spend_bucket"))
                  .agg(*_churn_triple()))
 
 

@@ -15,6 +15,23 @@ def _c(name):
     return F.col(name)
 
 
+# Defaults that replace a stored zero when zeros are read as missing values.
+ZERO_DEFAULTS = {"age": 35, "number_of_subscriptions": 1, "tenure_months": 12, "monthly_total_spend": 75,
+                 "avg_usage_hours_per_week": 15, "app_switch_frequency": 5,
+                 "customer_support_interactions": 3, "satisfaction_score": 3}
+
+
+def zeros_as_missing(customers: DataFrame) -> DataFrame:
+    """Replace stored zeros by the input defaults (the optional legacy reading).
+
+    By default zeros are kept: 0 support tickets is a real value.  Some
+    stored customer tables used 0 for "unknown"; this reads them that way.
+    """
+    return customers.withColumns({
+        c: F.when(F.col(c) == 0, F.lit(v).cast(customers.schema[c].dataType)).otherwise(F.col(c))
+        for c, v in ZERO_DEFAULTS.items() if c in customers.columns})
+
+
 def with_rule_score(df: DataFrame, out: str = "churn_probability") -> DataFrame:
     p = rules.rule_score(_c("customer_support_interactions"), _c("satisfaction_score"),
                          _c("monthly_total_spend"), _c("avg_usage_hours_per_week"))
@@ -66,8 +83,11 @@ def rule_explanation(customers: DataFrame) -> DataFrame:
         _c("monthly_total_spend"), _c("avg_usage_hours_per_week")).alias("explainability_json"))
 
 
-def score_customers(customers: DataFrame, with_description: bool = False) -> DataFrame:
+def score_customers(customers: DataFrame, with_description: bool = False,
+                    zero_is_missing: bool = False) -> DataFrame:
     """Rule score, fixed bounds, band, flag, playbook action and explanation; writes nothing."""
+    if zero_is_missing:
+        customers = zeros_as_missing(customers)
     df = with_band(with_rule_score(customers))
     df = df.withColumn("recommendation_type", playbook(df))
     bounds = rules.fixed_bounds(_c("churn_probability"))

@@ -121,3 +121,25 @@ def test_what_if_skips_invalid_scenarios(spark):
     assert got[1]["churn_probability"] == Decimal("0.00")
     assert got[1]["change"] == Decimal("-71.40")
     assert got[3]["change"] == Decimal("0.00")
+
+
+def test_zero_is_missing_option(spark):
+    df = spark.createDataFrame([customer("z", 0, 0, 50, 20, 24)], CUSTOMER_DDL)
+    kept = scoring.score_customers(df).first()
+    legacy = scoring.score_customers(df, zero_is_missing=True).first()
+    assert kept["churn_probability"] == Decimal("15.00")
+    # Zero support and satisfaction read as the defaults 3 and 3: +45 and -30 points.
+    assert legacy["churn_probability"] == Decimal("30.00")
+
+
+def test_histogram_and_spend_options(spark):
+    from churnlens.operators import analytics
+
+    df = spark.createDataFrame([(None, Decimal("50.50")), (Decimal("5.00"), Decimal("19.99"))],
+                               "churn_probability decimal(5,2), monthly_total_spend decimal(10,2)")
+    df = df.withColumn("will_cancel", F.lit(0))
+    assert {r["risk_bucket"] for r in analytics.risk_histogram(df, scored_only=True).collect()} == {"0-10%"}
+    buckets = {r["spend_bucket"] for r in analytics.churn_by_spend(df).collect()}
+    assert buckets == {"Over $100", "Under $20"}
+    assert {r["spend_bucket"] for r in analytics.churn_by_spend(df, contiguous=True).collect()} == {
+        "$51 - $100", "Under $20"}
