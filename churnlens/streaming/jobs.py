@@ -64,45 +64,68 @@ def _batch_latest(batch: DataFrame) -> DataFrame:
     return batch.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
-def keep_latest_predictions(spark: SparkSession, source: str, changes: str, checkpoint: str,
-                            files_per_batch: int = 1, on_batch=None) -> None:
-    """Upsert each micro-batch's newest row per customer into the change store.
-
-    A customer's current row is the highest ``prediction_id`` over all
-    changes, so a late row with a lower id or a repeated row changes nothing.
-    ``on_batch(spark, batch_id)`` runs after each committed batch.
+def keep_latest_predictions(spark: SparkSession, source: str, state: str, checkpoint: str,
+                            files_per_batch: int = 1, on_batch=None, compact_every: int = 10) -> None:
+    """Upsert each micro-batch's newest row per customer into the state folder.
+
+    The state is log-structured: every batch appends its newest row per
+    customer under ``state/changes``, and every ``compact_every`` batches a
+    snapshot of the current state (one row per customer) is written under
+    ``state/snapshots``, so reading the state touches one snapshot plus at
+    most ``compact_every`` change batches.  A customer's current row is the
+    highest ``prediction_id`` seen, so a late row with a lower id or a
+    repeated row changes nothing.  ``on_batch(spark, batch_id)`` runs after
+    each committed batch.
     """
     log = file_stream(spark, source, PREDICTIONS_DDL, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_batch_latest(batch.select(*PREDICTION_COLUMNS)), changes, batch_id)
+        write_batch(_batch_latest(batch.select(*PREDICTION_COLUMNS)), f"{state}/changes", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            write_batch(current_predictions(spark, state), f"{state}/snapshots", batch_id)
         if on_batch is not None:
             on_batch(spark, batch_id)
 
     _run(log.writeStream.foreachBatch(handle), checkpoint)
 
 
-def current_predictions(spark: SparkSession, changes: str) -> DataFrame:
+def _newest_snapshot(spark: SparkSession, state: str):
+    try:
+        snaps = read_batches(spark, f"{state}/snapshots", PREDICTIONS_DDL + ", batch BIGINT")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None, -1
+        raise
+    upto = snaps.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None, -1
+    return snaps.filter(F.col("batch") == upto).drop("batch"), int(upto)
+
+
+def current_predictions(spark: SparkSession, state: str) -> DataFrame:
     """The current-state table: one row per customer, its highest-id prediction."""
-    rows = read_batches(spark, changes, PREDICTIONS_DDL + ", batch STRING").drop("batch")
+    snapshot, upto = _newest_snapshot(spark, state)
+    changes = (read_batches(spark, f"{state}/changes", PREDICTIONS_DDL + ", batch BIGINT")
+               .filter(F.col("batch") > upto).drop("batch"))
+    rows = changes if snapshot is None else snapshot.unionByName(changes)
     return _batch_latest(rows)
 
 
-def current_view(spark: SparkSession, subscribers: DataFrame, changes: str) -> DataFrame:
-    latest = current_predictions(spark, changes)
+def current_view(spark: SparkSession, subscribers: DataFrame, state: str) -> DataFrame:
+    latest = current_predictions(spark, state)
     return subscribers.join(latest, "customer_id", "left").select(*VIEW_COLUMNS)
 
 
 def keep_dashboard_kpis(spark: SparkSession, source: str, subscribers: DataFrame, work: str,
                         files_per_batch: int = 1) -> None:
     """Keep the latest-prediction state and, after each batch, a fresh KPI row."""
-    changes, kpis = f"{work}/changes", f"{work}/kpis"
+    state, kpis = f"{work}/state", f"{work}/kpis"
 
     def refresh(session: SparkSession, batch_id: int) -> None:
-        view = current_view(session, subscribers, changes)
+        view = current_view(session, subscribers, state)
         write_batch(analytics.dashboard_kpis(view), kpis, batch_id)
 
-    keep_latest_predictions(spark, source, changes, f"{work}/checkpoint", files_per_batch, refresh)
+    keep_latest_predictions(spark, source, state, f"{work}/checkpoint", files_per_batch, refresh)
 
 
 def latest_kpis(spark: SparkSession, work: str) -> DataFrame:
