@@ -2,9 +2,9 @@
 
 Raw records arrive as ``map<header, cell text>`` per line.  Every field is
 resolved with Column expressions (``try_element_at`` over the alias list), so
-normalising and scoring an upload is one narrow stage with no Python on the
-executors.  Repeated deliveries of a record produce identical typed rows and
-collapse in a hash aggregate over the typed columns.
+normalising and scoring an upload needs no Python on the executors.
+Repeated deliveries of a record are whole-row copies and collapse on
+(job_id, line_no).
 """
 
 from __future__ import annotations
@@ -113,9 +113,14 @@ def non_blank(lines: DataFrame) -> DataFrame:
 
 
 def normalize_upload_fields(lines: DataFrame) -> DataFrame:
-    """One typed subscriber row per (job_id, line_no) that is not entirely blank."""
-    recs = non_blank(clean_keys(lines))
-    return typed_rows(recs, ["job_id", "line_no"]).distinct()
+    """One typed subscriber row per (job_id, line_no) that is not entirely blank.
+
+    Records are de-duplicated by (job_id, line_no) first (a repeated delivery
+    is a whole-row copy); the shuffle that does it also spreads the parsing
+    work evenly, even when one job dominates the upload.
+    """
+    recs = non_blank(clean_keys(lines)).dropDuplicates(["job_id", "line_no"])
+    return typed_rows(recs, ["job_id", "line_no"])
 
 
 SCORED_UPLOAD_COLUMNS = [
