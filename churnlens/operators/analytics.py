@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.numeric import exact_mean, exact_sum, rounded_mean, share
+from churnlens.functions.time import utc_month
 from churnlens.operators.joins import join_small
 
 
@@ -267,7 +268,7 @@ def risk_velocity(log: DataFrame, customers: DataFrame, history: DataFrame) -> D
 
 def churn_trend(history: DataFrame, log: DataFrame, current_month: str) -> DataFrame:
     """History per earlier month, plus one row for the current log."""
-    month = F.date_format("evaluated_at", "yyyy-MM")
+    month = utc_month(F.col("evaluated_at"))
     past = (history.withColumn("period", month).filter(F.col("period") < current_month)
             .groupBy("period").agg(
                 F.count(F.lit(1)).alias("total_customers"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.functions.time import utc_month
+
 QUANTILES = [0.10, 0.25, 0.50, 0.75, 0.90]
 
 
@@ -26,6 +28,6 @@ def probability_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
 def scored_customers_by_month(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Predictions (exact) and distinct scored customers (approximate) per UTC month."""
     rows = log.select("prediction_id", "customer_id", "predicted_at").distinct()
-    return (rows.groupBy(F.date_format("predicted_at", "yyyy-MM").alias("month"))
+    return (rows.groupBy(utc_month(F.col("predicted_at")).alias("month"))
             .agg(F.count(F.lit(1)).alias("predictions"),
                  F.approx_count_distinct("customer_id", rsd).alias("customers")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions.time import utc_day
 from churnlens.operators import analytics, uploads
 from churnlens.operators.view import VIEW_COLUMNS
 from churnlens.sources.tables import PREDICTIONS_DDL, UPLOAD_LINES_DDL, PREDICTION_COLUMNS
@@ -148,7 +149,7 @@ def count_daily_bands(spark: SparkSession, source: str, out: str, checkpoint: st
     log = file_stream(spark, source, PREDICTIONS_DDL, files_per_batch)
     counts = (log.select("prediction_id", "predicted_at", "risk_category", "will_cancel")
               .dropDuplicates(["prediction_id"])
-              .groupBy(F.to_date("predicted_at").alias("day"), "risk_category")
+              .groupBy(utc_day(F.col("predicted_at")).alias("day"), "risk_category")
               .agg(F.count(F.lit(1)).alias("predictions"),
                    F.count_if(F.col("will_cancel") == 1).alias("flagged")))
 
