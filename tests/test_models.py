@@ -107,3 +107,20 @@ def test_logistic_laws(spark, sf001):
     assert all(0.0 <= r["probability"] <= 1.0 for r in s)
     test = scored.filter(F.col("split") == "test")
     assert training.evaluate(test)["auc"] >= 0.80
+
+
+def test_saved_model_scores_the_same(spark, sf001):
+    import tempfile
+
+    from churnlens.sources.model_store import ModelStore
+
+    rows = spark.read.parquet(f"{sf001}/training_rows.parquet")
+    fitted, scored = training.train_and_score(rows, "logistic")
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="models-"))
+    store.save("v-test", fitted.kind, fitted.prep, fitted.model)
+    kind, prep, model = store.load("v-test")
+    again = training.FittedModel(kind, prep, model).score(rows, keep=["customer_id"])
+    first = fitted.score(rows, keep=["customer_id"])
+    a = sorted((r["customer_id"], round(r["probability"], 12)) for r in first.collect())
+    b = sorted((r["customer_id"], round(r["probability"], 12)) for r in again.collect())
+    assert a == b
