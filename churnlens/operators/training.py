@@ -74,22 +74,49 @@ def forest_estimator() -> RandomForestClassifier:
                                   numTrees=100, featureSubsetStrategy="sqrt", maxDepth=30, seed=SEED)
 
 
-def boosted_estimator(preset: str, validation_col: str | None = None) -> GBTClassifier:
+def boosted_estimator(preset: str) -> GBTClassifier:
+    """Boosted trees under a preset (rounds, learning rate, depth)."""
     p = BOOST_PRESETS[preset]
-    est = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=p.rounds,
-                        stepSize=p.rate, maxDepth=p.depth, seed=SEED)
-    if p.patience is not None and validation_col is not None:
-        est = est.setValidationIndicatorCol(validation_col).setValidationTol(0.0)
-    return est
+    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=p.rounds,
+                         stepSize=p.rate, maxDepth=p.depth, seed=SEED)
 
 
-def estimator(kind: str, n_train: int, preset: str = "gradient_boosting", validation_col=None):
+def rounds_with_patience(losses: list[float], patience: int) -> int:
+    """Number of rounds to keep: the best round seen before ``patience`` rounds pass without gain."""
+    best, best_round = float("inf"), 0
+    for r, loss in enumerate(losses, start=1):
+        if loss < best:
+            best, best_round = loss, r
+        elif r - best_round >= patience:
+            break
+    return max(best_round, 1)
+
+
+def fit_with_patience(data: DataFrame, preset: str, validation_col: str):
+    """Boosting with early stopping after ``patience`` rounds without validation gain.
+
+    MLlib's own early stopping halts at the first round without gain, so the
+    preset is fitted in full on the non-validation rows, the validation loss
+    is read for every round, and the model is refitted with the kept number
+    of rounds (boosting is deterministic for a fixed seed).
+    """
+    p = BOOST_PRESETS[preset]
+    fit_rows = data.filter(~F.col(validation_col)).drop(validation_col)
+    held = data.filter(F.col(validation_col)).drop(validation_col)
+    full = boosted_estimator(preset).fit(fit_rows)
+    keep = rounds_with_patience(list(full.evaluateEachIteration(held)), p.patience)
+    if keep >= p.rounds:
+        return full
+    return boosted_estimator(preset).setMaxIter(keep).fit(fit_rows)
+
+
+def estimator(kind: str, n_train: int, preset: str = "gradient_boosting"):
     if kind == "logistic":
         return logistic_estimator(n_train)
     if kind == "random_forest":
         return forest_estimator()
     if kind == "boosted_trees":
-        return boosted_estimator(preset, validation_col)
+        return boosted_estimator(preset)
     raise ValueError(f"unknown model kind {kind}")
 
 
@@ -118,14 +145,17 @@ def fit_model(train: DataFrame, kind: str, preset: str = "gradient_boosting",
     rows = with_class_weights(train, label)
     validation_col = None
     if kind == "boosted_trees" and BOOST_PRESETS[preset].patience is not None:
-        # Early stopping watches rows held out of the training split itself.
-        rows = rows.withColumn("_validation", F.pmod(F.xxhash64(*[F.col(c) for c in train.columns]), F.lit(10)) == 0)
+        # Early stopping watches a stratified tenth of the training split itself.
+        rows = (stratified_split(rows, label, 0.1, SEED + 1, "_holdout")
+                .withColumn("_validation", F.col("_holdout") == "test").drop("_holdout"))
         validation_col = "_validation"
     keep = [F.col(label).cast("double").alias("label"), "weight"] + ([validation_col] if validation_col else [])
     t = prep.transform(rows, keep=keep)
     data = t.withColumn("features", array_to_vector("features")).drop("feature_names")
+    if validation_col is not None:
+        return FittedModel(kind, prep, fit_with_patience(data, preset, validation_col))
     n = train.count()
-    model = estimator(kind, n, preset, validation_col).fit(data)
+    model = estimator(kind, n, preset).fit(data)
     return FittedModel(kind, prep, model)
 
 

@@ -124,3 +124,9 @@ def test_saved_model_scores_the_same(spark, sf001):
     a = sorted((r["customer_id"], round(r["probability"], 12)) for r in first.collect())
     b = sorted((r["customer_id"], round(r["probability"], 12)) for r in again.collect())
     assert a == b
+
+
+def test_rounds_with_patience():
+    assert training.rounds_with_patience([5, 4, 3, 3.5, 3.2, 3.1], 2) == 3
+    assert training.rounds_with_patience([5, 4, 3, 2], 25) == 4
+    assert training.rounds_with_patience([1, 2, 3], 1) == 1
