@@ -45,74 +45,91 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and their share per stored risk band, unscored customers as their own row."""
     return analytics.risk_distribution(_view(spark, data_dir))
 
 
 def risk_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and share in ten left-closed probability bins; unscored customers fall in the top bin."""
     return analytics.risk_histogram(_view(spark, data_dir))
 
 
 def churn_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn count and rate per stored income level (exact values, unscored in totals)."""
     return analytics.churn_by(_view(spark, data_dir), "income_level")
 
 
 def churn_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn count and rate per stored device type (exact values, unscored in totals)."""
     return analytics.churn_by(_view(spark, data_dir), "device_type")
 
 
 def churn_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn count and rate per stored payment mode (exact values, unscored in totals)."""
     return analytics.churn_by(_view(spark, data_dir), "payment_mode")
 
 
 def churn_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn count and rate in four monthly-spend buckets (the published bucket edges)."""
     return analytics.churn_by_spend(_view(spark, data_dir))
 
 
 def churn_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn count and rate in four tenure buckets."""
     return analytics.churn_by_tenure(_view(spark, data_dir))
 
 
 def churn_by_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn count, rate and mean support contacts per satisfaction score."""
     return analytics.churn_by_satisfaction(_view(spark, data_dir))
 
 
 def spend_usage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn count and rate in the spend-level by usage-level grid."""
     return analytics.spend_usage_matrix(_view(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, share and mean risk of five first-match customer segments."""
     return analytics.customer_segments(_view(spark, data_dir))
 
 
 def top_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest segment, the riskier one winning a tie."""
     return analytics.top_segment(analytics.customer_segments(_view(spark, data_dir)))
 
 
 def offer_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recommended offer: reach, mean probability, spend affected and 20% discount cost."""
     return analytics.offer_budget(_view(spark, data_dir))
 
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band counts, mean probability (missing as 0) and High share per device cohort."""
     return analytics.cohort_summary(_view(spark, data_dir), "device_type")
 
 
 def cohort_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's satisfaction, usage, spend and support against the income-cohort mean."""
     return analytics.cohort_benchmark(read_table(spark, data_dir, "subscribers"), "income_level")
 
 
 def risk_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of logged scores from each customer's newest audited score, in five classes."""
     return analytics.risk_velocity(read_table(spark, data_dir, "churn_predictions"),
                                    read_table(spark, data_dir, "subscribers"),
                                    read_table(spark, data_dir, "prediction_history"))
 
 
 def churn_trend(spark: SparkSession, data_dir: str, current_month: str = "2026-07") -> DataFrame:
+    """Monthly churn trend: audited months before the current one plus the current log."""
     return analytics.churn_trend(read_table(spark, data_dir, "prediction_history"),
                                  read_table(spark, data_dir, "churn_predictions"), current_month)
 
 
 def ab_test_results(spark: SparkSession, data_dir: str,
                     versions=("v1.3.0", "v2.0.0-lr", "rule")) -> DataFrame:
+    """Volume, mean probability, churn rate and band counts per model version in the log."""
     return analytics.ab_test_results(read_table(spark, data_dir, "churn_predictions"), list(versions))
 
 
@@ -126,76 +143,93 @@ def filter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's latest score with -/+5 bounds; never-scored customers scored on the fly."""
     return directory.customer_profile(_view(spark, data_dir))
 
 
 def page_by_id(spark: SparkSession, data_dir: str, page: int = 2, limit: int = 20) -> DataFrame:
+    """One directory page in numeric id order with the total count."""
     return directory.page_by_id(_view(spark, data_dir), page, limit)
 
 
 def page_by_risk(spark: SparkSession, data_dir: str, page: int = 1, limit: int = 20) -> DataFrame:
+    """One directory page by band, then probability, then id, with the total count."""
     return directory.page_by_risk(_view(spark, data_dir), page, limit)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every audited score with its recency rank within the customer."""
     return directory.customer_history(read_table(spark, data_dir, "prediction_history"))
 
 
 def escalation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-band customers, riskiest first, numbered, with display probability and action."""
     return directory.escalation_report(_view(spark, data_dir))
 
 
 # --- prediction log checks -------------------------------------------------------
 
 def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band and flag recomputed from every stored probability, with a changed marker."""
     return predictions.recompute_band(read_table(spark, data_dir, "churn_predictions"))
 
 
 def validate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity checks of every stored prediction (probability, band, flag, offer, explanation)."""
     return predictions.validate_predictions(read_table(spark, data_dir, "churn_predictions"))
 
 
 def confidence_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heuristic Wald band and fixed -/+5 band of every stored probability."""
     return predictions.confidence_bounds(read_table(spark, data_dir, "churn_predictions"))
 
 
 def prediction_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of every prediction from the customer's previous one: new, up, down or stable."""
     return predictions.prediction_change(read_table(spark, data_dir, "churn_predictions"))
 
 
 # --- rule scoring of customers ---------------------------------------------------
 
 def rule_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fallback rule-based risk score of every customer."""
     return scoring.rule_risk_score(read_table(spark, data_dir, "subscribers"))
 
 
 def basic_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-way offer and priority from each customer's rule-score band."""
     return scoring.basic_offer(read_table(spark, data_dir, "subscribers"))
 
 
 def retention_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-way retention action with a five-part rationale for every customer."""
     return scoring.retention_playbook(read_table(spark, data_dir, "subscribers"))
 
 
 def rule_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-factor explanation that accompanies every rule score."""
     return scoring.rule_explanation(read_table(spark, data_dir, "subscribers"))
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule scoring of every customer: probability, bounds, band, flag, action, explanation."""
     return scoring.score_customers(read_table(spark, data_dir, "subscribers"))
 
 
 def validate_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range and domain violations of every customer row."""
     return validation.validate_subscribers(read_table(spark, data_dir, "subscribers"))
 
 
 def assign_model_version(spark: SparkSession, data_dir: str, champion: str = "v1.3.0",
                          challenger: str = "v2.0.0-lr", percent: int = 20) -> DataFrame:
+    """Deterministic champion/challenger assignment of every customer by id bucket."""
     return scoring.assign_model_version(read_table(spark, data_dir, "subscribers"),
                                         champion, challenger, percent)
 
 
 def what_if_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer rescored under every valid what-if scenario; nothing written."""
     return scoring.what_if(read_table(spark, data_dir, "subscribers"),
                            read_table(spark, data_dir, "whatif_scenarios"))
 
@@ -207,60 +241,74 @@ def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs of every scored upload batch."""
     return batches.batch_kpis(_batch(spark, data_dir))
 
 
 def batch_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of the three bands in every batch, zero-filled."""
     return batches.batch_risk_distribution(_batch(spark, data_dir))
 
 
 def batch_probability_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten right-closed probability bins per batch, zero-filled."""
     return batches.batch_probability_buckets(_batch(spark, data_dir))
 
 
 def batch_revenue_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per band in every batch, zero-filled."""
     return batches.batch_revenue_by_risk(_batch(spark, data_dir))
 
 
 def batch_recommendation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per recommended action in every batch, ranked."""
     return batches.batch_recommendation_counts(_batch(spark, data_dir))
 
 
 def batch_risk_crosstab(spark: SparkSession, data_dir: str, dim: str = "device_type") -> DataFrame:
+    """Band counts by a dimension (device by default) in every batch; churn is the High share."""
     return batches.batch_risk_crosstab(_batch(spark, data_dir), dim)
 
 
 def batch_tenure_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band counts by tenure bucket in every batch."""
     return batches.batch_tenure_crosstab(_batch(spark, data_dir))
 
 
 def batch_satisfaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean probability and mean support per satisfaction score in every batch."""
     return batches.batch_satisfaction_profile(_batch(spark, data_dir))
 
 
 def batch_engagement_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean usage, support and app switches per band present in every batch."""
     return batches.batch_engagement_by_risk(_batch(spark, data_dir))
 
 
 def batch_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-probability rows of every batch."""
     return batches.batch_top_risk(_batch(spark, data_dir))
 
 
 def batch_top_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-spending rows of every batch (no band filter)."""
     return batches.batch_top_spend(_batch(spark, data_dir))
 
 
 def batch_low_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten riskiest High-band, low-usage rows of every batch."""
     return batches.batch_low_engagement(_batch(spark, data_dir))
 
 
 def batch_results_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first page of every batch's rows with the batch total."""
     return batches.batch_results_page(_batch(spark, data_dir))
 
 
 # --- uploads ---------------------------------------------------------------------
 
 def normalize_upload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw uploaded records turned into typed customer rows (aliases, lenient parsing, defaults)."""
     return uploads.normalize_upload_fields(read_table(spark, data_dir, "upload_lines"))
 
 
@@ -275,6 +323,7 @@ def score_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records received, scored and failed per upload job, newest first."""
     return uploads.upload_ledger(read_table(spark, data_dir, "upload_jobs"),
                                  read_table(spark, data_dir, "upload_lines"),
                                  read_table(spark, data_dir, "bulk_results"))
@@ -301,31 +350,37 @@ def _train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five derived ratio and product features of every labelled row."""
     return features.engineer_features(_train(spark, data_dir)).select("customer_id", *features.DERIVED)
 
 
 def clip_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage and spend floored at zero for training."""
     return features.clip_negatives(_train(spark, data_dir)).select(
         "customer_id", "avg_usage_hours_per_week", "monthly_total_spend")
 
 
 def encode_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income as an ordinal; missing satisfaction and discount filled."""
     return features.encode_ordinals(_train(spark, data_dir)).select("customer_id", *features.ORDINAL)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric and derived features filled with their exact training medians."""
     base = features.engineer_features(_train(spark, data_dir))
     medians = features.fit_medians(base, features.SCALED)
     return features.fill_medians(base, medians).select("customer_id", *features.SCALED)
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device and payment filled with their most frequent training value."""
     df = _train(spark, data_dir)
     return features.fill_modes(df, features.fit_modes(df, features.CATEGORICAL)).select(
         "customer_id", *features.CATEGORICAL)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve filled numeric features scaled with training mean and population deviation."""
     base = features.engineer_features(_train(spark, data_dir))
     filled = features.fill_medians(base, features.fit_medians(base, features.SCALED))
     scaling = features.fit_scaling(filled, features.SCALED)
@@ -333,6 +388,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device and payment one-hot encoded over sorted training levels, first dropped."""
     from pyspark.sql import functions as F
 
     df = _train(spark, data_dir)
@@ -347,6 +403,7 @@ def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full prepared feature vector and names of every labelled row."""
     df = _train(spark, data_dir)
     prep = features.FeaturePrep.fit(df)
     return prep.transform(df, keep=["customer_id", LABEL]).select(
@@ -354,19 +411,23 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact, repeatable 80/20 train/test split per label class."""
     return splits.stratified_split(_train(spark, data_dir), LABEL, 0.2, 42).select(
         "customer_id", LABEL, "split")
 
 
 def leakage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns whose names or correlations suggest label leakage."""
     return evaluation.leakage_scan(_train(spark, data_dir), LABEL)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, missing values per column and class balance of the labelled extract."""
     return evaluation.dataset_profile(_train(spark, data_dir), LABEL)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids occurring more than once in the labelled extract."""
     return evaluation.duplicate_keys(_train(spark, data_dir), "customer_id")
 
 
@@ -381,14 +442,17 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of the rule score used as a classifier."""
     return evaluation.classification_report(_rule_scored(spark, data_dir), "score", LABEL)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points at every distinct rule score and the area under the curve."""
     return evaluation.roc_curve(_rule_scored(spark, data_dir), "score", LABEL)
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate medians of the raw numeric features for very large inputs."""
     return evaluation.approx_medians(_train(spark, data_dir), features.RAW_NUMERIC)
 
 
@@ -399,56 +463,69 @@ def _explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each explanation's five strongest attributions with direction and strength."""
     return explain.ranked_contributions(_explanations(spark, data_dir), 5)
 
 
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten features by mean absolute attribution with all-feature statistics."""
     return explain.global_importance(_explanations(spark, data_dir), 10)
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of every feature's attributions (mean, spread, extremes, exact median)."""
     return explain.shap_summary(_explanations(spark, data_dir))
 
 
 def shap_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every pair of features' attributions with an interaction label."""
     return explain.shap_interaction(_explanations(spark, data_dir))
 
 
 def force_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each explanation's pushes up and down, strongest first, and its output value."""
     return explain.force_breakdown(_explanations(spark, data_dir), 0.0)
 
 
 def decision_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each explanation traced from the base through every feature in model order."""
     return explain.decision_path(_explanations(spark, data_dir), 0.0)
 
 
 def waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each explanation's base plus its ten largest attributions as a running total."""
     return explain.waterfall(_explanations(spark, data_dir), 0.0, 10)
 
 
 def explanation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each explanation's three main drivers, predicted class, confidence and a sentence."""
     return explain.explanation_summary(_explanations(spark, data_dir), 3)
 
 
 # --- model registry and approximate log summaries --------------------------------
 
 def latest_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest model evaluation with its decoded confusion matrix."""
     return registry.latest_model_metrics(read_table(spark, data_dir, "model_metrics"))
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champion evaluation among those not suspected of leakage."""
     return registry.select_best_model(read_table(spark, data_dir, "model_metrics"))
 
 
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most important features of every evaluated model."""
     return registry.model_feature_importance(read_table(spark, data_dir, "model_metrics"), 15)
 
 
 def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles and quartiles of probability per model version."""
     return approx.probability_quantiles(read_table(spark, data_dir, "churn_predictions"))
 
 
 def approx_scored_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions and approximate distinct customers scored per UTC month."""
     return approx.scored_customers_by_month(read_table(spark, data_dir, "churn_predictions"))
 
 
@@ -478,6 +555,7 @@ def apply_intervention_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_interventions(spark: SparkSession, data_dir: str, customer_id: str | None = None,
                        status: str | None = "planned", limit: int = 50) -> DataFrame:
+    """Interventions filtered by customer and status, newest first, up to a limit (at most 200)."""
     return interventions.list_interventions(read_table(spark, data_dir, "retention_interventions"),
                                             customer_id, status, limit)
 
@@ -546,10 +624,12 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced random forest of 100 trees; every row scored; model saved."""
     return _model_run(spark, data_dir, "random_forest", "", "random_forest")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str, preset: str = "gradient_boosting") -> DataFrame:
+    """Gradient-boosted trees under a preset; every row scored; model saved."""
     return _model_run(spark, data_dir, "boosted_trees", preset, preset)
 
 
@@ -625,6 +705,7 @@ def train_compare_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stratified split written as prepared feature matrices, statistics fitted on train only."""
     from churnlens.plans.training import prepare_feature_splits as run
 
     return run(spark, _train(spark, data_dir), run_folder(spark, "prepare_feature_splits"))
