@@ -94,14 +94,38 @@ def fill_medians(df: DataFrame, medians: dict) -> DataFrame:
         c: F.when(missing(_d(c)), F.lit(m)).otherwise(_d(c)) for c, m in medians.items()})
 
 
+def category_counts(df: DataFrame, columns: list[str]) -> dict:
+    """``{column: {value: rows}}`` of the non-NULL values, in one grouped count.
+
+    The result is bounded by the number of distinct category values.
+    """
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
+        .alias("p")).select("p.*").filter(F.col("value").isNotNull())
+    out = {c: {} for c in columns}
+    for r in pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).collect():
+        out[r["column_name"]][r["value"]] = r["n"]
+    return out
+
+
+def _utf8(v: str) -> bytes:
+    return v.encode("utf-8")
+
+
+def modes_from_counts(counts: dict) -> dict:
+    """Most frequent value per column; ties go to the smallest value (code-point order)."""
+    return {c: (min(vals.items(), key=lambda kv: (-kv[1], _utf8(kv[0])))[0] if vals else None)
+            for c, vals in counts.items()}
+
+
+def levels_from_counts(counts: dict) -> dict:
+    """Sorted distinct values (code-point order) per column, first dropped."""
+    return {c: sorted(vals, key=_utf8)[1:] for c, vals in counts.items()}
+
+
 def fit_modes(df: DataFrame, columns: list[str]) -> dict:
     """Most frequent non-NULL value per column; ties go to the smallest value."""
-    modes = {}
-    for c in columns:
-        top = (df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
-               .orderBy(F.col("n").desc(), F.col(c).asc()).limit(1).collect())
-        modes[c] = top[0][c] if top else None
-    return modes
+    return modes_from_counts(category_counts(df, columns))
 
 
 def fill_modes(df: DataFrame, modes: dict) -> DataFrame:
@@ -110,11 +134,7 @@ def fill_modes(df: DataFrame, modes: dict) -> DataFrame:
 
 def fit_levels(df: DataFrame, columns: list[str]) -> dict:
     """Sorted distinct values (code-point order) of each column, first dropped."""
-    levels = {}
-    for c in columns:
-        vals = [r[0] for r in df.select(c).filter(F.col(c).isNotNull()).distinct().orderBy(c).collect()]
-        levels[c] = vals[1:]
-    return levels
+    return levels_from_counts(category_counts(df, columns))
 
 
 def one_hot_column(column: str, kept: list[str]) -> Column:
@@ -152,9 +172,9 @@ class FeaturePrep:
         medians = fit_medians(base, SCALED)
         filled = fill_medians(base, medians)
         scaling = fit_scaling(filled, SCALED)
-        modes = fit_modes(train, CATEGORICAL)
-        levels = fit_levels(fill_modes(train, modes), CATEGORICAL)
-        return cls(medians, modes, levels, scaling)
+        # Filling with the mode adds no new value, so one count gives modes and levels.
+        counts = category_counts(train, CATEGORICAL)
+        return cls(medians, modes_from_counts(counts), levels_from_counts(counts), scaling)
 
     @property
     def feature_names(self) -> list[str]:
