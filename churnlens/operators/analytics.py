@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.numeric import exact_mean, exact_sum, rounded_mean, share
+from churnlens.functions.numeric import dec, exact_mean, exact_sum, rounded_mean, share
 from churnlens.functions.time import utc_month
 from churnlens.operators.joins import join_small
 
@@ -159,8 +159,6 @@ def top_segment(segments: DataFrame) -> DataFrame:
 def offer_budget(view: DataFrame, rate: str = "0.20",
                  discounted_types=("Offer Discount",)) -> DataFrame:
     """Per stored offer: reach, mean probability, spend affected and discount cost."""
-    from churnlens.functions.numeric import dec
-
     cost = F.when(F.col("recommendation_type").isin(*discounted_types),
                   dec(rate) * F.col("monthly_total_spend")).otherwise(dec(0))
     return view.groupBy("recommendation_type").agg(

@@ -10,9 +10,12 @@ reports (importance, distribution, interactions) are grouped aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators.joins import with_one_row
 from churnlens.operators.stats import exact_medians
 
 # Model feature order of the published churn model's attributions.
@@ -94,9 +97,6 @@ def global_importance(expl: DataFrame, top_n: int = 10) -> DataFrame:
     stats = imp.agg(F.min("importance").alias("all_min"), F.max("importance").alias("all_max"),
                     F.avg("importance").alias("all_mean"), F.median("importance").alias("all_median"))
     top = imp.orderBy(F.col("importance").desc(), F.col("feature").asc()).limit(top_n)
-    from churnlens.operators.joins import with_one_row
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return with_one_row(top, stats).select(
         F.row_number().over(w).cast("int").alias("rank"), "feature", "importance",
@@ -130,8 +130,6 @@ def shap_interaction(expl: DataFrame) -> DataFrame:
     every pair's count, sums and cross products.  No per-explanation pairs are
     materialised, and the work per row is independent of the data size.
     """
-    import numpy as np
-
     spark = expl.sparkSession
     keys = [r[0] for r in attribution_pairs(expl).select("feature").distinct().collect()]
     known = [f for f in FEATURE_ORDER if f in keys]
@@ -155,8 +153,6 @@ def shap_interaction(expl: DataFrame) -> DataFrame:
             g += v.T @ v
         yield pd.DataFrame({"g": [g.ravel().tolist()]})
 
-    import pandas as pd
-
     parts = wide.mapInPandas(gram, "g array<double>")
     sums = (parts.select(F.posexplode("g").alias("i", "g")).groupBy("i").agg(F.sum("g").alias("g"))
             .orderBy("i").collect())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.evaluation import classification_metrics, roc_curve
 from churnlens.operators.features import FeaturePrep
+from churnlens.operators.joins import join_small, with_one_row
 from churnlens.operators.splits import fold_column, stratified_split
 
 LABEL = "will_cancel_next_3_months"
@@ -47,8 +48,6 @@ def with_class_weights(train: DataFrame, label: str = LABEL, out: str = "weight"
     """Per-row weight ``n / (2 * class_count)`` from the rows' own class counts."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
     total = train.agg(F.count(F.lit(1)).alias("_n"))
-    from churnlens.operators.joins import with_one_row, join_small
-
     w = with_one_row(counts, total).select(label, (F.col("_n") / (2.0 * F.col("_c"))).alias(out))
     return join_small(train, w, label)
 
