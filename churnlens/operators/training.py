@@ -181,15 +181,26 @@ def evaluate(scored: DataFrame, label: str = LABEL) -> dict:
     return m
 
 
-def run_parallel(tasks, parallelism: int = 8) -> list:
+def fit_cost(kind: str, preset: str) -> float:
+    """Rough relative cost of a fit, used to start the longest fits first."""
+    if kind == "boosted_trees":
+        p = BOOST_PRESETS[preset or "gradient_boosting"]
+        return p.rounds * (p.depth + 2)
+    return 400.0 if kind == "random_forest" else 50.0
+
+
+def run_parallel(tasks, parallelism: int = 8, costs=None) -> list:
     """Run independent fits concurrently; Spark schedules their jobs side by side.
 
     Small fits are bound by per-job latency rather than CPU, so several of
     them in flight keep the cluster busy (as MLlib's ``CrossValidator`` does
-    with its ``parallelism`` parameter).
+    with its ``parallelism`` parameter).  With ``costs`` the longest fits are
+    submitted first; results keep the order of ``tasks``.
     """
+    order = sorted(range(len(tasks)), key=lambda i: -(costs[i] if costs else 0))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda task: task(), tasks))
+        futures = {i: pool.submit(tasks[i]) for i in order}
+        return [futures[i].result() for i in range(len(tasks))]
 
 
 def cross_validate(train: DataFrame, kinds: list[tuple[str, str]], k: int = 5,
@@ -211,7 +222,8 @@ def cross_validate(train: DataFrame, kinds: list[tuple[str, str]], k: int = 5,
         return run
 
     tasks = [fold_task(kind, preset, f) for kind, preset in kinds for f in range(k)]
-    scores = run_parallel(tasks, parallelism)
+    costs = [fit_cost(kind, preset) for kind, preset in kinds for _ in range(k)]
+    scores = run_parallel(tasks, parallelism, costs)
     for i, (kind, preset) in enumerate(kinds):
         part = scores[i * k:(i + 1) * k]
         aucs = [float(a) if a is not None else 0.0 for a, _ in part]

@@ -124,7 +124,8 @@ def compare_models(spark: SparkSession, rows: DataFrame, candidates=CANDIDATES,
                     int(test["tp"]), int(test["fp"]), int(test["tn"]), int(test["fn"]))
         return run
 
-    results = training.run_parallel([candidate(k, p) for k, p in candidates])
+    results = training.run_parallel([candidate(k, p) for k, p in candidates],
+                                    costs=[training.fit_cost(k, p) for k, p in candidates])
     table = spark.createDataFrame(results, (
         "model string, kind string, preset string, train_accuracy double, test_accuracy double, "
         "test_precision double, test_recall double, test_f1 double, test_auc double, "
