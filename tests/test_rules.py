@@ -143,3 +143,12 @@ def test_histogram_and_spend_options(spark):
     assert buckets == {"Over $100", "Under $20"}
     assert {r["spend_bucket"] for r in analytics.churn_by_spend(df, contiguous=True).collect()} == {
         "$51 - $100", "Under $20"}
+
+
+def test_playbook_rationale_has_five_parts(spark):
+    df = spark.createDataFrame([customer("r", 8, 1, 150, 5, 24)], CUSTOMER_DDL)
+    desc = scoring.retention_playbook(df).first()["recommendation_desc"]
+    parts = desc.split("\n")
+    assert [p.split(":")[0] for p in parts] == ["Reason", "Action", "Priority", "Expected impact", "Next step"]
+    assert "5.00 hours" in parts[0] and "$150.00" in parts[0]
+    assert parts[2] == "Priority: Urgent"
