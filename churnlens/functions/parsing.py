@@ -38,7 +38,7 @@ def parse_int(text: Column) -> Column:
 
 def parse_decimal(text: Column, precision: int, scale: int) -> Column:
     """Decimal rounded half up to ``scale``, or NULL when it does not fit."""
-    d = _number_text(text).try_cast("decimal(38,10)")
+    d = _number_text(text).try_cast("decimal(38,18)")
     r = F.round(d, scale)
     limit = 10 ** (precision - scale)
     return F.when(r.isNotNull() & (F.abs(r) < limit), r.cast(f"decimal({precision},{scale})"))

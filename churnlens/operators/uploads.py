@@ -78,7 +78,7 @@ def typed_rows(recs: DataFrame, keep: list[str]) -> DataFrame:
     parsed = gated.select(
         *keep, *[F.col(f"_raw_{f}") for f in ALIASES if f not in numeric],
         *[F.col(f"_n_{f}").try_cast("double").alias(f"_d_{f}") for f in _INT_FIELDS],
-        *[F.round(F.col(f"_n_{f}").try_cast("decimal(38,10)"), s).alias(f"_d_{f}")
+        *[F.round(F.col(f"_n_{f}").try_cast("decimal(38,18)"), s).alias(f"_d_{f}")
           for f, (_, s) in _DECIMAL_FIELDS.items()])
     out = []
     cid = F.regexp_replace(F.coalesce(F.col("_raw_customer_id"), F.lit("")), r"^[ \t]+|[ \t]+$", "")

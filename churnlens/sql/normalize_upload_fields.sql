@@ -27,8 +27,8 @@ WITH k AS (
     coalesce(r_income_level, 'Medium') AS income_level,
     CASE WHEN (CASE WHEN regexp_full_match(regexp_replace(r_number_of_subscriptions, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_number_of_subscriptions, '^\s+|\s+$', '', 'g') AS DOUBLE) END) > -2147483649 AND (CASE WHEN regexp_full_match(regexp_replace(r_number_of_subscriptions, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_number_of_subscriptions, '^\s+|\s+$', '', 'g') AS DOUBLE) END) < 2147483648 THEN CAST(trunc(CASE WHEN regexp_full_match(regexp_replace(r_number_of_subscriptions, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_number_of_subscriptions, '^\s+|\s+$', '', 'g') AS DOUBLE) END) AS INTEGER) ELSE 1 END AS number_of_subscriptions,
     CASE WHEN (CASE WHEN regexp_full_match(regexp_replace(r_tenure_months, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_tenure_months, '^\s+|\s+$', '', 'g') AS DOUBLE) END) > -2147483649 AND (CASE WHEN regexp_full_match(regexp_replace(r_tenure_months, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_tenure_months, '^\s+|\s+$', '', 'g') AS DOUBLE) END) < 2147483648 THEN CAST(trunc(CASE WHEN regexp_full_match(regexp_replace(r_tenure_months, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_tenure_months, '^\s+|\s+$', '', 'g') AS DOUBLE) END) AS INTEGER) ELSE 12 END AS tenure_months,
-    CASE WHEN abs(round(CASE WHEN regexp_full_match(regexp_replace(r_monthly_total_spend, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_monthly_total_spend, '^\s+|\s+$', '', 'g') AS DECIMAL(38,10)) END, 2)) < 100000000 THEN CAST(round(CASE WHEN regexp_full_match(regexp_replace(r_monthly_total_spend, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_monthly_total_spend, '^\s+|\s+$', '', 'g') AS DECIMAL(38,10)) END, 2) AS DECIMAL(10,2)) ELSE 75.00 END AS monthly_total_spend,
-    CASE WHEN abs(round(CASE WHEN regexp_full_match(regexp_replace(r_avg_usage_hours_per_week, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_avg_usage_hours_per_week, '^\s+|\s+$', '', 'g') AS DECIMAL(38,10)) END, 2)) < 1000 THEN CAST(round(CASE WHEN regexp_full_match(regexp_replace(r_avg_usage_hours_per_week, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_avg_usage_hours_per_week, '^\s+|\s+$', '', 'g') AS DECIMAL(38,10)) END, 2) AS DECIMAL(5,2)) ELSE 15.00 END AS avg_usage_hours_per_week,
+    CASE WHEN abs(round(CASE WHEN regexp_full_match(regexp_replace(r_monthly_total_spend, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_monthly_total_spend, '^\s+|\s+$', '', 'g') AS DECIMAL(38,18)) END, 2)) < 100000000 THEN CAST(round(CASE WHEN regexp_full_match(regexp_replace(r_monthly_total_spend, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_monthly_total_spend, '^\s+|\s+$', '', 'g') AS DECIMAL(38,18)) END, 2) AS DECIMAL(10,2)) ELSE 75.00 END AS monthly_total_spend,
+    CASE WHEN abs(round(CASE WHEN regexp_full_match(regexp_replace(r_avg_usage_hours_per_week, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_avg_usage_hours_per_week, '^\s+|\s+$', '', 'g') AS DECIMAL(38,18)) END, 2)) < 1000 THEN CAST(round(CASE WHEN regexp_full_match(regexp_replace(r_avg_usage_hours_per_week, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_avg_usage_hours_per_week, '^\s+|\s+$', '', 'g') AS DECIMAL(38,18)) END, 2) AS DECIMAL(5,2)) ELSE 15.00 END AS avg_usage_hours_per_week,
     CASE WHEN (CASE WHEN regexp_full_match(regexp_replace(r_app_switch_frequency, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_app_switch_frequency, '^\s+|\s+$', '', 'g') AS DOUBLE) END) > -2147483649 AND (CASE WHEN regexp_full_match(regexp_replace(r_app_switch_frequency, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_app_switch_frequency, '^\s+|\s+$', '', 'g') AS DOUBLE) END) < 2147483648 THEN CAST(trunc(CASE WHEN regexp_full_match(regexp_replace(r_app_switch_frequency, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_app_switch_frequency, '^\s+|\s+$', '', 'g') AS DOUBLE) END) AS INTEGER) ELSE 5 END AS app_switch_frequency,
     CASE WHEN (CASE WHEN regexp_full_match(regexp_replace(r_customer_support_interactions, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_customer_support_interactions, '^\s+|\s+$', '', 'g') AS DOUBLE) END) > -2147483649 AND (CASE WHEN regexp_full_match(regexp_replace(r_customer_support_interactions, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_customer_support_interactions, '^\s+|\s+$', '', 'g') AS DOUBLE) END) < 2147483648 THEN CAST(trunc(CASE WHEN regexp_full_match(regexp_replace(r_customer_support_interactions, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_customer_support_interactions, '^\s+|\s+$', '', 'g') AS DOUBLE) END) AS INTEGER) ELSE 3 END AS customer_support_interactions,
     CASE WHEN (CASE WHEN regexp_full_match(regexp_replace(r_satisfaction_score, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_satisfaction_score, '^\s+|\s+$', '', 'g') AS DOUBLE) END) > -2147483649 AND (CASE WHEN regexp_full_match(regexp_replace(r_satisfaction_score, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_satisfaction_score, '^\s+|\s+$', '', 'g') AS DOUBLE) END) < 2147483648 THEN CAST(trunc(CASE WHEN regexp_full_match(regexp_replace(r_satisfaction_score, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(r_satisfaction_score, '^\s+|\s+$', '', 'g') AS DOUBLE) END) AS INTEGER) ELSE 3 END AS satisfaction_score,

@@ -51,3 +51,30 @@ def test_ab_bucket_matches_python(spark, data):
     df = spark.createDataFrame([(d,) for d in data], "id string")
     got = [r[0] for r in df.select(ab_bucket(F.col("id"))).collect()]
     assert got == [python_bucket(d) for d in data]
+
+
+NUMBER_TEXT = st.one_of(
+    st.decimals(min_value=Decimal("-1e9"), max_value=Decimal("1e9"), places=14, allow_nan=False).map(str),
+    st.integers(min_value=-10**11, max_value=10**11).map(str),
+    st.sampled_from(["abc", "N/A", "1,200", "nan", "inf", "", "  ", "\t7.5 ", "1e3", ".5", "5.", "+3", "-0.005"]),
+)
+
+
+def python_decimal(text, places=2, limit=10**8):
+    import re
+
+    t = text.strip(" \t")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return None
+    v = Decimal(t).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+    return v if abs(v) < limit else None
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(NUMBER_TEXT, min_size=1, max_size=40))
+def test_decimal_cells_parse_like_python(spark, data):
+    from churnlens.functions.parsing import parse_decimal
+
+    df = spark.createDataFrame([(d,) for d in data], "t string")
+    got = [r[0] for r in df.select(parse_decimal(F.col("t"), 10, 2)).collect()]
+    assert got == [python_decimal(d) for d in data]
