@@ -19,24 +19,30 @@ from churnlens.llm.quality_rules import WORD
 
 # (bad if, good if) over cheap counts of a text; neither means no vote.
 LABELLERS = {
-    "symbols": ("100 * symbols > 25 * words", "symbols = 0"),
-    "capitals": ("100 * capitals > 40 * chars", "100 * capitals < 8 * chars"),
-    "marks": ("100 * marks > 40 * words", "100 * marks < 25 * words"),
-    "short_lines": ("words < 6 * lines and lines > 2", "words >= 8 * lines"),
-    "length": ("words < 5", "words > 80"),
-    "word_size": ("chars > 15 * words", "chars between 3 * words and 9 * words"),
+    "symbols": ("100 * symbols > 25 * words", "100 * symbols <= 2 * words"),
+    "runs": ("100 * runs > 25 * words", "100 * runs <= 2 * words"),
+    "plain": ("100 * plain < 80 * words", "100 * plain > 93 * words"),
+    "capitals": ("100 * capitals > 40 * chars", "100 * capitals < 10 * chars"),
+    "repeats": ("100 * repeats > 25 * words", "100 * repeats < 5 * words"),
+    "length": ("words < 5", "false"),
+}
+COUNTS = {
+    "words": WORD, "symbols": "[#*$%&|<>]", "runs": "[!#*$%&|]{2,}", "capitals": "[A-Z]",
+    "repeats": r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]+)(?=[\x20\x09-\x0D]\1(?![^\x20\x09-\x0D]))",
+    "plain": r"(?<![^\x20\x09-\x0D])\p{L}+[.,;:!?]?(?![^\x20\x09-\x0D])",
 }
 # Documents that the scorer learns from; 4 KB each on the driver.
 TRAINING_TEXTS = 4_000
 EPOCHS, RATE, DECAY = 8, 0.5, 1e-4
+# Labellers vote bad only on clear cases: a good document draws such a vote at most this often.
+MOST_FALSE_ALARMS = 1e-4
 
 
 def votes(documents: DataFrame) -> DataFrame:
     """Keep ``doc_id`` and ``text``, add ``votes``: one of -1, 0, 1 per labeller."""
     text = F.coalesce("text", F.lit(""))
-    counts = {"words": WORD, "symbols": "[#*$%&|<>]", "capitals": "[A-Z]", "marks": "[!?.,;:]", "lines": "\n"}
     rows = documents.select("doc_id", "text", F.char_length(text).alias("chars"),
-                            *[F.regexp_count(text, F.lit(p)).alias(name) for name, p in counts.items()])
+                            *[F.regexp_count(text, F.lit(p)).alias(name) for name, p in COUNTS.items()])
     each = [F.when(F.expr(bad), -1).when(F.expr(good), 1).otherwise(0) for bad, good in LABELLERS.values()]
     return rows.select("doc_id", "text", F.array(*each).alias("votes"))
 
@@ -45,13 +51,15 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     """Probability of a good document per vote pattern, and each labeller's vote shares by class.
 
     ``patterns`` holds distinct vote rows, ``counts`` how many documents cast them.
+    The estimate starts from the belief that a single bad vote makes a document bad.
     """
-    good = np.clip(0.5 + 0.45 * np.sign(patterns.sum(1) - 0.5), 0.05, 0.95)
+    good = np.where((patterns < 0).any(1), 0.05, 0.95)
     seen = patterns[:, :, None] == np.array([-1, 0, 1])
     for _ in range(rounds):
         weight = np.stack([1 - good, good]) * counts
         prior = (weight.sum(1) + 1) / (weight.sum() + 2)
         shares = (np.einsum("cp,plv->clv", weight, seen) + 1) / (weight.sum(1)[:, None, None] + 3)
+        shares[1, :, 0] = np.minimum(shares[1, :, 0], MOST_FALSE_ALARMS)
         logs = np.log(prior)[:, None] + np.einsum("clv,plv->cp", np.log(shares), seen)
         good = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
     return good, shares
@@ -80,7 +88,7 @@ def score_quality(documents: DataFrame) -> DataFrame:
     """Score every whole text from 0 (junk) to 1 (good prose).
 
     Returns ``doc_id``, ``quality``, ``vote_quality`` (from the labellers
-    alone) and ``kept`` (quality of at least 0.5).  Null and empty texts score
+    alone) and ``kept`` (both at least 0.5).  Null and empty texts score
     0 and are not kept.  Vote patterns are counted over all documents; the
     scorer learns from the TRAINING_TEXTS texts with the lowest hashes.
     """
@@ -103,10 +111,9 @@ def score_quality(documents: DataFrame) -> DataFrame:
             scores = np.concatenate([np.empty(0)] + [
                 np.where(f.any(1), 1 / (1 + np.exp(-(_unit(f) @ weights[:-1] + weights[-1]))), 0)
                 for f in presence(batch.column(2))])
-            yield pa.record_batch([
-                batch.column(0), pa.array(scores, pa.float64()),
-                pa.array([known.get(tuple(v), 0.5) for v in batch.column(1).to_pylist()], pa.float64()),
-                pa.array(scores >= 0.5)], ["doc_id", "quality", "vote_quality", "kept"])
+            voted = np.array([known.get(tuple(v), 0.5) for v in batch.column(1).to_pylist()], float)
+            yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()), pa.array(voted),
+                                   pa.array((scores >= 0.5) & (voted >= 0.5))], ["doc_id", "quality", "vote_quality", "kept"])
 
     return voted.select("doc_id", "votes", "text").mapInArrow(
         run, "doc_id long, quality double, vote_quality double, kept boolean")
