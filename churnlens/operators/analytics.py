@@ -255,7 +255,9 @@ def risk_velocity(log: DataFrame, customers: DataFrame, history: DataFrame) -> D
     classes = spark.createDataFrame([(c, i) for i, c in enumerate(VELOCITY_CLASSES)],
                                     "category string, _order int")
     out = classes.join(F.broadcast(grouped), "category", "left")
-    avg = F.round(F.try_divide(F.col("_dsum"), F.col("customer_count").cast("decimal(20,0)")), 2)
+    # Half up in whole hundredths: a quotient would be rounded once before.
+    avg = F.expr("cast(sign(_dsum) as int) * ((2 * cast(abs(_dsum) * 100 as bigint) + customer_count)"
+                 " div (2 * customer_count)) * 0.01bd")
     return out.select(
         "category",
         F.coalesce(F.col("customer_count"), F.lit(0)).cast("bigint").alias("customer_count"),

@@ -25,7 +25,7 @@ def probability_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
                                              for i, n in enumerate(names)])
 
 
-def scored_customers_by_month(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def scored_customers_by_month(log: DataFrame, rsd: float = 0.004) -> DataFrame:
     """Predictions (exact) and distinct scored customers (approximate) per UTC month."""
     rows = log.select("prediction_id", "customer_id", "predicted_at").distinct()
     return (rows.groupBy(utc_month(F.col("predicted_at")).alias("month"))

@@ -121,6 +121,7 @@ def escalation_report(view: DataFrame) -> DataFrame:
         .alias("churn_probability_text"),
         "churn_probability", "risk_category", "recommendation_type", "recommendation_desc")
     ranked = global_position(high, [F.col("churn_probability").desc(), F.col("customer_id").asc()])
+    ranked = ranked.withColumn("position", F.col("position").cast("int"))
     return ranked.select(
         "position", "customer_id", "age", "tenure_months", "monthly_total_spend",
         "avg_usage_hours_per_week", "customer_support_interactions", "satisfaction_score",

@@ -79,11 +79,10 @@ def global_position(df: DataFrame, order: list[Column], out: str = "position") -
     ``monotonically_increasing_id`` counts rows in order; the result is
     checkpointed to the shared checkpoint folder so the counts and the rows
     come from the same partitioning; a one-row-per-partition table of counts
-    gives each partition its offset.
+    gives each partition its offset.  The number of partitions follows the size
+    of the data, and positions are bigint.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
@@ -92,7 +91,7 @@ def global_position(df: DataFrame, order: list[Column], out: str = "position") -
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (stored.join(F.broadcast(offsets), "_pid")
-            .withColumn(out, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .withColumn(out, F.col("_offset") + F.col("_local") + 1)
             .drop("_pid", "_mid", "_local", "_offset"))
 
 

@@ -1,8 +1,8 @@
 """Exact order statistics and running totals that scale past one task.
 
-``exact_medians`` sorts (group, value) pairs across the cluster, numbers them
-with ``global_position`` and picks the one or two middle ranks of each group,
-so no task ever holds a whole column.  ``running_totals_desc`` sums counts
+``exact_medians`` counts equal values first, sorts the distinct ones across the
+cluster and finds the middle from running counts, so no task ever holds a whole
+column or all rows of a frequent value.  ``running_totals_desc`` sums counts
 over all rows at or above each key without a single global window: rows are
 bucketed by key range, totals per bucket (a small table) give the offsets.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators.joins import join_small
-from churnlens.operators.ranking import global_position
 
 
 def exact_medians(pairs: DataFrame, group: str, value: str) -> DataFrame:
@@ -23,15 +22,24 @@ def exact_medians(pairs: DataFrame, group: str, value: str) -> DataFrame:
     """
     valid = pairs.select(group, F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = valid.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
-    ranked = global_position(valid, [F.col(group).asc(), F.col("_v").asc()], "_pos")
-    lo = F.col("_start") + F.floor((F.col("n") + 1) / 2)
-    hi = F.col("_start") + F.floor(F.col("n") / 2) + 1
-    picked = join_small(ranked, offsets, group).filter((F.col("_pos") == lo) | (F.col("_pos") == hi))
-    medians = picked.groupBy(group).agg(F.avg("_v").alias("median"))
-    return counts.join(medians, group, "left").select(group, "n", "median")
+    # Equal values shrink to one row before anything is sorted, however frequent they are.
+    values = valid.groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = (values.repartitionByRange(group, "_v").withColumn("_pid", F.spark_partition_id())
+               .checkpoint(eager=True))
+    parts = ordered.groupBy(group, "_pid").agg(F.sum("_n").alias("_part"))
+    by_group = Window.partitionBy(group)
+    before = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(F.col(group).alias("_g"), F.col("_pid").alias("_p"), F.sum("_part").over(by_group).alias("n"),
+                           F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_start"))
+    upto = F.sum("_n").over(Window.partitionBy("_pid", group).orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    ranked = (join_small(ordered.withColumn("_upto", upto), offsets,
+                         F.col(group).eqNullSafe(F.col("_g")) & (F.col("_pid") == F.col("_p")))
+              .withColumn("_upto", F.col("_start") + F.col("_upto")))
+    middle = [F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1]
+    holds = [(F.col("_upto") >= m) & (F.col("_upto") - F.col("_n") < m) for m in middle]
+    return ranked.filter(holds[0] | holds[1]).groupBy(group).agg(
+        F.first("n").alias("n"), F.avg("_v").alias("median"))
 
 
 def running_totals_desc(df: DataFrame, key: str, sums: list[str], bucket: Column) -> DataFrame:

@@ -102,9 +102,11 @@ def typed_rows(recs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def clean_keys(lines: DataFrame) -> DataFrame:
-    """Drop a byte-order mark from the start of header keys."""
+    """Drop a byte-order mark from the start of header keys; a key that exists without it wins."""
+    plain = F.map_filter("fields", lambda k, v: ~(k.startswith("\ufeff") & F.map_contains_key(
+        "fields", F.regexp_replace(k, r"^\uFEFF", ""))))
     return lines.withColumn("fields", F.transform_keys(
-        "fields", lambda k, v: F.regexp_replace(k, r"^\uFEFF", "")))
+        plain, lambda k, v: F.regexp_replace(k, r"^\uFEFF", "")))
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
@@ -179,4 +181,4 @@ def upload_ledger(jobs: DataFrame, lines: DataFrame, results: DataFrame) -> Data
         F.when(total == 0, "FAILED").otherwise("COMPLETED").alias("outcome"))
     return global_position(ledger, [F.col("submitted_at").desc(), F.col("job_id").asc()]).select(
         "job_id", "submitted_at", "total_records", "successful_records", "failed_records",
-        "outcome", "position")
+        "outcome", F.col("position").cast("int").alias("position"))

@@ -36,10 +36,16 @@ def score_upload_batches(spark: SparkSession, lines: DataFrame, jobs: DataFrame,
     scored = uploads.score_uploads(lines, with_description=True)
     results_path = f"{out_dir}/results"
     scored.write.mode("errorifexists").partitionBy("job_id").parquet(results_path)
-    written = spark.read.parquet(results_path)
+    # With the schema given, folder names stay text: job 007 is not 7.
+    written = spark.read.schema(scored.schema).parquet(results_path)
     csv_path = f"{out_dir}/display_csv"
     csv_io.write_scored_csv(written, csv_path, order="line_no")
-    ledger = uploads.upload_ledger(jobs, lines, results)
+    counts = written.groupBy("job_id").agg(F.count(F.lit(1)).alias("written"))
+    has_lines = lines.select("job_id").distinct().withColumn("received", F.lit(True))
+    done = F.when(F.col("received"), F.coalesce("written", F.lit(0))).otherwise(F.col("successful_records"))
+    ledger = (uploads.upload_ledger(jobs, lines, results).join(counts, "job_id", "left").join(has_lines, "job_id", "left")
+              .withColumns({"processed_records": F.col("total_records"), "successful_records": done,
+                            "failed_records": F.col("total_records") - done}).drop("written", "received"))
     ledger_path = f"{out_dir}/ledger"
     ledger.write.mode("errorifexists").parquet(ledger_path)
     return UploadRun(results_path, csv_path, ledger_path, written,

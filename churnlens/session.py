@@ -25,7 +25,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "churn
     if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
         # Local runs only: a private folder stands in for the cluster's shared one.
         folder = tempfile.mkdtemp(prefix="churnlens-")
-        spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
     spark.sparkContext.setLogLevel("ERROR")
     return spark

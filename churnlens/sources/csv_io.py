@@ -17,6 +17,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "nullValue": "",
     "emptyValue": '""',
 }
+# Quoted empty cells are read as this mark first; as plain empty text they would count as null.
+_EMPTY = "\x00"
 
 # Display headers of a scored batch file, with the column each holds.
 SCORED_CSV_HEADERS = [
@@ -71,18 +73,20 @@ def write_scored_csv(batch: DataFrame, path: str, order: str = "result_id") -> N
     out.write.mode("errorifexists").partitionBy("job_id").options(**_CSV_OPTIONS).csv(path)
 
 
-def read_scored_csv(spark: SparkSession, path: str, headers=SCORED_CSV_HEADERS) -> DataFrame:
+def read_scored_csv(spark: SparkSession, path: str, headers=SCORED_CSV_HEADERS, by_job: bool = True) -> DataFrame:
     """Read display CSVs back into typed rows, keeping each file's row order.
 
     ``file_order`` numbers rows in file order within each job.
     """
     schema = ", ".join(f"`{h}` STRING" for h, _ in headers)
-    raw = (spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true")
+    if by_job:
+        schema += ", job_id STRING"
+    raw = (spark.read.schema(schema).options(**_CSV_OPTIONS).option("emptyValue", _EMPTY).option("multiLine", "true")
            .csv(path))
     raw = raw.withColumn("_seq", F.monotonically_increasing_id())
     cols = []
     for header, column in headers:
-        c = F.col(f"`{header}`")
+        c = F.when(F.col(f"`{header}`") == _EMPTY, "").otherwise(F.col(f"`{header}`"))
         if column in _PERCENT:
             c = F.regexp_replace(c, "%$", "")
         cols.append(c.cast(_TYPES[column]).alias(column))
@@ -108,4 +112,4 @@ def write_report_csv(rows: DataFrame, path: str, order) -> None:
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_scored_csv(spark, path, REPORT_CSV_HEADERS)
+    return read_scored_csv(spark, path, REPORT_CSV_HEADERS, by_job=False)

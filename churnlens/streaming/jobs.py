@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlens.functions.time import utc_day
 from churnlens.operators import analytics, uploads
@@ -18,7 +19,11 @@ from churnlens.sources.tables import PREDICTIONS_DDL, UPLOAD_LINES_DDL, PREDICTI
 from churnlens.streaming.sinks import read_batches, write_batch
 
 
-def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+# New files that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
+
+
+def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files arriving at ``path`` (a folder, or one file of a folder)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     path = path.rstrip("/")
@@ -39,7 +44,7 @@ def _run(query_builder, checkpoint: str):
 # --- uploads -----------------------------------------------------------------------
 
 def score_arriving_uploads(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           files_per_batch: int = 1) -> None:
+                           files_per_batch: int = FILES_PER_BATCH) -> None:
     """Score every newly arrived upload file once, results partitioned by job.
 
     Nothing but progress is kept between batches: a record delivered twice
@@ -54,7 +59,9 @@ def score_arriving_uploads(spark: SparkSession, source: str, out: str, checkpoin
 
 
 def scored_uploads(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_batches(spark, out).drop("batch")
+    # Folder names stay text: job 007 is not 7.
+    fields = [T.StructField("job_id", T.StringType()) if f.name == "job_id" else f for f in read_batches(spark, out).schema]
+    rows = spark.read.schema(T.StructType(fields)).parquet(out).drop("batch")
     return rows.select(*uploads.SCORED_UPLOAD_COLUMNS).distinct()
 
 
@@ -66,7 +73,7 @@ def _batch_latest(batch: DataFrame) -> DataFrame:
 
 
 def keep_latest_predictions(spark: SparkSession, source: str, state: str, checkpoint: str,
-                            files_per_batch: int = 1, on_batch=None, compact_every: int = 10) -> None:
+                            files_per_batch: int = FILES_PER_BATCH, on_batch=None, compact_every: int = 10) -> None:
     """Upsert each micro-batch's newest row per customer into the state folder.
 
     The state is log-structured: every batch appends its newest row per
@@ -118,7 +125,7 @@ def current_view(spark: SparkSession, subscribers: DataFrame, state: str) -> Dat
 
 
 def keep_dashboard_kpis(spark: SparkSession, source: str, subscribers: DataFrame, work: str,
-                        files_per_batch: int = 1) -> None:
+                        files_per_batch: int = FILES_PER_BATCH) -> None:
     """Keep the latest-prediction state and, after each batch, a fresh KPI row."""
     state, kpis = f"{work}/state", f"{work}/kpis"
 
@@ -138,7 +145,7 @@ def latest_kpis(spark: SparkSession, work: str) -> DataFrame:
 # --- predictions per day and band ---------------------------------------------------
 
 def count_daily_bands(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      files_per_batch: int = 1) -> None:
+                      files_per_batch: int = FILES_PER_BATCH) -> None:
     """Distinct predictions and flagged ones per UTC day and stored band.
 
     Repeats are removed by the streaming de-duplication state (keyed by

@@ -3,7 +3,8 @@
 Each micro-batch is written once to ``<root>/batch=<id>``.  Spark's commit
 protocol only exposes a batch's files (and its ``_SUCCESS`` marker) once the
 write has committed; a batch that is replayed after a restart finds its
-marker and is skipped, so the sink neither loses nor duplicates rows.
+marker and is skipped, and one that was left half written is replaced, so the
+sink neither loses nor duplicates rows.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     spark = df.sparkSession
     path = batch_path(root, batch_id)
     if not committed(spark, path):
-        w = df.write.mode("append")
+        w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
