@@ -38,7 +38,8 @@ EVIDENCE = re.compile(r"[0-9@]")
 MOST_SHAPES = 10_000
 # Fewer digits than this make a token too short to be personal data by itself.
 LEAST_DIGITS = 7
-SAME, SIMILAR, CHAIN = 3.0, 1.0, 0.1
+# Pull of skip edges between equal and similar tokens, and of neighbours; equal digits outweigh an unknown shape.
+SAME, SIMILAR, CHAIN = 7.0, 1.0, 0.1
 PASSES = 10
 # Characters of text handled at once.
 CHUNK_CHARS = 4_000_000
