@@ -101,8 +101,9 @@ def score_quality(documents: DataFrame) -> DataFrame:
     patterns = np.array(counts["votes"].tolist())
     good, _ = estimate_accuracies(patterns, counts["count"].to_numpy(float))
     known = {tuple(p): float(g) for p, g in zip(patterns.tolist(), good)}
-    sample = (voted.filter("length(text) > 0").orderBy(F.xxhash64("text"), "doc_id").limit(TRAINING_TEXTS)
-              .select("votes", "text").mapInArrow(packed, "votes array<int>, flags binary").toPandas())
+    chosen = (documents.select("doc_id", "text").filter("length(text) > 0")
+              .orderBy(F.xxhash64("text"), "doc_id").limit(TRAINING_TEXTS))
+    sample = (votes(chosen).select("votes", "text").mapInArrow(packed, "votes array<int>, flags binary").toPandas())
     weights = _fit(sample["flags"].tolist(), np.array([known[tuple(v)] for v in sample["votes"]])) if len(sample) else \
         np.zeros(BUCKETS + 1, np.float32)
 
