@@ -13,11 +13,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators.evaluation import classification_metrics, roc_curve
+from churnlens.operators.evaluation import classification_metrics
 from churnlens.operators.features import FeaturePrep
 from churnlens.operators.joins import join_small, with_one_row
 from churnlens.operators.splits import fold_column, stratified_split
@@ -137,25 +138,37 @@ class FittedModel:
                           "rawPrediction")
 
 
-def fit_model(train: DataFrame, kind: str, preset: str = "gradient_boosting",
-              label: str = LABEL) -> FittedModel:
-    """Fit preparation and classifier on ``train`` rows."""
+@dataclass
+class PreparedRows:
+    """Training rows under the preparation fitted on them, stored so that several models can share them."""
+
+    prep: FeaturePrep
+    data: DataFrame
+    count: int
+
+
+def prepare_training(train: DataFrame, label: str = LABEL) -> PreparedRows:
+    """Fit the preparation on ``train`` and store label, class weight and features of its rows."""
     prep = FeaturePrep.fit(train)
-    rows = with_class_weights(train, label)
-    validation_col = None
+    data = prepare(with_class_weights(train, label), prep,
+                   [F.col(label).cast("double").alias("label"), "weight"]).checkpoint(eager=True)
+    return PreparedRows(prep, data, data.count())
+
+
+def fit_prepared(rows: PreparedRows, kind: str, preset: str = "gradient_boosting") -> FittedModel:
+    """Fit one classifier on prepared rows."""
     if kind == "boosted_trees" and BOOST_PRESETS[preset].patience is not None:
-        # Early stopping watches a stratified tenth of the training split itself.
-        rows = (stratified_split(rows, label, 0.1, SEED + 1, "_holdout")
+        # Early stopping watches a stratified tenth of the training rows themselves.
+        held = (stratified_split(rows.data, "label", 0.1, SEED + 1, "_holdout")
                 .withColumn("_validation", F.col("_holdout") == "test").drop("_holdout"))
-        validation_col = "_validation"
-    keep = [F.col(label).cast("double").alias("label"), "weight"] + ([validation_col] if validation_col else [])
-    t = prep.transform(rows, keep=keep)
-    data = t.withColumn("features", array_to_vector("features")).drop("feature_names")
-    if validation_col is not None:
-        return FittedModel(kind, prep, fit_with_patience(data, preset, validation_col))
-    n = train.count()
-    model = estimator(kind, n, preset).fit(data)
-    return FittedModel(kind, prep, model)
+        return FittedModel(kind, rows.prep, fit_with_patience(held, preset, "_validation"))
+    return FittedModel(kind, rows.prep, estimator(kind, rows.count, preset).fit(rows.data))
+
+
+def fit_model(train: DataFrame, kind: str, preset: str = "gradient_boosting",
+              label: str = LABEL) -> FittedModel:
+    """Fit preparation and classifier on ``train`` rows."""
+    return fit_prepared(prepare_training(train, label), kind, preset)
 
 
 def split_training(df: DataFrame, test: float = 0.2, seed: int = SEED, label: str = LABEL) -> DataFrame:
@@ -174,10 +187,14 @@ def train_and_score(df: DataFrame, kind: str, preset: str = "gradient_boosting",
 
 
 def evaluate(scored: DataFrame, label: str = LABEL) -> dict:
-    """Accuracy, precision, recall, F1 and AUC of a scored set (probability column)."""
+    """Accuracy, precision, recall, F1 and AUC of a scored set (probability column).
+
+    The AUC is exact, ties counting half, and None if a class is missing.
+    """
     m = classification_metrics(scored, "probability", label).collect()[0].asDict()
-    auc = roc_curve(scored, "probability", label).select("auc").limit(1).collect()
-    m["auc"] = auc[0]["auc"] if auc else None
+    both = m["tp"] + m["fn"] > 0 and m["tn"] + m["fp"] > 0
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label, numBins=0)
+    m["auc"] = area.evaluate(scored.select("probability", label)) if both else None
     return m
 
 
@@ -203,36 +220,52 @@ def run_parallel(tasks, parallelism: int = 8, costs=None) -> list:
         return [futures[i].result() for i in range(len(tasks))]
 
 
-def cross_validate(train: DataFrame, kinds: list[tuple[str, str]], k: int = 5,
-                   label: str = LABEL, parallelism: int = 8) -> DataFrame:
-    """Mean AUC and F1 over ``k`` stratified folds; preparation fitted inside each fold."""
-    rows = []
+def fold_tasks(train: DataFrame, kinds: list[tuple[str, str]], k: int = 5, label: str = LABEL,
+               parallelism: int = 8) -> list:
+    """One function per model and fold, models outermost, each returning AUC and F1 on the held-out fold.
+
+    The preparation is fitted once per fold, on its training rows only, and
+    shared by the models.
+    """
     if k < 2:
-        return train.sparkSession.createDataFrame(
-            [], "model string, cv_auc double, cv_f1 double, fold_auc array<double>, fold_f1 array<double>")
+        return []
     folds = fold_column(train, label, k, SEED).checkpoint(eager=True)
 
-    def fold_task(kind, preset, f):
+    def ready(f):
+        return lambda: prepare_training(folds.filter(F.col("fold") != f).drop("fold"), label)
+
+    prepared = run_parallel([ready(f) for f in range(k)], parallelism)
+
+    def task(kind, preset, f):
         def run():
-            fit_rows = folds.filter(F.col("fold") != f).drop("fold")
-            held = folds.filter(F.col("fold") == f).drop("fold")
-            fitted = fit_model(fit_rows, kind, preset, label)
-            m = evaluate(fitted.score(held, keep=[label]), label)
+            fitted = fit_prepared(prepared[f], kind, preset or "gradient_boosting")
+            m = evaluate(fitted.score(folds.filter(F.col("fold") == f), keep=[label]), label)
             return m["auc"], m["f1"]
         return run
 
-    tasks = [fold_task(kind, preset, f) for kind, preset in kinds for f in range(k)]
-    costs = [fit_cost(kind, preset) for kind, preset in kinds for _ in range(k)]
-    scores = run_parallel(tasks, parallelism, costs)
-    for i, (kind, preset) in enumerate(kinds):
+    return [task(kind, preset, f) for kind, preset in kinds for f in range(k)]
+
+
+def fold_summary(spark: SparkSession, scores: list, kinds: list[tuple[str, str]]) -> DataFrame:
+    """Mean and per-fold AUC and F1 of each model, from the results of ``fold_tasks`` in their order."""
+    k, rows = len(scores) // max(len(kinds), 1), []
+    for i, (kind, preset) in enumerate(kinds if k else []):
         part = scores[i * k:(i + 1) * k]
         aucs = [float(a) if a is not None else 0.0 for a, _ in part]
         f1s = [float(b) for _, b in part]
         rows.append((model_name(kind, preset), sum(aucs) / k, sum(f1s) / k, aucs, f1s))
-    return train.sparkSession.createDataFrame(
+    return spark.createDataFrame(
         rows, "model string, cv_auc double, cv_f1 double, fold_auc array<double>, fold_f1 array<double>")
 
 
+def cross_validate(train: DataFrame, kinds: list[tuple[str, str]], k: int = 5,
+                   label: str = LABEL, parallelism: int = 8) -> DataFrame:
+    """Mean AUC and F1 over ``k`` stratified folds; preparation fitted inside each fold."""
+    costs = [fit_cost(kind, preset) for kind, preset in kinds for _ in range(k)]
+    scores = run_parallel(fold_tasks(train, kinds, k, label, parallelism), parallelism, costs)
+    return fold_summary(train.sparkSession, scores, kinds)
+
+
 def model_name(kind: str, preset: str) -> str:
     return preset if kind == "boosted_trees" else kind
 
@@ -259,13 +292,8 @@ def choose_model(results: DataFrame) -> DataFrame:
                         F.col("model").asc()).limit(1)
 
 
-def fitted_importance(fitted: FittedModel, spark, top: int = 15) -> DataFrame:
-    """Top ``top`` features of a fitted model: tree importances, or |coefficient| for a linear one."""
-    names = fitted.prep.feature_names
+def fitted_importance(fitted: FittedModel) -> list[float]:
+    """Importance of each feature of a fitted model: tree importances, or |coefficient| for a linear one."""
     if fitted.kind == "logistic":
-        values = [abs(float(c)) for c in fitted.model.coefficients]
-    else:
-        values = [float(v) for v in fitted.model.featureImportances.toArray()]
-    ranked = sorted(zip(names, values), key=lambda nv: (-nv[1], nv[0]))[:top]
-    return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(ranked)],
-                                 "rank int, feature string, importance double")
+        return [abs(float(c)) for c in fitted.model.coefficients]
+    return [float(v) for v in fitted.model.featureImportances.toArray()]

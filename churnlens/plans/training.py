@@ -107,52 +107,67 @@ def score_with_models(spark: SparkSession, customers: DataFrame, store: ModelSto
 
 
 def compare_models(spark: SparkSession, rows: DataFrame, candidates=CANDIDATES,
-                   folds: int = 5) -> DataFrame:
-    """Fit every candidate on the train split; test, train and cross-validated scores; flags."""
+                   folds: int = 5) -> tuple[DataFrame, dict[str, training.FittedModel]]:
+    """Fit every candidate on the train split; test, train and cross-validated scores; flags.
+
+    Returns the comparison and the fitted models by name.
+    """
     split = training.split_training(rows).checkpoint(eager=True)
     train = split.filter(F.col("split") == "train").drop("split")
+    ready = training.prepare_training(train)
 
     def candidate(kind, preset):
         def run():
-            fitted = training.fit_model(train, kind, preset or "gradient_boosting")
+            fitted = training.fit_prepared(ready, kind, preset or "gradient_boosting")
             scored = fitted.score(split, keep=["split", LABEL])
             test = training.evaluate(scored.filter(F.col("split") == "test"))
             fit = training.evaluate(scored.filter(F.col("split") == "train"))
-            return (training.model_name(kind, preset), kind, preset, float(fit["accuracy"]),
-                    float(test["accuracy"]), float(test["precision"]), float(test["recall"]),
-                    float(test["f1"]), float(test["auc"] or 0.0),
-                    int(test["tp"]), int(test["fp"]), int(test["tn"]), int(test["fn"]))
+            return fitted, (training.model_name(kind, preset), kind, preset, float(fit["accuracy"]),
+                            float(test["accuracy"]), float(test["precision"]), float(test["recall"]),
+                            float(test["f1"]), float(test["auc"] or 0.0),
+                            int(test["tp"]), int(test["fp"]), int(test["tn"]), int(test["fn"]))
         return run
 
-    results = training.run_parallel([candidate(k, p) for k, p in candidates],
-                                    costs=[training.fit_cost(k, p) for k, p in candidates])
-    table = spark.createDataFrame(results, (
+    # Whole fits and folds share one pool, so that the longest fits of both start first.
+    tasks = [candidate(k, p) for k, p in candidates] + training.fold_tasks(train, list(candidates), folds)
+    costs = [training.fit_cost(k, p) for k, p in candidates]
+    results = training.run_parallel(tasks, costs=costs + [c for c in costs for _ in range(folds)])
+    whole, held_out = results[:len(candidates)], results[len(candidates):]
+    table = spark.createDataFrame([row for _, row in whole], (
         "model string, kind string, preset string, train_accuracy double, test_accuracy double, "
         "test_precision double, test_recall double, test_f1 double, test_auc double, "
         "tp bigint, fp bigint, tn bigint, fn bigint"))
-    cv = training.cross_validate(train, list(candidates), folds)
-    return training.overfit_flags(table.join(cv, "model", "left"))
+    scores = training.fold_summary(spark, held_out, list(candidates))
+    return (training.overfit_flags(table.join(scores, "model", "left")),
+            {row[0]: fitted for fitted, row in whole})
+
 
+def publish(spark: SparkSession, results: DataFrame, models: dict[str, training.FittedModel], out_dir: str,
+            version: str, evaluated_at) -> DataFrame:
+    """Write the comparison (CSV and JSON), save the champion and append its metrics record.
 
-def publish(spark: SparkSession, results: DataFrame, rows: DataFrame, out_dir: str, version: str,
-            evaluated_at) -> DataFrame:
-    """Write the comparison (CSV and JSON), save the champion and append its metrics record."""
+    The record has the columns of the ``model_metrics`` table.  Its id is the
+    evaluation time in microseconds, so ids grow with time.
+    """
     best = training.choose_model(results).collect()[0]
     flagged = results.withColumn("selected", F.col("model") == best["model"])
     flagged.drop("fold_auc", "fold_f1").coalesce(1).write.option("header", "true").csv(f"{out_dir}/comparison_csv")
     flagged.coalesce(1).write.json(f"{out_dir}/comparison_json")
-    store = ModelStore(spark, f"{out_dir}/models")
-    train_version(spark, rows, best["kind"], best["preset"], store, version)
+    champion = models[best["model"]]
+    ModelStore(spark, f"{out_dir}/models").save(version, champion.kind, champion.prep, champion.model)
+    importance = dict(zip(display_names(champion.prep), training.fitted_importance(champion)))
     metrics = spark.createDataFrame([(
         version, best["test_accuracy"], best["test_precision"], best["test_recall"], best["test_f1"],
-        best["test_auc"], best["tp"], best["fp"], best["tn"], best["fn"])],
+        best["test_auc"], best["tp"], best["fp"], best["tn"], best["fn"], importance)],
         "model_version string, accuracy double, precision double, recall double, f1_score double, "
-        "roc_auc double, tp bigint, fp bigint, tn bigint, fn bigint")
+        "roc_auc double, tp bigint, fp bigint, tn bigint, fn bigint, feature_importance map<string,double>")
+    when = F.lit(evaluated_at).cast("timestamp")
     record = metrics.select(
-        "model_version", *[F.round(c, 4).cast("decimal(5,4)").alias(c)
-                           for c in ("accuracy", "precision", "recall", "f1_score", "roc_auc")],
-        F.struct("tp", "fp", "tn", "fn").alias("confusion_matrix"),
-        F.lit(evaluated_at).cast("timestamp").alias("evaluated_at"))
+        F.unix_micros(when).alias("metric_id"), "model_version",
+        *[F.round(c, 4).cast("decimal(5,4)").alias(c)
+          for c in ("accuracy", "precision", "recall", "f1_score", "roc_auc")],
+        F.struct("tp", "fp", "tn", "fn").alias("confusion_matrix"), "feature_importance",
+        when.alias("evaluated_at"))
     record.write.mode("append").parquet(f"{out_dir}/model_metrics")
     return spark.read.json(f"{out_dir}/comparison_json")
 

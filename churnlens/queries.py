@@ -690,7 +690,8 @@ def overfit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test scores per candidate with the overfitting and leakage flags."""
     from churnlens.plans.training import compare_models
 
-    return compare_models(spark, _train(spark, data_dir), folds=0).drop("fold_auc", "fold_f1", "cv_auc", "cv_f1")
+    results, _ = compare_models(spark, _train(spark, data_dir), folds=0)
+    return results.drop("fold_auc", "fold_f1", "cv_auc", "cv_f1")
 
 
 def train_compare_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -700,8 +701,8 @@ def train_compare_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _train(spark, data_dir)
     folder = run_folder(spark, "train_compare_select_model")
     evaluation.leakage_scan(rows, LABEL).write.parquet(f"{folder}/leakage_scan")
-    results = compare_models(spark, rows)
-    return publish(spark, results, rows, folder, "champion", RUN_TIME)
+    results, models = compare_models(spark, rows)
+    return publish(spark, results, models, folder, "champion", RUN_TIME)
 
 
 def prepare_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:

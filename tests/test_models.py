@@ -130,3 +130,36 @@ def test_rounds_with_patience():
     assert training.rounds_with_patience([5, 4, 3, 3.5, 3.2, 3.1], 2) == 3
     assert training.rounds_with_patience([5, 4, 3, 2], 25) == 4
     assert training.rounds_with_patience([1, 2, 3], 1) == 1
+
+
+def test_comparison_publishes_a_champion_and_its_record(spark, sf001, tmp_path):
+    import datetime
+
+    from churnlens.operators import registry
+    from churnlens.plans.training import compare_models, publish
+
+    rows = spark.read.parquet(f"{sf001}/training_rows.parquet")
+    results, models = compare_models(spark, rows, [("logistic", ""), ("random_forest", "")], folds=3)
+    table = {r["model"]: r for r in results.collect()}
+    assert set(table) == set(models) == {"logistic", "random_forest"}
+    for r in table.values():
+        assert len(r["fold_auc"]) == len(r["fold_f1"]) == 3
+        assert r["cv_auc"] == pytest.approx(sum(r["fold_auc"]) / 3)
+        assert r["overfitted"] == (r["train_accuracy"] - r["test_accuracy"] > 0.05)
+        assert r["test_auc"] >= 0.80
+    evaluated = datetime.datetime(2027, 1, 1)
+    published = publish(spark, results, models, str(tmp_path), "v-test", evaluated).filter("selected").collect()
+    clean = [r for r in table.values() if not r["overfitted"] and not r["leakage_suspected"]] or list(table.values())
+    assert [r["model"] for r in published] == [max(clean, key=lambda r: r["test_auc"])["model"]]
+    record = spark.read.parquet(f"{tmp_path}/model_metrics")
+    known = spark.read.parquet(f"{sf001}/model_metrics.parquet")
+    assert record.columns == known.columns
+    assert registry.select_best_model(record).collect()[0]["model_version"] == "v-test"
+    assert registry.model_feature_importance(record).count() == 15
+
+
+def test_exact_area_counts_ties_half(spark):
+    scored = spark.createDataFrame([(0.9, 1), (0.5, 1), (0.5, 0), (0.2, 0), (0.6, 0)],
+                                   f"probability double, {training.LABEL} int")
+    assert training.evaluate(scored)["auc"] == pytest.approx(4.5 / 6)
+    assert training.evaluate(scored.filter(f"{training.LABEL} = 1"))["auc"] is None
