@@ -71,9 +71,9 @@ def train_version(spark: SparkSession, rows: DataFrame, kind: str, preset: str,
     return fitted, scored
 
 
-def score_with_models(spark: SparkSession, customers: DataFrame, store: ModelStore, champion: str,
-                      challenger: str, percent: int, train: DataFrame) -> DataFrame:
-    """Score every customer with its A/B arm's saved model, adding bounds, band, action, attributions."""
+def _scored_arms(spark: SparkSession, customers: DataFrame, store: ModelStore, champion: str,
+                 challenger: str, percent: int, train: DataFrame) -> DataFrame:
+    """Customers with the probability, band, flag, action and attributions of their A/B arm's saved model."""
     if champion == challenger:
         raise ValueError("champion and challenger versions must differ")
     assigned = customers.withColumn(
@@ -92,18 +92,36 @@ def score_with_models(spark: SparkSession, customers: DataFrame, store: ModelSto
     both = arms[0].unionByName(arms[1])
     p = F.col("probability")
     both = both.withColumn("churn_probability", half_up((p * 100).cast("decimal(30,12)"), 2, 5))
-    wald = rules.wald_bounds(p)
     c = F.col
-    both = (both.withColumn("probability_confidence_lower", wald["lower"])
-            .withColumn("probability_confidence_upper", wald["upper"])
-            .withColumn("risk_category", rules.risk_band(c("churn_probability"))))
-    both = both.withColumn("will_cancel", rules.churn_flag(c("risk_category"))).withColumn(
+    both = both.withColumn("risk_category", rules.risk_band(c("churn_probability")))
+    return both.withColumn("will_cancel", rules.churn_flag(c("risk_category"))).withColumn(
         "recommendation_type", rules.playbook_type(
             c("risk_category"), c("avg_usage_hours_per_week"), c("monthly_total_spend"),
             c("customer_support_interactions"), c("satisfaction_score"), c("tenure_months")))
-    return both.select("customer_id", "model_version", "churn_probability", "probability_confidence_lower",
-                       "probability_confidence_upper", "risk_category", "will_cancel", "recommendation_type",
-                       "explainability_json")
+
+
+def score_with_models(spark: SparkSession, customers: DataFrame, store: ModelStore, champion: str,
+                      challenger: str, percent: int, train: DataFrame) -> DataFrame:
+    """Score every customer with its A/B arm's saved model, adding bounds, band, action, attributions."""
+    scored = _scored_arms(spark, customers, store, champion, challenger, percent, train)
+    bounds = rules.wald_bounds(F.col("probability"))
+    return scored.select("customer_id", "model_version", "churn_probability",
+                         bounds["lower"].alias("probability_confidence_lower"),
+                         bounds["upper"].alias("probability_confidence_upper"), "risk_category", "will_cancel",
+                         "recommendation_type", "explainability_json")
+
+
+def model_predictions(spark: SparkSession, customers: DataFrame, store: ModelStore, champion: str,
+                      challenger: str, percent: int, train: DataFrame, run_ts) -> DataFrame:
+    """Model scores as rows of the prediction log, still without ids."""
+    c = F.col
+    description = rules.playbook_description(
+        c("recommendation_type"), c("risk_category"), c("avg_usage_hours_per_week"), c("monthly_total_spend"),
+        c("customer_support_interactions"), c("satisfaction_score"), c("tenure_months"), c("app_switch_frequency"))
+    return _scored_arms(spark, customers, store, champion, challenger, percent, train).select(
+        "customer_id", "churn_probability", "risk_category", "will_cancel", "recommendation_type",
+        description.alias("recommendation_desc"), "explainability_json",
+        F.lit(run_ts).cast("timestamp").alias("predicted_at"), "model_version")
 
 
 def compare_models(spark: SparkSession, rows: DataFrame, candidates=CANDIDATES,

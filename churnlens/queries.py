@@ -653,6 +653,21 @@ def score_customers_with_model(spark: SparkSession, data_dir: str, percent: int
                              "v2.0.0-lr", percent, rows)
 
 
+def rescore_customers_with_model(spark: SparkSession, data_dir: str, percent: int = 20,
+                                 run_ts: dt.datetime = RUN_TIME) -> DataFrame:
+    """Append a model prediction for every customer to the log and history, by the customer's A/B arm."""
+    from churnlens.plans.customers import append_run
+    from churnlens.plans.training import model_predictions
+
+    store, rows = _champion_store(spark, data_dir)
+    written, _ = append_run(
+        spark, read_table(spark, data_dir, "subscribers"),
+        lambda customers: model_predictions(spark, customers, store, "v1.3.0", "v2.0.0-lr", percent, rows, run_ts),
+        read_table(spark, data_dir, "churn_predictions"), read_table(spark, data_dir, "prediction_history"),
+        run_folder(spark, "rescore_customers_with_model"), "model-rescore")
+    return written
+
+
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer attributions and base value under a linear and a boosted-tree model."""
     from pyspark.sql import functions as F

@@ -163,3 +163,31 @@ def test_exact_area_counts_ties_half(spark):
                                    f"probability double, {training.LABEL} int")
     assert training.evaluate(scored)["auc"] == pytest.approx(4.5 / 6)
     assert training.evaluate(scored.filter(f"{training.LABEL} = 1"))["auc"] is None
+
+
+def test_model_scores_reach_the_latest_prediction_view(spark, sf001, tmp_path):
+    import datetime
+
+    from churnlens.operators.view import latest_prediction
+    from churnlens.plans.customers import append_run
+    from churnlens.plans.training import model_predictions
+    from churnlens.sources.model_store import ModelStore
+    from churnlens.sources.store import AppendStore
+    from churnlens.sources.tables import PREDICTION_COLUMNS, read_table
+
+    rows, customers, log, history = (read_table(spark, sf001, name) for name in (
+        "training_rows", "subscribers", "churn_predictions", "prediction_history"))
+    fitted, _ = training.train_and_score(rows, "logistic")
+    store = ModelStore(spark, str(tmp_path / "models"))
+    for version in ("v-a", "v-b"):
+        store.save(version, fitted.kind, fitted.prep, fitted.model)
+    when = datetime.datetime(2027, 1, 10)
+    written, report = append_run(
+        spark, customers, lambda c: model_predictions(spark, c, store, "v-a", "v-b", 20, rows, when),
+        log, history, str(tmp_path / "log"), "first")
+    scores = {r["customer_id"]: r["churn_probability"] for r in written.collect()}
+    assert report.status == "success" and report.created == customers.count() == len(scores)
+    whole = AppendStore(spark, f"{tmp_path}/log/churn_predictions", PREDICTION_COLUMNS).with_base(log)
+    view = latest_prediction(customers, whole).collect()
+    assert {r["model_version"] for r in view} == {"v-a", "v-b"}
+    assert all(r["churn_probability"] == scores[r["customer_id"]] for r in view)
