@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals",
+            "line_chars", "dup_line_chars"]
 
 # Failure conditions over the measures; a rule's place is its bit and never changes.
 RULES = {
@@ -23,11 +24,14 @@ RULES = {
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
     "capitals": "100 * n_capitals > 50 * word_chars",
     "long_words": "word_chars > 25 * n_words",
+    # By characters, as one short line said twice is a large share of the lines of a short text.
+    "repeated_line_text": "100 * dup_line_chars > 30 * line_chars",
 }
 
 POLICIES = {
     "base-1": ["few_words", "repeated_phrases"],
-    "web-1": list(RULES),
+    "web-1": ["few_words", "repeated_phrases", "symbols", "repeated_lines", "capitals", "long_words"],
+    "web-2": ["few_words", "repeated_phrases", "symbols", "repeated_line_text", "capitals", "long_words"],
 }
 
 
@@ -61,8 +65,12 @@ def measured(documents: DataFrame) -> DataFrame:
     def by_word(words: Column) -> Column:
         return F.struct(F.size(words), F.char_length(F.array_join(words, "")), _repeated_words(words))
 
+    def chars(lines: Column) -> Column:
+        return F.char_length(F.array_join(lines, ""))
+
     def by_line(lines: Column) -> Column:
-        return F.struct(F.size(lines), F.size(lines) - F.size(F.array_distinct(lines)))
+        return _bound(F.array_distinct(lines), lambda once: F.struct(
+            F.size(lines), F.size(lines) - F.size(once), chars(lines), chars(lines) - chars(once)))
 
     words = _bound(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), by_word)
     lines = _bound(F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD)), by_line)
@@ -71,7 +79,7 @@ def measured(documents: DataFrame) -> DataFrame:
         "_capitals": F.regexp_count(text, F.lit("[A-Z]"))}).drop("text")
     values = {"n_words": "_words.col1", "word_chars": "_words.col2", "n_symbols": "_symbols",
               "n_dup_lines": "_lines.col2", "n_repeat_words": "_words.col3", "n_lines": "_lines.col1",
-              "n_capitals": "_capitals"}
+              "n_capitals": "_capitals", "line_chars": "_lines.col3", "dup_line_chars": "_lines.col4"}
     struct = F.struct(*[F.col(values[name]).cast("long").alias(name) for name in MEASURES])
     return counted.withColumn("measures", struct).drop("_words", "_lines", "_symbols", "_capitals")
 
@@ -115,14 +123,14 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
                  F.coalesce(F.sum(F.when(F.col("bits") == F.col("bit"), F.col("count"))), F.lit(0)).alias("n_alone")))
 
 
-def judged_documents(documents: DataFrame, policy: str = "web-1") -> DataFrame:
+def judged_documents(documents: DataFrame, policy: str = "web-2") -> DataFrame:
     """Measures and verdict per document: ``base_failed`` (policy base-1), ``kept`` and the ledger's bits."""
     return rule_ledger(documents).select(
         "doc_id", *[f"measures.{name}" for name in MEASURES[:5]], rejected_by("base-1").alias("base_failed"),
         (~rejected_by("base-1") & ~rejected_by(policy)).alias("kept"), "failed")
 
 
-def accepted_documents(documents: DataFrame, policy: str = "web-1") -> DataFrame:
+def accepted_documents(documents: DataFrame, policy: str = "web-2") -> DataFrame:
     """The documents that a policy keeps, with their columns unchanged."""
     # One pass: the measures ride along with the row instead of being joined back to it.
     rows = documents.select(F.struct(*documents.columns).alias("row"), "text")

@@ -79,6 +79,16 @@ def test_quality_measures_match_python(docs):
     assert failed["few_words"] == sum(len(WORD.findall(t or "")) < 50 for t in texts.values())
 
 
+def test_repeated_lines_count_by_their_text(spark):
+    """A short line said twice is a third of three lines; repeats that hold much of the text still fail it."""
+    line = " ".join(_words(1, 12))
+    texts = [f"{line}\n{' '.join(_words(3, 90))}\n{line}", f"{line}\n" * 4 + " ".join(_words(4, 60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: (r["base_failed"], r["kept"]) for r in quality_rules.judged_documents(docs).collect()} == {
+        0: (False, True), 1: (False, False)}
+    assert [r["doc_id"] for r in quality_rules.accepted_documents(docs).collect()] == [0]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, " ".join(["w"] * (i % 90)), ["a", "b", None][min(2, i % 7)]) for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
