@@ -5,9 +5,11 @@ phone numbers.  They miss mentions in an odd form: a card number glued to
 another, a phone number without its plus sign.  Every number or address token
 that no pattern took becomes a node of a random field together with the
 pattern matches.  A node's own potential says how often tokens of its shape are
-personal data in the whole corpus; neighbours are joined in a chain, and
-distant tokens with equal or similar digits are joined by skip edges that
-favour one label.  Loopy message passing then labels all nodes of a document.
+personal data in the whole corpus; neighbours are joined in a chain, and all
+mentions of one value, however far apart and in whatever form, are joined to a
+node of that value, which makes them take one label.  If a pattern matched any
+of them, its kind holds for all.  Loopy message passing then labels all nodes of
+a document.
 """
 
 from __future__ import annotations
@@ -33,13 +35,18 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"\+?[0-9](?:[0-9().-]*[0-9])?|[^\s@]+@[^\s@]*[^\s@.,;:!?]")
 EVIDENCE = re.compile(r"[0-9@]")
+DIGITS = re.compile(r"[0-9]+")
+# What may stand between the digits of one phone number.
+GAP = re.compile(r"[\x20().-]{1,3}")
 
 # Shapes kept for the node potentials, most frequent first.
 MOST_SHAPES = 10_000
 # Fewer digits than this make a token too short to be personal data by itself.
 LEAST_DIGITS = 7
-# Pull of skip edges between equal and similar tokens, and of neighbours; equal digits outweigh an unknown shape.
-SAME, SIMILAR, CHAIN = 7.0, 1.0, 0.1
+# Pull between a value and its mentions, which outweighs what any shape says, and between neighbours.
+SAME, CHAIN = 40.0, 0.1
+# Potential of the labels that a pattern match rules out.
+NEVER = -100.0
 PASSES = 10
 # Characters of text handled at once.
 CHUNK_CHARS = 4_000_000
@@ -86,19 +93,45 @@ def _shape(token: str) -> str:
     return re.sub(r"[0-9]+", lambda m: str(min(20, len(m[0]))), token)[:40]
 
 
+def _phone_forms(text: str, spans):
+    """Where the digits of a matched phone number stand again, grouped in any way, with or without its first ones."""
+    tails = set()
+    for kind, start, end in spans:
+        if KINDS[kind] == "phone":
+            digits = "".join(DIGITS.findall(text[start:end]))
+            tails.update(digits[i:].lstrip("0") for i in range(len(digits) - LEAST_DIGITS + 1))
+    groups = [m.span() for m in DIGITS.finditer(text)] if tails else []
+    for i, (_, end) in enumerate(groups):
+        digits, first, found = "", end, None
+        for start, stop in groups[i::-1]:
+            # The longest number has 15 digits, and two zeros may stand for its plus sign.
+            if len(digits) + stop - start > 17 or digits and not GAP.fullmatch(text, stop, first):
+                break
+            digits, first = text[start:stop] + digits, start
+            if len(digits) >= LEAST_DIGITS and digits.lstrip("0") in tails:
+                found = start - (text[start - 1:start] == "(" and ")" in text[start:end]), end
+        if found:
+            yield found
+
+
+def _untouched(candidates, nodes):
+    """The candidates, in text order, that touch no node."""
+    taken = 0
+    for a, b in candidates:
+        while taken < len(nodes) and nodes[taken][1] <= a:
+            taken += 1
+        # Matches of different kinds may overlap; the few next ones are looked at.
+        if not any(start < b and end > a for start, end, _ in nodes[taken:taken + 4]):
+            yield a, b, None
+
+
 def _nodes(text: str, spans) -> list[tuple[int, int, int | None]]:
     """(start, end, kind or None) of matches and of the tokens that no match touches, in text order."""
     nodes = sorted((start, end, kind) for kind, start, end in spans)
-    taken, found = 0, []
-    for m in TOKEN.finditer(text):
-        while taken < len(nodes) and nodes[taken][1] <= m.start():
-            taken += 1
-        # Matches of different kinds may overlap; the few next ones are looked at.
-        if any(start < m.end() and end > m.start() for start, end, _ in nodes[taken:taken + 4]):
-            continue
-        if "@" in m[0] or sum("0" <= c <= "9" for c in m[0]) >= LEAST_DIGITS:
-            found.append((*m.span(), None))
-    return sorted(nodes + found, key=lambda n: n[:2])
+    nodes = sorted([*nodes, *_untouched(_phone_forms(text, spans), nodes)], key=lambda n: n[:2])
+    tokens = (m.span() for m in TOKEN.finditer(text)
+              if "@" in m[0] or sum("0" <= c <= "9" for c in m[0]) >= LEAST_DIGITS)
+    return sorted([*nodes, *_untouched(tokens, nodes)], key=lambda n: n[:2])
 
 
 def _shape_counts(batches):
@@ -127,17 +160,23 @@ def _label(text: str, nodes, potentials) -> list[int]:
     """Most probable label of each node: 0 for none, else kind + 1."""
     unknown = np.log([0.98] + [0.02 / len(KINDS)] * len(KINDS))
     own = np.array([potentials.get(_shape(text[a:b]), unknown) for a, b, _ in nodes])
-    edges, last = [(i, i + 1, CHAIN) for i in range(len(nodes) - 1)], {}
+    edges, mentions = [(i, i + 1, CHAIN) for i in range(len(nodes) - 1)], {}
     for i, (a, b, kind) in enumerate(nodes):
         if kind is not None:
-            own[i] = -30.0
+            own[i] = NEVER
             own[i, kind + 1] = 0.0
-        digits = re.sub(r"[^0-9]", "", text[a:b])
-        word = text[a:b].lower() if "@" in text[a:b] else digits
-        for key, weight in ((word, SAME), (("@", word.split("@")[0]) if "@" in word else ("#", digits[-LEAST_DIGITS:]), SIMILAR)):
-            if key in last:
-                edges.append((last[key], i, weight))
-            last[key] = i
+        # Mentions of one value share the part before the @, or their last digits.
+        word = text[a:b].lower()
+        value = word[:word.index("@") + 1] if "@" in word else "".join(DIGITS.findall(word))[-LEAST_DIGITS:]
+        mentions.setdefault(value, []).append(i)
+    repeated = [found for found in mentions.values() if len(found) > 1]
+    values = np.zeros((len(repeated), own.shape[1]))
+    for value, found in enumerate(repeated):
+        edges += [(len(nodes) + value, i, SAME) for i in found]
+        if sure := {nodes[i][2] + 1 for i in found if nodes[i][2] is not None}:
+            values[value] = NEVER
+            values[value, list(sure)] = 0.0
+    own = np.concatenate([own, values])
     left, right, weight = map(np.array, zip(*edges))
     source, target = np.append(left, right), np.append(right, left)
     back = np.roll(np.arange(len(source)), len(left))
@@ -152,7 +191,7 @@ def _label(text: str, nodes, potentials) -> list[int]:
         messages = new - new.max(1, keepdims=True)
     belief = own.copy()
     np.add.at(belief, target, messages)
-    return belief.argmax(1).tolist()
+    return belief[:len(nodes)].argmax(1).tolist()
 
 
 def personal_spans(text: str | None, potentials: dict) -> tuple[list, list]:

@@ -123,6 +123,17 @@ def test_similar_mention_gets_the_same_label(spark):
     assert masked[0] == "call <phone> now" and masked[100] is None
 
 
+@pytest.mark.parametrize("again", ["12125550100", "(212) 555-0100", "212 555 0100", "212.555.0100", "555-0100", "0012125550100"])
+def test_every_repeat_of_a_sure_mention_is_found(again):
+    """Invented numbers: no pattern takes the repeats, and nothing is known of their shapes."""
+    for text in (f"call +12125550100, then {', '.join([again] * 5)} or 7654321", f"{again} and {again} for +1 (212) 555-0100"):
+        _, spans = personal_data.personal_spans(text, {})
+        masked = personal_data.masked(text, spans)
+        assert masked == text.replace("+12125550100", "<phone>").replace("+1 (212) 555-0100", "<phone>").replace(again, "<phone>")
+    shape = {personal_data._shape(again): np.log([0.9999, 1e-9, 1e-9, 1e-4, 1e-9]).tolist()}
+    assert len(personal_data.personal_spans(f"+12125550100 or {again}; {again}", shape)[1]) == 3
+
+
 def test_languages_of_held_out_texts(spark):
     alphabets = {"x": "aeioulmn", "y": "krtzgdu", "z": "éàçoisv"}
     rng, rows = random.Random(4), []
