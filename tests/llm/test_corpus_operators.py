@@ -195,6 +195,14 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(got[i] == (0, i, True) for i, _ in odd)
 
 
+@pytest.mark.parametrize("vectors", [10_000, 1_000_000, 10_000_000])
+def test_close_vectors_meet_at_every_size_of_table(vectors):
+    code = embedding_neighbours.CapCode(64, vectors, 0.9)
+    left, right = embedding_neighbours.random_pairs(np.random.default_rng(8), 400, 64, 0.9)
+    assert np.allclose((left * right).sum(1), 0.9)
+    assert np.mean([bool({*a} & {*b}) for a, b in zip(code.caps(left), code.caps(right))]) >= 0.93
+
+
 def test_quality_is_learned_from_votes(spark):
     good = [(i, " ".join(_words(i, 120)) + ".", 1) for i in range(300)]
     junk = [(1000 + i, " ".join(w + "%%%" for w in _words(i, 100)), 0) for i in range(60)]
