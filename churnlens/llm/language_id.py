@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.ngrams import packed, presence, unpacked
+from churnlens.llm.ngrams import packed, presence, sampled_texts, unpacked
 
 # Labelled texts learned from per language and in all, and landmarks among them.
 TEXTS_PER_LANGUAGE = 300
@@ -42,14 +42,12 @@ def _kernel(flags: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Fit a model on ``text`` and ``lang``; rows with a null in either are left out.
 
-    Of each language the TEXTS_PER_LANGUAGE texts with the lowest hashes are
-    used, of all languages at most MOST_TEXTS, so what reaches the driver has a
-    fixed bound (4 KB a text).
+    Of each language the TEXTS_PER_LANGUAGE distinct texts with the lowest
+    hashes are used, of all languages at most MOST_TEXTS, so what reaches the
+    driver has a fixed bound (4 KB a text).  Languages that score alike are
+    settled by their order in the alphabet.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (labelled.select("lang", "text").filter("lang is not null and text is not null")
-              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= TEXTS_PER_LANGUAGE)
-              .orderBy("place", "lang").limit(MOST_TEXTS).select("lang", "text")
+    sample = (sampled_texts(labelled, TEXTS_PER_LANGUAGE, MOST_TEXTS, "lang")
               .mapInArrow(packed, "lang string, flags binary").toPandas())
     languages = sorted(sample["lang"].unique())
     if not languages:

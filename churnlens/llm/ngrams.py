@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from churnlens.llm.words import text_chunks
 
 # Flags per text; n-grams of all lengths are hashed into them.
 BUCKETS = 1 << 15
 LENGTHS = (1, 2, 3, 4)
+# Flags outweigh the bytes of a short text; this bounds the texts whose flags are held at once to 512.
+LEAST_BYTES = 1 << 10
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -21,7 +25,7 @@ def presence(texts: pa.Array):
     A-Z count as a-z; n-grams do not reach from one text into the next.  A null
     or empty text has no flag set.
     """
-    for data, bounds, _ in text_chunks(texts):
+    for data, bounds, _ in text_chunks(texts, LEAST_BYTES):
         flags = np.zeros((len(bounds) - 1, BUCKETS), np.uint8)
         sizes = np.diff(bounds)
         row = np.repeat(np.arange(len(sizes), dtype=np.int64) * BUCKETS, sizes)
@@ -37,6 +41,24 @@ def presence(texts: pa.Array):
         yield flags
 
 
+def sampled_texts(documents: DataFrame, each: int, most: int, group: str | None = None) -> DataFrame:
+    """Distinct texts with the lowest hashes: ``each`` per value of ``group``, ``most`` in all.
+
+    Returns the group (if one is named) and ``text``; null and empty texts and
+    null groups are left out.  The cut is found on hashes alone, so only chosen
+    texts, at most ``most``, are moved.  The same rows always give the same sample.
+    """
+    kinds = [F.col(group).alias("kind")] if group else [F.lit(0).alias("kind")]
+    rows = documents.select(*kinds, F.xxhash64("text").alias("hash"), "text").filter(
+        "kind is not null and length(text) > 0")
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("hash"))
+    chosen = (rows.select("kind", "hash").distinct().withColumn("place", place).filter(F.col("place") <= each)
+              .orderBy("place", "kind").limit(most).drop("place"))
+    texts = (rows.join(F.broadcast(chosen), ["kind", "hash"]).groupBy("kind", "hash")
+             .agg(F.first("text").alias("text")).orderBy("hash", "kind"))
+    return texts.select(F.col("kind").alias(group), "text") if group else texts.select("text")
+
+
 def packed(batches):
     """Turn the last column, a text, into its packed presence flags; for samples that go to the driver."""
     for batch in batches:

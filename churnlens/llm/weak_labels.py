@@ -3,6 +3,8 @@
 Several simple labellers vote good, bad or nothing on each document.
 Expectation-maximisation over the counts of all vote patterns estimates how
 reliable each labeller is and how probable a good document is given its votes.
+Every kind of junk should alarm two labellers or more: what one alone rejects
+while all others approve of it counts as that labeller's error.
 These probabilities train a linear scorer on hashed character n-grams, which
 then also judges documents on which no labeller votes.
 """
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.ngrams import BUCKETS, packed, presence, unpacked
+from churnlens.llm.ngrams import BUCKETS, packed, presence, sampled_texts, unpacked
 from churnlens.llm.quality_rules import WORD
 
 # (bad if, good if) over cheap counts of a text; neither means no vote.
@@ -24,18 +26,18 @@ LABELLERS = {
     "plain": ("100 * plain < 80 * words", "100 * plain > 93 * words"),
     "capitals": ("100 * capitals > 40 * chars", "100 * capitals < 10 * chars"),
     "repeats": ("100 * repeats > 25 * words", "100 * repeats < 5 * words"),
+    "echoes": ("100 * echoes > 25 * words", "100 * echoes < 10 * words"),
     "length": ("words < 5", "false"),
 }
 COUNTS = {
     "words": WORD, "symbols": "[#*$%&|<>]", "runs": "[!#*$%&|]{2,}", "capitals": "[A-Z]",
     "repeats": r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]+)(?=[\x20\x09-\x0D]\1(?![^\x20\x09-\x0D]))",
+    "echoes": r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]+)(?=[\x20\x09-\x0D][^\x20\x09-\x0D]+[\x20\x09-\x0D]\1(?![^\x20\x09-\x0D]))",
     "plain": r"(?<![^\x20\x09-\x0D])\p{L}+[.,;:!?]?(?![^\x20\x09-\x0D])",
 }
 # Documents that the scorer learns from; 4 KB each on the driver.
 TRAINING_TEXTS = 4_000
 EPOCHS, RATE, DECAY = 8, 0.5, 1e-4
-# Labellers vote bad only on clear cases: a good document draws such a vote at most this often.
-MOST_FALSE_ALARMS = 1e-4
 
 
 def votes(documents: DataFrame) -> DataFrame:
@@ -59,7 +61,6 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
         weight = np.stack([1 - good, good]) * counts
         prior = (weight.sum(1) + 1) / (weight.sum() + 2)
         shares = (np.einsum("cp,plv->clv", weight, seen) + 1) / (weight.sum(1)[:, None, None] + 3)
-        shares[1, :, 0] = np.minimum(shares[1, :, 0], MOST_FALSE_ALARMS)
         logs = np.log(prior)[:, None] + np.einsum("clv,plv->cp", np.log(shares), seen)
         good = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
     return good, shares
@@ -88,9 +89,10 @@ def score_quality(documents: DataFrame) -> DataFrame:
     """Score every whole text from 0 (junk) to 1 (good prose).
 
     Returns ``doc_id``, ``quality``, ``vote_quality`` (from the labellers
-    alone) and ``kept`` (both at least 0.5).  Null and empty texts score
-    0 and are not kept.  Vote patterns are counted over all documents; the
-    scorer learns from the TRAINING_TEXTS texts with the lowest hashes.
+    alone) and ``kept`` (good is likelier by the odds of both taken together: a
+    short text gives the scorer little to go by).  Null and empty texts score 0
+    and are not kept.  Vote patterns are counted over all documents; the
+    scorer learns from the TRAINING_TEXTS distinct texts with the lowest hashes.
     """
     voted = votes(documents)
     # At most three to the number of labellers.
@@ -101,8 +103,7 @@ def score_quality(documents: DataFrame) -> DataFrame:
     patterns = np.array(counts["votes"].tolist())
     good, _ = estimate_accuracies(patterns, counts["count"].to_numpy(float))
     known = {tuple(p): float(g) for p, g in zip(patterns.tolist(), good)}
-    chosen = (documents.select("doc_id", "text").filter("length(text) > 0")
-              .orderBy(F.xxhash64("text"), "doc_id").limit(TRAINING_TEXTS))
+    chosen = sampled_texts(documents, TRAINING_TEXTS, TRAINING_TEXTS).select(F.lit(0).alias("doc_id"), "text")
     sample = (votes(chosen).select("votes", "text").mapInArrow(packed, "votes array<int>, flags binary").toPandas())
     weights = _fit(sample["flags"].tolist(), np.array([known[tuple(v)] for v in sample["votes"]])) if len(sample) else \
         np.zeros(BUCKETS + 1, np.float32)
@@ -114,7 +115,7 @@ def score_quality(documents: DataFrame) -> DataFrame:
                 for f in presence(batch.column(2))])
             voted = np.array([known.get(tuple(v), 0.5) for v in batch.column(1).to_pylist()], float)
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()), pa.array(voted),
-                                   pa.array((scores >= 0.5) & (voted >= 0.5))], ["doc_id", "quality", "vote_quality", "kept"])
+                                   pa.array(scores * voted >= (1 - scores) * (1 - voted))], ["doc_id", "quality", "vote_quality", "kept"])
 
     return voted.select("doc_id", "votes", "text").mapInArrow(
         run, "doc_id long, quality double, vote_quality double, kept boolean")

@@ -65,15 +65,18 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, powers=None) -> tuple[np.n
     return mix((sums[end] - sums[begin]) * down[begin]), np.searchsorted(begin, bounds)
 
 
-def text_chunks(texts: pa.Array):
-    """Yield (bytes, bounds, powers) for runs of texts; null texts are empty."""
+def text_chunks(texts: pa.Array, least: int = 0):
+    """Yield (bytes, bounds, powers) for runs of texts; null texts are empty.
+
+    A text counts as at least ``least`` bytes, which bounds the texts of a run.
+    """
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     powers = _powers(_BASE, CHUNK_BYTES), _powers(_INVERSE, CHUNK_BYTES)
-    for a, b in slices(np.diff(offsets).tolist(), CHUNK_BYTES):
+    for a, b in slices(np.maximum(np.diff(offsets), least).tolist(), CHUNK_BYTES):
         part = data[offsets[a]:offsets[b]]
         yield part, offsets[a:b + 1] - offsets[a], powers if len(part) <= CHUNK_BYTES else None
 

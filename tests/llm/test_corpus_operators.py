@@ -237,3 +237,26 @@ def test_empty_tables(docs):
                    token_trees.count_tokens(none, ranks),
                    embedding_neighbours.near_vectors(none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding")))):
         assert result.count() == 0
+
+
+def test_noisy_labeller_gets_a_low_accuracy():
+    """Votes drawn from known accuracies: the third labeller rejects a third of the good documents."""
+    rng = np.random.default_rng(6)
+    good = rng.random(20_000) < 0.8
+    false_alarms, missed = np.array([0.01, 0.02, 0.33, 0.01]), np.array([0.1, 0.2, 0.3, 0.15])
+    wrong = rng.random((len(good), 4)) < np.where(good[:, None], false_alarms, missed)
+    patterns, counts = np.unique(np.where(wrong == good[:, None], -1, 1), axis=0, return_counts=True)
+    found, shares = weak_labels.estimate_accuracies(patterns, counts)
+    assert np.allclose(shares[1, :, 0], false_alarms, atol=0.02) and np.allclose(shares[0, :, 2], missed, atol=0.03)
+    alone = (patterns == [1, 1, -1, 1]).all(1)
+    assert found[alone] > 0.95 and found[(patterns == -1).sum(1) >= 3].max() < 0.05
+
+
+def test_sample_of_distinct_texts_per_group(spark):
+    from churnlens.llm.ngrams import sampled_texts
+
+    rows = [("a", "copy")] * 50 + [("a", f"t{i}") for i in range(30)] + [("b", f"t{i}") for i in range(3)] + [(None, "x"), ("c", "")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    got = [tuple(r) for r in sampled_texts(docs, 10, 100, "lang").collect()]
+    assert len(set(got)) == len(got) == 13 and {g for g, _ in got} == {"a", "b"} and set(got) <= set(rows)
+    assert sorted(got) == sorted(tuple(r) for r in sampled_texts(docs.repartition(5), 10, 100, "lang").collect())
