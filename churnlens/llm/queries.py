@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import (embedding_neighbours, language_id, ngram_join, personal_data, quality_rules,
-                           sentencepiece_codec, source_mix, token_trees, weak_labels)
+from churnlens.llm import (embedding_neighbours, importance, language_id, ngram_join, personal_data, quality_rules,
+                           sentencepiece_codec, source_mix, token_trees, toxicity, weak_labels)
 from churnlens.sources.tables import read_table
 
 
@@ -71,3 +71,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measurements of every document and the verdict of the current policy."""
     return quality_rules.judged_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones; ``held_out`` marks the rest."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~held_out)
+    found = toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents.join(labels, "doc_id")))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

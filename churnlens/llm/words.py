@@ -29,6 +29,8 @@ def _byte_values() -> np.ndarray:
 
 _VALUES = _byte_values()
 _IS_WORD = ~np.isin(np.arange(256), SEPARATORS)
+# Bytes of letters and digits: 0-9, A-Z, a-z and all of characters beyond ASCII.
+IS_LETTER = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -45,12 +47,12 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(p, dtype=np.uint64)
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, powers=None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of texts laid end to end, and each text's offset among them.
+def word_places(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all words of texts laid end to end; ``is_word`` says which bytes belong to words.
 
     ``data`` holds the texts' bytes; text ``i`` is ``data[bounds[i]:bounds[i + 1]]``.
     """
-    inside = _IS_WORD[data]
+    inside = is_word[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -58,7 +60,12 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, powers=None) -> tuple[np.n
     starts, ends = bounds[filled], bounds[filled + 1] - 1
     first[starts] = inside[starts]
     last[ends] = inside[ends]
-    begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, powers=None, is_word: np.ndarray = _IS_WORD):
+    """Hashes of all words of texts laid end to end, and each text's offset among them."""
+    begin, end = word_places(data, bounds, is_word)
     up, down = powers or (_powers(_BASE, len(data)), _powers(_INVERSE, len(data)))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * up[:len(data)], out=sums[1:])
