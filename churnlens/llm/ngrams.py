@@ -41,22 +41,30 @@ def presence(texts: pa.Array):
         yield flags
 
 
-def sampled_texts(documents: DataFrame, each: int, most: int, group: str | None = None) -> DataFrame:
+def sampled_texts(documents: DataFrame, each: int, most: int, group: str | None = None,
+                  labels: DataFrame | None = None) -> DataFrame:
     """Distinct texts with the lowest hashes: ``each`` per value of ``group``, ``most`` in all.
 
     Returns the group (if one is named) and ``text``; null and empty texts and
-    null groups are left out.  The cut is found on hashes alone, so only chosen
+    null groups are left out.  ``group`` is a column of ``documents``, or of ``labels``,
+    which joins by ``doc_id``.  The cut is found on hashes alone, so only chosen
     texts, at most ``most``, are moved.  The same rows always give the same sample.
     """
-    kinds = [F.col(group).alias("kind")] if group else [F.lit(0).alias("kind")]
-    rows = documents.select(*kinds, F.xxhash64("text").alias("hash"), "text").filter(
-        "kind is not null and length(text) > 0")
+    kind = (F.col(group) if group else F.lit(0)).alias("kind")
+    filled = documents.filter("length(text) > 0")
+    hash_of = F.xxhash64("text").alias("hash")
+    if labels is None:
+        texts, keys = filled.select(kind, hash_of, "text"), ["kind", "hash"]
+        hashes = texts.select(*keys)
+    else:
+        texts, keys = filled.select(hash_of, "text"), ["hash"]
+        hashes = filled.select("doc_id", hash_of).join(labels.select("doc_id", kind), "doc_id").select("kind", "hash")
     place = F.row_number().over(Window.partitionBy("kind").orderBy("hash"))
-    chosen = (rows.select("kind", "hash").distinct().withColumn("place", place).filter(F.col("place") <= each)
+    chosen = (hashes.filter("kind is not null").distinct().withColumn("place", place).filter(F.col("place") <= each)
               .orderBy("place", "kind").limit(most).drop("place"))
-    texts = (rows.join(F.broadcast(chosen), ["kind", "hash"]).groupBy("kind", "hash")
+    found = (texts.join(F.broadcast(chosen), keys).groupBy("kind", "hash")
              .agg(F.first("text").alias("text")).orderBy("hash", "kind"))
-    return texts.select(F.col("kind").alias(group), "text") if group else texts.select("text")
+    return found.select(F.col("kind").alias(group), "text") if group else found.select("text")
 
 
 def packed(batches):

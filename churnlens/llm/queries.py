@@ -78,7 +78,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~held_out)
-    found = toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents.join(labels, "doc_id")))
+    found = toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents, labels))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

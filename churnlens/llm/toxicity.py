@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.ngrams import sampled_texts
 from churnlens.llm.words import IS_LETTER, mix, text_chunks, word_hashes
+from churnlens.sources.storage import materialize, run_folder
 
-BUCKETS = 1 << 20
+BUCKETS = 1 << 22
 # Distinct labelled texts learned from, per class: those with the lowest hashes.
 TEXTS_PER_CLASS = 4_000
 EPOCHS = 4
@@ -71,9 +72,13 @@ def _scale(sums: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return max(float(found[0]), 0.0), float(found[1])
 
 
-def fit(rows: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
-    """FTRL-proximal learning, one text at a time; the last coordinate is the bias, free of penalties."""
-    z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
+def fit(rows: list[np.ndarray], toxic: np.ndarray, buckets: np.ndarray) -> ToxicityModel:
+    """FTRL-proximal learning, one text at a time; the last coordinate is the bias, free of penalties.
+
+    ``rows`` holds the places of each text's buckets among ``buckets``.
+    """
+    size = len(buckets)
+    z, n = np.zeros(size + 1), np.zeros(size + 1)
     order = np.random.default_rng(11)
 
     def weights(at):
@@ -84,26 +89,47 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
 
     for _ in range(EPOCHS):
         for i in order.permutation(np.flatnonzero(np.arange(len(rows)) % SCALED_BY)):
-            at = np.append(rows[i], BUCKETS)
+            at = np.append(rows[i], size)
             w = weights(at)
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - toxic[i]
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / ALPHA * w
             n[at] += g * g
-    w = weights(np.arange(BUCKETS + 1))
+    w = weights(np.arange(size + 1))
     slope, bias = _scale(np.array([w[r].sum() for r in rows[::SCALED_BY]]), toxic[::SCALED_BY])
     some = np.flatnonzero(w[:-1])
-    return ToxicityModel(bias, some.astype(np.int32), (slope * w[some]).astype(np.float32))
-
-
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit a model on ``text`` and ``toxic`` (0 or 1); rows with a null in either are left out.
-
-    At most TEXTS_PER_CLASS distinct texts per class reach the driver, as bucket
-    numbers.  Without rows of both classes the model only knows their share.
+    return ToxicityModel(bias, buckets[some], (slope * w[some]).astype(np.float32))
+
+
+def _learned(batches):
+    """The weights of one model for all rows of a task; the bias has bucket -1."""
+    rows = [(toxic, row.values.to_numpy()) for batch in batches for toxic, row in zip(batch.column(0).to_pylist(), batch.column(1))]
+    # Texts may arrive in any order; the model must not depend on it.
+    rows.sort(key=lambda r: (r[1].tobytes(), r[0]))
+    found, counts = np.unique(np.concatenate([np.empty(0, np.int32), *(r for _, r in rows)]), return_counts=True)
+    # A text moves a weight's sum by at most 1 per epoch, so rarer buckets cannot overcome the L1 penalty.
+    common = found[counts * EPOCHS > L1]
+    places = np.full(BUCKETS, -1, np.int32)
+    places[common] = np.arange(len(common))
+    kept = [(place := places[row])[place >= 0] for _, row in rows]
+    model = fit(kept, np.array([toxic for toxic, _ in rows], float), common)
+    yield pa.record_batch([pa.array(np.append(model.buckets, -1), pa.int32()),
+                           pa.array(np.append(model.weights, model.bias), pa.float64())], ["bucket", "weight"])
+
+
+def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit a model on the texts of ``documents`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
+
+    It learns from at most TEXTS_PER_CLASS distinct texts per class, in one task, so
+    that only weights reach the driver.  Without rows of both classes the model
+    only knows their share.
     """
-    rows = (sampled_texts(labelled.filter("toxic in (0, 1)"), TEXTS_PER_CLASS, 2 * TEXTS_PER_CLASS, "toxic")
-            .select(F.col("toxic").cast("int"), "text").mapInArrow(_hashed, "toxic int, buckets array<int>").toPandas())
-    return fit([np.asarray(b, np.int64) for b in rows["buckets"]], rows["toxic"].to_numpy(float))
+    sample = materialize(
+        sampled_texts(documents, TEXTS_PER_CLASS, 2 * TEXTS_PER_CLASS, "toxic", labels.filter("toxic in (0, 1)"))
+        .select(F.col("toxic").cast("int"), "text").mapInArrow(_hashed, "toxic int, buckets array<int>"),
+        run_folder(documents.sparkSession, "toxicity"))
+    found = dict(map(tuple, sample.coalesce(1).mapInArrow(_learned, "bucket int, weight double").collect()))
+    bias = found.pop(-1, 0.0)
+    return ToxicityModel(bias, np.array(list(found), np.int32), np.array(list(found.values()), np.float32))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -86,14 +86,14 @@ def test_toxic_words_are_learned(spark):
         rows.append((i, " ".join(words), int(toxic), i))
     odd = [(1000, None, None, 0), (1001, "", 1, 0), (1002, " \n", None, 0), (1003, "na " * 200_000, None, 0)]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, toxic int, score long")
-    model = toxicity.learn_toxicity(docs.filter("doc_id % 3 <> 1"))
+    model = toxicity.learn_toxicity(docs, docs.filter("doc_id % 3 <> 1"))
     assert len(model.weights) < 500
     got = {r["doc_id"]: r for r in toxicity.score_toxicity(docs, model).collect()}
     held_out = [(got[i]["predicted"], y) for i, _, y, _ in rows if i % 3 == 1]
     assert np.mean([p == y for p, y in held_out]) > 0.97
     assert all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.7) for r in got.values())
     assert got[1000]["score"] == got[1001]["score"] == got[1002]["score"] < 0.5
-    untaught = toxicity.learn_toxicity(docs.limit(0))
+    untaught = toxicity.learn_toxicity(docs, docs.limit(0))
     assert toxicity.score_toxicity(docs, untaught).filter("score between 0 and 1").count() == len(got)
 
 
