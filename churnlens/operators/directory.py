@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import rules
-from churnlens.operators.joins import with_one_row
-from churnlens.operators.ranking import global_position, rank_newest_first, top_positions
+from churnlens.operators.joins import customer_filter, with_one_row
+from churnlens.operators.ranking import global_position, rank_newest_first, stored_positions, top_positions
+from churnlens.operators.view import latest_prediction
+from churnlens.sources.storage import run_folder
 
 MAX_PAGE = 100
+# Pages that end beyond this place come from stored positions instead of a top-k.
+TOP_ROWS = 2_000
 
 
 def filter_customers(view: DataFrame, search: str | None = None, incomes=(), devices=(),
@@ -35,9 +39,11 @@ def filter_customers(view: DataFrame, search: str | None = None, incomes=(), dev
         "churn_probability", "risk_category", "will_cancel")
 
 
-def customer_profile(view: DataFrame) -> DataFrame:
+def customer_profile(view: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Latest score per customer with -/+5 bounds; unscored customers are scored now.
 
+    ``keep`` names further columns of the view to return.
+
     Nothing is written: the on-the-fly rule score only appears in the result.
     """
     unscored = F.col("prediction_id").isNull()
@@ -56,7 +62,7 @@ def customer_profile(view: DataFrame) -> DataFrame:
         return F.when(unscored, fresh).otherwise(F.col(stored)).alias(stored)
 
     out = df.select(
-        "customer_id",
+        "customer_id", *keep,
         pick(F.col("_rp"), "churn_probability"),
         pick(F.col("_rb"), "risk_category"),
         pick(rules.churn_flag(F.col("_rb")), "will_cancel"),
@@ -68,7 +74,36 @@ def customer_profile(view: DataFrame) -> DataFrame:
         "customer_id", "churn_probability",
         bounds["lower"].alias("probability_confidence_lower"),
         bounds["upper"].alias("probability_confidence_upper"),
-        "risk_category", "will_cancel", "recommendation_type", "explainability_json", "scored_now")
+        "risk_category", "will_cancel", "recommendation_type", "explainability_json", "scored_now", *keep)
+
+
+def customer_case_file(ids: DataFrame, customers: DataFrame, log: DataFrame, history: DataFrame,
+                       interventions: DataFrame) -> DataFrame:
+    """Everything that a profile page shows about chosen customers, one row per item.
+
+    ``ids`` has a ``customer_id`` column; repeated and null ids count once or not at all.
+    Items are ``profile`` (the current score, made up on the spot if there is none),
+    ``score`` (each audited score) and ``offer`` (each retention offer); an id that
+    is no customer's gives a single ``unknown``.  All tables are filtered by the ids before anything is ranked.
+    """
+    ids = ids.select("customer_id").filter("customer_id is not null").distinct()
+    chosen = customer_filter(ids)
+    known = chosen(customers)
+    profile = customer_profile(latest_prediction(known, chosen(log)), ("prediction_id", "predicted_at"))
+
+    def item(rows: DataFrame, name: str, item_id=None, at=None, probability=None, band=None, detail=None, status=None):
+        values = {"item_id": (item_id, "bigint"), "item_at": (at, "timestamp"), "churn_probability": (probability, "decimal(5,2)"),
+                  "risk_category": (band, "string"), "detail": (detail, "string"), "status": (status, "string")}
+        return rows.select("customer_id", F.lit(name).alias("item"), *[
+            (F.col(c) if c else F.lit(None)).cast(kind).alias(n) for n, (c, kind) in values.items()])
+
+    is_customer = known.select("customer_id")
+    scores = chosen(history).join(is_customer, "customer_id", "left_semi")
+    offers = chosen(interventions).join(is_customer, "customer_id", "left_semi")
+    return (item(profile, "profile", "prediction_id", "predicted_at", "churn_probability", "risk_category", "recommendation_type")
+            .union(item(scores, "score", "history_id", "evaluated_at", "risk_score", "risk_category"))
+            .union(item(offers, "offer", "intervention_id", "created_at", detail="offer_type", status="status"))
+            .union(item(ids.join(is_customer, "customer_id", "left_anti"), "unknown")))
 
 
 def numeric_id(customer_id) -> "F.Column":
@@ -77,37 +112,53 @@ def numeric_id(customer_id) -> "F.Column":
     return F.when(digits, customer_id.try_cast("decimal(38,0)")).otherwise(F.lit(0)).cast("decimal(38,0)")
 
 
-def _page(view: DataFrame, order, page: int, limit: int) -> DataFrame:
+def _page(rows: DataFrame, order, page: int, limit: int) -> DataFrame:
+    """The rows of one page, numbered over the whole table."""
     limit = max(1, min(int(limit), MAX_PAGE))
     page = max(1, int(page))
     first, last = (page - 1) * limit + 1, page * limit
-    rows = top_positions(view, order, first, last)
-    total = view.agg(F.count(F.lit(1)).alias("total"))
-    # One-row total attached to every page row.
-    return (with_one_row(rows, total)
-            .select("position", "customer_id", "churn_probability", "risk_category", "total"))
+    if last <= TOP_ROWS:
+        return top_positions(rows, order, first, last)
+    stored = stored_positions(rows, order, run_folder(rows.sparkSession, "pages"))
+    return stored.filter(F.col("position").between(first, last))
+
 
+def _with_total(page: DataFrame, customers: DataFrame) -> DataFrame:
+    total = customers.agg(F.count(F.lit(1)).alias("total"))
+    return with_one_row(page, total).select(
+        F.col("position").cast("int").alias("position"), "customer_id", "churn_probability", "risk_category", "total")
 
-def page_by_id(view: DataFrame, page: int = 1, limit: int = 20) -> DataFrame:
-    """One directory page in numeric id order, ties by id text."""
+
+def page_by_id(customers: DataFrame, log: DataFrame, page: int = 1, limit: int = 20) -> DataFrame:
+    """One directory page in numeric id order, ties by id text.
+
+    Only ids are put in order; the log is read for the page's customers alone.
+    """
     order = [numeric_id(F.col("customer_id")).asc(), F.col("customer_id").asc()]
-    return _page(view, order, page, limit)
+    rows = _page(customers.select("customer_id"), order, page, limit)
+    chosen = customer_filter(rows)
+    view = latest_prediction(chosen(customers), chosen(log))
+    return _with_total(rows.join(view.select("customer_id", "churn_probability", "risk_category"), "customer_id"), customers)
 
 
 def band_rank(band) -> "F.Column":
     return F.when(band == "High", 0).when(band == "Medium", 1).when(band == "Low", 2).otherwise(3)
 
 
-def page_by_risk(view: DataFrame, page: int = 1, limit: int = 20) -> DataFrame:
-    """One directory page: High, Medium, Low, others; probability descending; id."""
+def page_by_risk(view: DataFrame, page: int = 1, limit: int = 20, customers: DataFrame | None = None) -> DataFrame:
+    """One directory page: High, Medium, Low, others; probability descending; id.
+
+    ``customers``, if given, is counted for the total instead of the view, which has as many rows.
+    """
     order = [band_rank(F.col("risk_category")).asc(), F.col("churn_probability").desc_nulls_last(),
              F.col("customer_id").asc()]
-    return _page(view, order, page, limit)
+    rows = _page(view.select("customer_id", "churn_probability", "risk_category"), order, page, limit)
+    return _with_total(rows, view if customers is None else customers)
 
 
-def customer_history(history: DataFrame) -> DataFrame:
-    """Every audited score with its recency rank within the customer, newest first."""
-    return rank_newest_first(history, "customer_id", "evaluated_at", "history_id", "recency").select(
+def customer_history(history: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Every audited score with its recency rank within the customer, newest first; only of ``ids`` if given."""
+    return rank_newest_first(customer_filter(ids)(history), "customer_id", "evaluated_at", "history_id", "recency").select(
         "history_id", "customer_id", "risk_score", "risk_category", "prediction_result",
         "evaluated_at", "recency")
 

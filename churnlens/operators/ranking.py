@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.sources.storage import materialize
+
 # Width of a time bucket in microseconds (one hour).
 TIME_BUCKET_MICROS = 3_600_000_000
 # Width of an id bucket (ids grow with write order).
@@ -95,6 +97,15 @@ def global_position(df: DataFrame, order: list[Column], out: str = "position") -
             .drop("_pid", "_mid", "_local", "_offset"))
 
 
+def stored_positions(df: DataFrame, order: list[Column], folder: str) -> DataFrame:
+    """Number every row as ``global_position`` does and keep the result in ``folder``.
+
+    Files hold consecutive positions, so a filter on ``position`` reads only the
+    part of the table that it asks for.
+    """
+    return materialize(global_position(df, order), folder)
+
+
 def top_positions(df: DataFrame, order: list[Column], first: int, last: int,
                   out: str = "position") -> DataFrame:
     """Rows at 1-based places ``first..last`` of a total order, numbered.

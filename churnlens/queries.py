@@ -149,12 +149,19 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_by_id(spark: SparkSession, data_dir: str, page: int = 2, limit: int = 20) -> DataFrame:
     """One directory page in numeric id order with the total count."""
-    return directory.page_by_id(_view(spark, data_dir), page, limit)
+    return directory.page_by_id(read_table(spark, data_dir, "subscribers"),
+                                read_table(spark, data_dir, "churn_predictions"), page, limit)
 
 
 def page_by_risk(spark: SparkSession, data_dir: str, page: int = 1, limit: int = 20) -> DataFrame:
     """One directory page by band, then probability, then id, with the total count."""
-    return directory.page_by_risk(_view(spark, data_dir), page, limit)
+    return directory.page_by_risk(_view(spark, data_dir), page, limit, read_table(spark, data_dir, "subscribers"))
+
+
+def customer_case_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current score, audited scores and offers of every customer for whom an offer was requested."""
+    return directory.customer_case_file(*(read_table(spark, data_dir, name) for name in (
+        "intervention_requests", "subscribers", "churn_predictions", "prediction_history", "retention_interventions")))
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
