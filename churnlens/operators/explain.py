@@ -28,6 +28,15 @@ FEATURE_ORDER = [
 ]
 
 
+def _entries(attributions: str) -> Column:
+    """Map entries as ``array<struct<feature, value, ord>>``; ``ord`` is the place in model feature order."""
+    order = F.array(*[F.lit(f) for f in FEATURE_ORDER])
+    return F.transform(F.map_entries(attributions), lambda e: F.struct(
+        e["key"].alias("feature"), e["value"].alias("value"),
+        F.when(F.array_position(order, e["key"]) > 0, F.array_position(order, e["key"]))
+        .otherwise(F.lit(len(FEATURE_ORDER) + 1)).cast("int").alias("ord")))
+
+
 def explanations(log: DataFrame) -> DataFrame:
     """Distinct explained predictions: ``prediction_id, churn_probability, entries``.
 
@@ -39,12 +48,7 @@ def explanations(log: DataFrame) -> DataFrame:
             .select("prediction_id", "churn_probability", "explainability_json")
             # Rows equal in prediction_id are whole-row copies: keep one per id.
             .dropDuplicates(["prediction_id"]))
-    order = F.array(*[F.lit(f) for f in FEATURE_ORDER])
-    entries = F.transform(F.map_entries("explainability_json"), lambda e: F.struct(
-        e["key"].alias("feature"), e["value"].alias("value"),
-        F.when(F.array_position(order, e["key"]) > 0, F.array_position(order, e["key"]))
-        .otherwise(F.lit(len(FEATURE_ORDER) + 1)).cast("int").alias("ord")))
-    return rows.select("prediction_id", "churn_probability", entries.alias("entries"))
+    return rows.select("prediction_id", "churn_probability", _entries("explainability_json").alias("entries"))
 
 
 def _by_feature_order(x: Column, y: Column) -> Column:
@@ -86,6 +90,21 @@ def ranked_contributions(expl: DataFrame, top_n: int = 5) -> DataFrame:
         strength(F.col("e.value")).alias("strength"))
 
 
+def contributions_with_inputs(view: DataFrame) -> DataFrame:
+    """Every attribution of customers whose latest score is a model's, beside the stored value it came from.
+
+    Derived and one-hot features have no stored value of their own and show ``N/A``.
+    """
+    named = view.filter((F.col("model_version") != "rule") & (F.size("explainability_json") > 0))
+    known = F.filter(_entries("explainability_json"), lambda e: e["value"].isNotNull() & ~F.isnan(e["value"]))
+    inputs = F.create_map(*[x for f in FEATURE_ORDER[:10] for x in (F.lit(f), F.col(f.lower()).cast("string"))])
+    rows = named.select("customer_id", inputs.alias("inputs"), F.posexplode(by_magnitude(known)).alias("pos", "e"))
+    return rows.select(
+        "customer_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("e.feature").alias("feature"),
+        F.col("e.value").alias("attribution"),
+        F.coalesce(F.try_element_at("inputs", F.col("e.feature")), F.lit("N/A")).alias("original_value"))
+
+
 def attribution_pairs(expl: DataFrame) -> DataFrame:
     """One row per explanation and feature: ``prediction_id, feature, value``."""
     return expl.select("prediction_id", F.inline("entries")).select("prediction_id", "feature", "value")

@@ -197,10 +197,11 @@ class FeaturePrep:
                         *[F.col(f"{c}_vector") for c in CATEGORICAL])
 
     def transform(self, df: DataFrame, keep: list[str] = ()) -> DataFrame:
-        """``features`` array and ``feature_names`` for every row, plus ``keep`` columns."""
-        step = self.prepared(df)
+        """``features`` array and ``feature_names`` for every row, plus ``keep`` columns as they were."""
+        # Preparation replaces input columns by filled and scaled ones.
+        step = self.prepared(df.withColumn("_kept", F.struct(*keep)) if keep else df)
         names = F.array(*[F.lit(n) for n in self.feature_names])
-        return step.select(*keep, self.features_column().alias("features"), names.alias("feature_names"))
+        return step.select(*["_kept.*"] * bool(keep), self.features_column().alias("features"), names.alias("feature_names"))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))

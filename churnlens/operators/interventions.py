@@ -55,6 +55,31 @@ def record_interventions(existing: DataFrame, reviewed: DataFrame) -> DataFrame:
     return old.unionByName(new)
 
 
+# An offer in one of these states still runs.
+OPEN_STATUSES = ("planned", "sent", "accepted")
+
+
+def review_campaign(view: DataFrame, existing: DataFrame) -> DataFrame:
+    """High-risk customers without an open offer, with ``reason`` NULL if their recommendation can be offered."""
+    busy = existing.filter(F.col("status").isin(*OPEN_STATUSES)).select("customer_id").distinct()
+    offer = F.col("recommendation_type")
+    usable = F.coalesce(offer.rlike(r"\S") & _offer_ok(offer), F.lit(False))
+    return (view.filter("risk_category = 'High'").join(busy, "customer_id", "left_anti")
+            .select("customer_id", "prediction_id", offer.alias("offer_type"),
+                    F.when(~usable, "recommendation must have 1-50 characters").alias("reason")))
+
+
+def planned_offers(reviewed: DataFrame, existing: DataFrame, run_ts) -> DataFrame:
+    """New planned interventions for usable recommendations, numbered above all existing ones."""
+    top = existing.agg(F.coalesce(F.max("intervention_id"), F.lit(0)).alias("_max"))
+    numbered = global_position(reviewed.filter("reason is null"), [F.col("customer_id").asc()], "_n")
+    now, empty = F.lit(run_ts).cast("timestamp"), F.lit(None).cast("string")
+    return with_one_row(numbered, top).select(
+        (F.col("_max") + F.col("_n")).cast("bigint").alias("intervention_id"), "customer_id", "prediction_id", "offer_type",
+        F.lit("planned").alias("status"), empty.alias("notes"), empty.alias("created_by"), now.alias("created_at"),
+        now.alias("updated_at"), F.lit(None).cast("timestamp").alias("outcome_at"))
+
+
 def review_patches(existing: DataFrame, patches: DataFrame) -> DataFrame:
     """Patches with ``reason`` NULL when valid, else why the whole patch is rejected."""
     known = existing.select("intervention_id").withColumn("_known", F.lit(True))

@@ -42,7 +42,7 @@ def validate_predictions(log: DataFrame) -> DataFrame:
     consistent = F.coalesce(band_ok & (F.col("risk_category") == computed), F.lit(False))
     flag_ok = F.coalesce(
         computed.isNotNull() & (F.col("will_cancel") == rules.churn_flag(computed)), F.lit(False))
-    offer_ok = F.coalesce(F.length(F.trim(F.col("recommendation_type"))) > 0, F.lit(False))
+    offer_ok = F.coalesce(F.col("recommendation_type").rlike(r"\S"), F.lit(False))
     return rows.select(
         "prediction_id", prob_ok.alias("probability_valid"), band_ok.alias("band_valid"),
         consistent.alias("band_consistent"), flag_ok.alias("flag_consistent"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators.joins import with_one_row
@@ -20,6 +20,39 @@ def latest_model_metrics(metrics: DataFrame) -> DataFrame:
         "feature_importance", "evaluated_at")
 
 
+def backtest_versions(log: DataFrame, outcomes: DataFrame, label: str) -> DataFrame:
+    """How well each model version's logged scores told what the customers did.
+
+    A customer counts once per version, with its newest prediction there, if the
+    labelled rows agree on its outcome.  Precision and recall take 50 as the
+    threshold.  The area under the curve is exact, ties counting half: scores have
+    two decimals, so at most 10,001 of them per version are put in order.
+    """
+    known = (outcomes.filter("customer_id is not null").groupBy("customer_id")
+             .agg(F.min(label).alias("outcome"), F.max(label).alias("other")).filter("outcome = other").drop("other"))
+    newest = log.groupBy("model_version", "customer_id").agg(F.max_by("churn_probability", "prediction_id").alias("p"))
+    counts = newest.join(known, "customer_id").groupBy("model_version", "p").agg(
+        F.count_if(F.col("outcome") == 1).alias("pos"), F.count_if(F.col("outcome") != 1).alias("neg"))
+    below = F.sum("neg").over(Window.partitionBy("model_version").orderBy("p")) - F.col("neg")
+    high = F.col("p") >= 50
+
+    def total(column: str, condition) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
+
+    found = counts.withColumn("wins", F.col("pos") * (below + F.col("neg") / 2)).groupBy("model_version").agg(
+        total("pos", high).alias("tp"), total("neg", high).alias("fp"), total("neg", ~high).alias("tn"),
+        total("pos", ~high).alias("fn"), F.sum("wins").alias("wins"))
+    tp, fp, tn, fn = map(F.col, ("tp", "fp", "tn", "fn"))
+
+    def share(part, whole) -> Column:
+        return F.when(whole == 0, 0.0).otherwise(part / whole)
+
+    return found.select(
+        "model_version", (tp + fp + tn + fn).alias("customers"), "tp", "fp", "tn", "fn",
+        share(tp, tp + fp).alias("precision"), share(tp, tp + fn).alias("recall"),
+        F.when((tp + fn > 0) & (fp + tn > 0), F.col("wins") / ((tp + fn) * (fp + tn))).alias("roc_auc"))
+
+
 def select_best_model(metrics: DataFrame, leakage_auc: float = LEAKAGE_AUC) -> DataFrame:
     """Best AUC, then F1, recall, version and id among rows not suspected of leakage.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from churnlens.functions import rules
 from churnlens.functions.hashing import ab_bucket
 from churnlens.functions.numeric import half_up
-from churnlens.operators import shap, training
+from churnlens.operators import shap, training, uploads
 from churnlens.operators.features import CATEGORICAL, FeaturePrep
+from churnlens.operators.joins import with_one_row
 from churnlens.sources.model_store import ModelStore
 from churnlens.sources.tables import CUSTOMER_COLUMNS
 
@@ -71,33 +74,41 @@ def train_version(spark: SparkSession, rows: DataFrame, kind: str, preset: str,
     return fitted, scored
 
 
+def scored_by_version(spark: SparkSession, rows: DataFrame, store: ModelStore, version: str, keep: list[str],
+                      train: DataFrame | None = None) -> DataFrame:
+    """``keep`` columns (all inputs among them) with the saved version's probability, score, band, flag and action.
+
+    ``train``, the labelled rows, adds ``explainability_json``, the attributions by display name.
+    """
+    kind, prep, model = store.load(version)
+    fitted = training.FittedModel(kind, prep, model)
+    scored, extra = fitted.score(rows, keep=keep), []
+    if train is not None:
+        names = F.array(*[F.lit(n) for n in display_names(prep)])
+        scored = attributions(spark, fitted, scored, train).withColumn(
+            "explainability_json", F.map_from_arrays(names, F.col("shap")))
+        extra = ["explainability_json"]
+    c = F.col
+    scored = scored.select(*keep, "probability", *extra).withColumn(
+        "churn_probability", half_up((c("probability") * 100).cast("decimal(30,12)"), 2, 5))
+    scored = scored.withColumn("risk_category", rules.risk_band(c("churn_probability")))
+    return scored.withColumns({
+        "will_cancel": rules.churn_flag(c("risk_category")),
+        "recommendation_type": rules.playbook_type(
+            c("risk_category"), c("avg_usage_hours_per_week"), c("monthly_total_spend"),
+            c("customer_support_interactions"), c("satisfaction_score"), c("tenure_months")),
+        "model_version": F.lit(version)})
+
+
 def _scored_arms(spark: SparkSession, customers: DataFrame, store: ModelStore, champion: str,
                  challenger: str, percent: int, train: DataFrame) -> DataFrame:
     """Customers with the probability, band, flag, action and attributions of their A/B arm's saved model."""
     if champion == challenger:
         raise ValueError("champion and challenger versions must differ")
-    assigned = customers.withColumn(
-        "model_version", F.when(ab_bucket(F.col("customer_id")) < percent, F.lit(challenger))
-        .otherwise(F.lit(champion)))
-    arms = []
-    for version in (champion, challenger):
-        kind, prep, model = store.load(version)
-        fitted = training.FittedModel(kind, prep, model)
-        rows = assigned.filter(F.col("model_version") == version)
-        scored = fitted.score(rows, keep=CUSTOMER_COLUMNS + ["model_version"])
-        explained = attributions(spark, fitted, scored, train)
-        names = F.array(*[F.lit(n) for n in display_names(prep)])
-        arms.append(explained.withColumn("explainability_json", F.map_from_arrays(names, F.col("shap")))
-                    .select(*CUSTOMER_COLUMNS, "model_version", "probability", "explainability_json"))
-    both = arms[0].unionByName(arms[1])
-    p = F.col("probability")
-    both = both.withColumn("churn_probability", half_up((p * 100).cast("decimal(30,12)"), 2, 5))
-    c = F.col
-    both = both.withColumn("risk_category", rules.risk_band(c("churn_probability")))
-    return both.withColumn("will_cancel", rules.churn_flag(c("risk_category"))).withColumn(
-        "recommendation_type", rules.playbook_type(
-            c("risk_category"), c("avg_usage_hours_per_week"), c("monthly_total_spend"),
-            c("customer_support_interactions"), c("satisfaction_score"), c("tenure_months")))
+    tested = ab_bucket(F.col("customer_id")) < percent
+    arms = [scored_by_version(spark, customers.filter(rows), store, version, CUSTOMER_COLUMNS, train)
+            for version, rows in ((champion, ~tested), (challenger, tested))]
+    return arms[0].unionByName(arms[1])
 
 
 def score_with_models(spark: SparkSession, customers: DataFrame, store: ModelStore, champion: str,
@@ -111,19 +122,54 @@ def score_with_models(spark: SparkSession, customers: DataFrame, store: ModelSto
                          "recommendation_type", "explainability_json")
 
 
-def model_predictions(spark: SparkSession, customers: DataFrame, store: ModelStore, champion: str,
-                      challenger: str, percent: int, train: DataFrame, run_ts) -> DataFrame:
+def log_rows(scored: DataFrame, run_ts) -> DataFrame:
     """Model scores as rows of the prediction log, still without ids."""
     c = F.col
     description = rules.playbook_description(
         c("recommendation_type"), c("risk_category"), c("avg_usage_hours_per_week"), c("monthly_total_spend"),
         c("customer_support_interactions"), c("satisfaction_score"), c("tenure_months"), c("app_switch_frequency"))
-    return _scored_arms(spark, customers, store, champion, challenger, percent, train).select(
+    return scored.select(
         "customer_id", "churn_probability", "risk_category", "will_cancel", "recommendation_type",
         description.alias("recommendation_desc"), "explainability_json",
         F.lit(run_ts).cast("timestamp").alias("predicted_at"), "model_version")
 
 
+def model_predictions(spark: SparkSession, customers: DataFrame, store: ModelStore, champion: str,
+                      challenger: str, percent: int, train: DataFrame, run_ts) -> DataFrame:
+    """Rows of the prediction log, without ids, by each customer's A/B arm."""
+    return log_rows(_scored_arms(spark, customers, store, champion, challenger, percent, train), run_ts)
+
+
+def upload_scores(spark: SparkSession, store: ModelStore, version: str) -> Callable[[DataFrame], DataFrame]:
+    """A scorer of uploaded records with a saved version, for ``score_upload_batches``."""
+    def score(lines: DataFrame) -> DataFrame:
+        rows = uploads.normalize_upload_fields(lines)
+        scored = scored_by_version(spark, rows, store, version, rows.columns)
+        c, bounds = F.col, rules.wald_bounds(F.col("probability"))
+        return scored.withColumns({
+            "probability_confidence_lower": bounds["lower"], "probability_confidence_upper": bounds["upper"],
+            "recommendation_desc": rules.playbook_description(
+                c("recommendation_type"), c("risk_category"), c("avg_usage_hours_per_week"), c("monthly_total_spend"),
+                c("customer_support_interactions"), c("satisfaction_score"), c("tenure_months"), c("app_switch_frequency")),
+        }).select(*uploads.SCORED_UPLOAD_COLUMNS, "recommendation_desc")
+    return score
+
+
+def register_champion(spark: SparkSession, rows: DataFrame, registry: DataFrame, out_dir: str, version: str,
+                      evaluated_at) -> DataFrame:
+    """Fit the champion on the train split, save it and write the registry with its test scores added."""
+    split = training.split_training(rows).checkpoint(eager=True)
+    fitted = training.fit_model(split.filter("split = 'train'").drop("split"), "logistic")
+    ModelStore(spark, f"{out_dir}/models").save(version, fitted.kind, fitted.prep, fitted.model)
+    found = training.evaluate(fitted.score(split.filter("split = 'test'"), keep=[LABEL]))
+    newest = registry.agg(F.coalesce(F.max("metric_id"), F.lit(0)).alias("newest"))
+    record = with_one_row(_metrics(spark, version, fitted, [found[c] for c in (
+        "accuracy", "precision", "recall", "f1", "auc", "tp", "fp", "tn", "fn")], evaluated_at), newest)
+    record = record.withColumn("metric_id", F.col("newest") + 1)
+    registry.unionByName(record.select(*registry.columns)).write.parquet(f"{out_dir}/model_metrics")
+    return spark.read.parquet(f"{out_dir}/model_metrics")
+
+
 def compare_models(spark: SparkSession, rows: DataFrame, candidates=CANDIDATES,
                    folds: int = 5) -> tuple[DataFrame, dict[str, training.FittedModel]]:
     """Fit every candidate on the train split; test, train and cross-validated scores; flags.
@@ -160,6 +206,21 @@ def compare_models(spark: SparkSession, rows: DataFrame, candidates=CANDIDATES,
             {row[0]: fitted for fitted, row in whole})
 
 
+def _metrics(spark: SparkSession, version: str, fitted: training.FittedModel, scores: list, evaluated_at) -> DataFrame:
+    """One row with the columns of ``model_metrics``; its id is the evaluation time in microseconds."""
+    importance = dict(zip(display_names(fitted.prep), training.fitted_importance(fitted)))
+    metrics = spark.createDataFrame([(version, *scores, importance)],
+        "model_version string, accuracy double, precision double, recall double, f1_score double, "
+        "roc_auc double, tp bigint, fp bigint, tn bigint, fn bigint, feature_importance map<string,double>")
+    when = F.lit(evaluated_at).cast("timestamp")
+    return metrics.select(
+        F.unix_micros(when).alias("metric_id"), "model_version",
+        *[F.round(c, 4).cast("decimal(5,4)").alias(c)
+          for c in ("accuracy", "precision", "recall", "f1_score", "roc_auc")],
+        F.struct("tp", "fp", "tn", "fn").alias("confusion_matrix"), "feature_importance",
+        when.alias("evaluated_at"))
+
+
 def publish(spark: SparkSession, results: DataFrame, models: dict[str, training.FittedModel], out_dir: str,
             version: str, evaluated_at) -> DataFrame:
     """Write the comparison (CSV and JSON), save the champion and append its metrics record.
@@ -173,19 +234,8 @@ def publish(spark: SparkSession, results: DataFrame, models: dict[str, training.
     flagged.coalesce(1).write.json(f"{out_dir}/comparison_json")
     champion = models[best["model"]]
     ModelStore(spark, f"{out_dir}/models").save(version, champion.kind, champion.prep, champion.model)
-    importance = dict(zip(display_names(champion.prep), training.fitted_importance(champion)))
-    metrics = spark.createDataFrame([(
-        version, best["test_accuracy"], best["test_precision"], best["test_recall"], best["test_f1"],
-        best["test_auc"], best["tp"], best["fp"], best["tn"], best["fn"], importance)],
-        "model_version string, accuracy double, precision double, recall double, f1_score double, "
-        "roc_auc double, tp bigint, fp bigint, tn bigint, fn bigint, feature_importance map<string,double>")
-    when = F.lit(evaluated_at).cast("timestamp")
-    record = metrics.select(
-        F.unix_micros(when).alias("metric_id"), "model_version",
-        *[F.round(c, 4).cast("decimal(5,4)").alias(c)
-          for c in ("accuracy", "precision", "recall", "f1_score", "roc_auc")],
-        F.struct("tp", "fp", "tn", "fn").alias("confusion_matrix"), "feature_importance",
-        when.alias("evaluated_at"))
+    record = _metrics(spark, version, champion, [best[c] for c in (
+        "test_accuracy", "test_precision", "test_recall", "test_f1", "test_auc", "tp", "fp", "tn", "fn")], evaluated_at)
     record.write.mode("append").parquet(f"{out_dir}/model_metrics")
     return spark.read.json(f"{out_dir}/comparison_json")
 

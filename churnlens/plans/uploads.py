@@ -1,12 +1,13 @@
 """Bulk scoring of uploaded files, job by job, into per-job result sets.
 
-Uploads are scored with the rule scorer into their own results table,
+Uploads are scored with the rules or a saved model into their own results table,
 partitioned by ``job_id``; the customer table and prediction log are never
 touched.  Each job also gets a display CSV and a ledger row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +27,16 @@ class UploadRun:
 
 
 def score_upload_batches(spark: SparkSession, lines: DataFrame, jobs: DataFrame,
-                         results: DataFrame, out_dir: str) -> UploadRun:
+                         results: DataFrame, out_dir: str,
+                         score: Callable[[DataFrame], DataFrame] | None = None) -> UploadRun:
     """Score every record, write results by job, a display CSV per job and the ledger.
 
     ``results`` is the earlier results table, used only by the ledger for jobs
     whose raw lines are gone.  A job whose lines are all blank yields no rows
-    and is reported FAILED.  A failed write raises.
+    and is reported FAILED.  A failed write raises.  ``score`` turns lines into
+    scored rows; by default the rule scorer does.
     """
-    scored = uploads.score_uploads(lines, with_description=True)
+    scored = score(lines) if score else uploads.score_uploads(lines, with_description=True)
     results_path = f"{out_dir}/results"
     scored.write.mode("errorifexists").partitionBy("job_id").parquet(results_path)
     # With the schema given, folder names stay text: job 007 is not 7.

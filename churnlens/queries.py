@@ -489,6 +489,11 @@ def shap_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.shap_interaction(_explanations(spark, data_dir))
 
 
+def explain_customers_with_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributions of every customer's latest model score beside the stored input values, strongest first."""
+    return explain.contributions_with_inputs(_view(spark, data_dir))
+
+
 def force_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each explanation's pushes up and down, strongest first, and its output value."""
     return explain.force_breakdown(_explanations(spark, data_dir), 0.0)
@@ -516,6 +521,11 @@ def latest_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.latest_model_metrics(read_table(spark, data_dir, "model_metrics"))
 
 
+def backtest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged scores of every model version against what the customers really did."""
+    return registry.backtest_versions(read_table(spark, data_dir, "churn_predictions"), _train(spark, data_dir), LABEL)
+
+
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion evaluation among those not suspected of leakage."""
     return registry.select_best_model(read_table(spark, data_dir, "model_metrics"))
@@ -560,6 +570,14 @@ def apply_intervention_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/retention_interventions")
 
 
+def plan_retention_campaign(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Plan the recommended offer for high-risk customers without an open one; report unusable recommendations."""
+    from churnlens.plans.customers import plan_campaign
+
+    return plan_campaign(spark, _view(spark, data_dir), read_table(spark, data_dir, "retention_interventions"),
+                         run_folder(spark, "plan_retention_campaign"), run_ts or RUN_TIME, "campaign")
+
+
 def list_interventions(spark: SparkSession, data_dir: str, customer_id: str | None = None,
                        status: str | None = "planned", limit: int = 50) -> DataFrame:
     """Interventions filtered by customer and status, newest first, up to a limit (at most 200)."""
@@ -675,6 +693,52 @@ def rescore_customers_with_model(spark: SparkSession, data_dir: str, percent: in
     return written
 
 
+def _saved_champion(spark: SparkSession, data_dir: str, version: str):
+    """A model store that holds the champion, fitted on the labelled extract, under ``version``."""
+    from churnlens.plans.training import train_version
+    from churnlens.sources.model_store import ModelStore
+
+    store = ModelStore(spark, run_folder(spark, "models"))
+    train_version(spark, _train(spark, data_dir), "logistic", "", store, version)
+    return store
+
+
+def rescore_customers_with_champion(spark: SparkSession, data_dir: str, version: str = "v2027.01.10",
+                                    run_ts: dt.datetime = RUN_TIME) -> DataFrame:
+    """Append the saved champion's score of every customer to the prediction log and history."""
+    from churnlens.plans.customers import append_run
+    from churnlens.plans.training import log_rows, scored_by_version
+    from churnlens.sources.tables import CUSTOMER_COLUMNS
+
+    store, rows = _saved_champion(spark, data_dir, version), _train(spark, data_dir)
+    written, _ = append_run(
+        spark, read_table(spark, data_dir, "subscribers"),
+        lambda customers: log_rows(scored_by_version(spark, customers, store, version, CUSTOMER_COLUMNS, rows), run_ts),
+        read_table(spark, data_dir, "churn_predictions"), read_table(spark, data_dir, "prediction_history"),
+        run_folder(spark, "rescore_customers_with_champion"), version)
+    return written
+
+
+def score_uploads_with_champion(spark: SparkSession, data_dir: str, version: str = "v2027.01.10") -> DataFrame:
+    """Score all uploads with the saved champion into per-job results, display CSVs and a ledger."""
+    from churnlens.plans.training import upload_scores
+    from churnlens.plans.uploads import score_upload_batches as run, scored_columns
+
+    out = run(spark, read_table(spark, data_dir, "upload_lines"), read_table(spark, data_dir, "upload_jobs"),
+              read_table(spark, data_dir, "bulk_results"), run_folder(spark, "score_uploads_with_champion"),
+              upload_scores(spark, _saved_champion(spark, data_dir, version), version))
+    return scored_columns(out.results)
+
+
+def register_champion(spark: SparkSession, data_dir: str, version: str = "v2027.02.01",
+                      run_ts: dt.datetime = dt.datetime(2027, 2, 1, 2, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Retrain the champion and return the evaluation registry with its record added."""
+    from churnlens.plans.training import register_champion as run
+
+    return run(spark, _train(spark, data_dir), read_table(spark, data_dir, "model_metrics"),
+               run_folder(spark, "register_champion"), version, run_ts)
+
+
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer attributions and base value under a linear and a boosted-tree model."""
     from pyspark.sql import functions as F

@@ -150,5 +150,5 @@ def test_playbook_rationale_has_five_parts(spark):
     desc = scoring.retention_playbook(df).first()["recommendation_desc"]
     parts = desc.split("\n")
     assert [p.split(":")[0] for p in parts] == ["Reason", "Action", "Priority", "Expected impact", "Next step"]
-    assert "usage hours 5.00" in parts[0] and "spend 150.00" in parts[0]
+    assert "5.00 hours" in parts[0] and "Pays 150.00" in parts[0]
     assert parts[2] == "Priority: Urgent"
