@@ -821,9 +821,8 @@ def stream_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnlens.streaming import jobs
 
     work = run_folder(spark, "stream_latest_predictions")
-    jobs.keep_latest_predictions(spark, _table_path(data_dir, "churn_predictions"), f"{work}/state",
-                                 f"{work}/checkpoint")
-    return jobs.current_view(spark, read_table(spark, data_dir, "subscribers"), f"{work}/state")
+    jobs.keep_latest_predictions(spark, _table_path(data_dir, "churn_predictions"), f"{work}/checkpoint")
+    return jobs.current_view(spark, read_table(spark, data_dir, "subscribers"), f"{work}/checkpoint")
 
 
 def stream_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

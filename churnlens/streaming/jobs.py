@@ -8,14 +8,16 @@ batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.time import utc_day
 from churnlens.operators import analytics, uploads
-from churnlens.operators.view import VIEW_COLUMNS
-from churnlens.sources.tables import PREDICTIONS_DDL, UPLOAD_LINES_DDL, PREDICTION_COLUMNS
+from churnlens.operators.view import VIEW_COLUMNS, VIEW_PREDICTION_COLUMNS
+from churnlens.sources.tables import PREDICTIONS_DDL, UPLOAD_LINES_DDL
 from churnlens.streaming.sinks import read_batches, write_batch
 
 
@@ -33,8 +35,18 @@ def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return reader.parquet(path)
 
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# Keeps state on the executors' disks instead of in their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, query_builder, checkpoint: str):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, STATE_STORE)
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -55,7 +67,7 @@ def score_arriving_uploads(spark: SparkSession, source: str, out: str, checkpoin
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(uploads.score_uploads(batch), out, batch_id, ["job_id"])
 
-    _run(lines.writeStream.foreachBatch(handle), checkpoint)
+    _run(spark, lines.writeStream.foreachBatch(handle), checkpoint)
 
 
 def scored_uploads(spark: SparkSession, out: str) -> DataFrame:
@@ -67,73 +79,57 @@ def scored_uploads(spark: SparkSession, out: str) -> DataFrame:
 
 # --- latest prediction per customer ------------------------------------------------
 
-def _batch_latest(batch: DataFrame) -> DataFrame:
-    w = Window.partitionBy("customer_id").orderBy(F.col("prediction_id").desc())
-    return batch.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-
+def keep_latest_predictions(spark: SparkSession, source: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH,
+                            on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Keep each customer's highest-id prediction in the stream's own state store.
 
-def keep_latest_predictions(spark: SparkSession, source: str, state: str, checkpoint: str,
-                            files_per_batch: int = FILES_PER_BATCH, on_batch=None, compact_every: int = 10) -> None:
-    """Upsert each micro-batch's newest row per customer into the state folder.
-
-    The state is log-structured: every batch appends its newest row per
-    customer under ``state/changes``, and every ``compact_every`` batches a
-    snapshot of the current state (one row per customer) is written under
-    ``state/snapshots``, so reading the state touches one snapshot plus at
-    most ``compact_every`` change batches.  A customer's current row is the
-    highest ``prediction_id`` seen, so a late row with a lower id or a
-    repeated row changes nothing.  ``on_batch(spark, batch_id)`` runs after
-    each committed batch.
+    A late row with a lower id or a repeated row changes nothing.
+    ``on_batch(changed, batch_id)`` sees the new latest rows of the customers that a batch held.
     """
     log = file_stream(spark, source, PREDICTIONS_DDL, files_per_batch)
+    latest = log.groupBy("customer_id").agg(F.max_by(F.struct(*VIEW_PREDICTION_COLUMNS), "prediction_id").alias("latest"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_batch_latest(batch.select(*PREDICTION_COLUMNS)), f"{state}/changes", batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            write_batch(current_predictions(spark, state), f"{state}/snapshots", batch_id)
+        # Only a batch that is read to the end commits its state; kept, so that it is computed once.
+        changed = batch.select("customer_id", "latest.*").persist()
+        changed.write.format("noop").mode("overwrite").save()
         if on_batch is not None:
-            on_batch(spark, batch_id)
-
-    _run(log.writeStream.foreachBatch(handle), checkpoint)
+            on_batch(changed, batch_id)
+        changed.unpersist()
 
-
-def _newest_snapshot(spark: SparkSession, state: str):
-    try:
-        snaps = read_batches(spark, f"{state}/snapshots", PREDICTIONS_DDL + ", batch BIGINT")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None, -1
-        raise
-    upto = snaps.agg(F.max("batch")).first()[0]
-    if upto is None:
-        return None, -1
-    return snaps.filter(F.col("batch") == upto).drop("batch"), int(upto)
+    _run(spark, latest.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 
-def current_predictions(spark: SparkSession, state: str) -> DataFrame:
-    """The current-state table: one row per customer, its highest-id prediction."""
-    snapshot, upto = _newest_snapshot(spark, state)
-    changes = (read_batches(spark, f"{state}/changes", PREDICTIONS_DDL + ", batch BIGINT")
-               .filter(F.col("batch") > upto).drop("batch"))
-    rows = changes if snapshot is None else snapshot.unionByName(changes)
-    return _batch_latest(rows)
+def current_predictions(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """One row per customer, its highest-id prediction, as the state stood after the last (or a given) batch."""
+    reader = spark.read.format("statestore")
+    if batch_id is not None:
+        reader = reader.option("batchId", batch_id)
+    state = reader.load(checkpoint)
+    # The state of max_by: the row kept, then the id that it is kept for.
+    kept = state.schema["value"].dataType.names[0]
+    return state.select("key.customer_id", F.col("value")[kept].alias("latest")).select("customer_id", "latest.*")
 
 
-def current_view(spark: SparkSession, subscribers: DataFrame, state: str) -> DataFrame:
-    latest = current_predictions(spark, state)
-    return subscribers.join(latest, "customer_id", "left").select(*VIEW_COLUMNS)
+def current_view(spark: SparkSession, subscribers: DataFrame, checkpoint: str) -> DataFrame:
+    return subscribers.join(current_predictions(spark, checkpoint), "customer_id", "left").select(*VIEW_COLUMNS)
 
 
 def keep_dashboard_kpis(spark: SparkSession, source: str, subscribers: DataFrame, work: str,
                         files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Keep the latest-prediction state and, after each batch, a fresh KPI row."""
-    state, kpis = f"{work}/state", f"{work}/kpis"
+    """Keep the latest predictions and write a fresh KPI row after each batch."""
+    checkpoint = f"{work}/checkpoint"
 
-    def refresh(session: SparkSession, batch_id: int) -> None:
-        view = current_view(session, subscribers, state)
-        write_batch(analytics.dashboard_kpis(view), kpis, batch_id)
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        latest = changed
+        if batch_id > 0:
+            # While a batch runs, only the state before it can be read.
+            before = current_predictions(changed.sparkSession, checkpoint, batch_id - 1)
+            latest = before.join(changed, "customer_id", "left_anti").unionByName(changed)
+        view = subscribers.join(latest, "customer_id", "left").select(*VIEW_COLUMNS)
+        write_batch(analytics.dashboard_kpis(view), f"{work}/kpis", batch_id)
 
-    keep_latest_predictions(spark, source, state, f"{work}/checkpoint", files_per_batch, refresh)
+    keep_latest_predictions(spark, source, checkpoint, files_per_batch, refresh)
 
 
 def latest_kpis(spark: SparkSession, work: str) -> DataFrame:
@@ -163,7 +159,7 @@ def count_daily_bands(spark: SparkSession, source: str, out: str, checkpoint: st
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 
 def daily_band_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -197,4 +193,4 @@ def score_arriving_csv(spark: SparkSession, folder: str, headers: list[str], out
                            fields.alias("fields"), F.current_timestamp().alias("received_at")))
         write_batch(uploads.score_uploads(records), out, batch_id, ["job_id"])
 
-    _run(files.writeStream.foreachBatch(handle), checkpoint)
+    _run(spark, files.writeStream.foreachBatch(handle), checkpoint)

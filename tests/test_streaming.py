@@ -36,12 +36,11 @@ def test_latest_predictions_survive_restart(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-")
     inbox = f"{work}/inbox"
     _feed(spark, staged[:2], inbox)
-    jobs.keep_latest_predictions(spark, inbox, f"{work}/state", f"{work}/ckpt", files_per_batch=1, compact_every=3)
+    jobs.keep_latest_predictions(spark, inbox, f"{work}/ckpt", files_per_batch=1)
     _feed(spark, staged[2:], inbox)
-    jobs.keep_latest_predictions(spark, inbox, f"{work}/state", f"{work}/ckpt", files_per_batch=1, compact_every=3)
-    jobs.keep_latest_predictions(spark, inbox, f"{work}/state", f"{work}/ckpt", files_per_batch=1, compact_every=3)  # nothing new
-    got = jobs.current_view(spark, subs, f"{work}/state")
-    assert jobs._newest_snapshot(spark, f"{work}/state")[1] == 2   # the third batch wrote a snapshot
+    jobs.keep_latest_predictions(spark, inbox, f"{work}/ckpt", files_per_batch=1)
+    jobs.keep_latest_predictions(spark, inbox, f"{work}/ckpt", files_per_batch=1)  # nothing new
+    got = jobs.current_view(spark, subs, f"{work}/ckpt")
     want = view.latest_prediction(subs, log)
     cols = [c for c in want.columns if c != "explainability_json"]
     a, b = diff(spark_rows(got, cols), spark_rows(want, cols))
