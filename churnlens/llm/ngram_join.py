@@ -256,6 +256,10 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def representatives(documents: DataFrame, percent: int = 75) -> DataFrame:
-    """Keep one document of each group of similar ones, that with the smallest ``doc_id``; columns stay."""
-    kept = similar_documents(documents, percent).filter("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of similar ones, that with the smallest ``doc_id``; columns stay.
+
+    Rows that repeat the kept id all stay, and so do documents without an id unless
+    all of them resemble one with an id.
+    """
+    kept = similar_documents(documents, percent).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    return documents.join(kept, F.expr("doc_id <=> _kept"), "left_semi")

@@ -33,7 +33,9 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-TOKEN = re.compile(r"\+?[0-9](?:[0-9().-]*[0-9])?|[^\s@]+@[^\s@]*[^\s@.,;:!?]")
+NUMBER = re.compile(r"\+?[0-9](?:[0-9().-]*[0-9])?")
+# What may follow the @ of an address in an odd form.
+HOST = re.compile(r"[^\s@]*[^\s@.,;:!?]")
 EVIDENCE = re.compile(r"[0-9@]")
 DIGITS = re.compile(r"[0-9]+")
 # What may stand between the digits of one phone number.
@@ -45,6 +47,8 @@ MOST_SHAPES = 10_000
 LEAST_DIGITS = 7
 # Pull between a value and its mentions, which outweighs what any shape says, and between neighbours.
 SAME, CHAIN = 40.0, 0.1
+# Odds against a card whose digits fail the checksum or are too few or many; only an equal sure one outweighs them.
+NO_CARD = -12.0
 # Potential of the labels that a pattern match rules out.
 NEVER = -100.0
 PASSES = 10
@@ -114,6 +118,27 @@ def _phone_forms(text: str, spans):
             yield found
 
 
+def _addresses(text: str):
+    """Unbroken runs of characters around each @, found from the @ so that long runs are read once."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start, host = at, HOST.match(text, at + 1)
+        while start > free and not text[start - 1].isspace():
+            start -= 1
+        free = at + 1
+        if host and start < at:
+            yield start, host.end(), None
+        at = text.find("@", free)
+
+
+def _own(token: str, potentials: dict, unknown) -> np.ndarray:
+    """What a token says about its own labels: its shape, and for cards the checksum."""
+    own, digits = np.array(potentials.get(_shape(token), unknown), float), "".join(DIGITS.findall(token))
+    if len(own) > 1 and not (16 <= len(digits) <= 19 and _luhn(digits)):
+        own[KINDS.index("card") + 1] += NO_CARD
+    return own
+
+
 def _untouched(candidates, nodes):
     """The candidates, in text order, that touch no node."""
     taken = 0
@@ -129,9 +154,10 @@ def _nodes(text: str, spans) -> list[tuple[int, int, int | None]]:
     """(start, end, kind or None) of matches and of the tokens that no match touches, in text order."""
     nodes = sorted((start, end, kind) for kind, start, end in spans)
     nodes = sorted([*nodes, *_untouched(_phone_forms(text, spans), nodes)], key=lambda n: n[:2])
-    tokens = (m.span() for m in TOKEN.finditer(text)
-              if "@" in m[0] or sum("0" <= c <= "9" for c in m[0]) >= LEAST_DIGITS)
-    return sorted([*nodes, *_untouched(tokens, nodes)], key=lambda n: n[:2])
+    addresses = list(_untouched((a[:2] for a in _addresses(text)), nodes))
+    nodes = sorted([*nodes, *addresses], key=lambda n: n[:2])
+    numbers = (m.span() for m in NUMBER.finditer(text) if sum("0" <= c <= "9" for c in m[0]) >= LEAST_DIGITS)
+    return sorted([*nodes, *_untouched(numbers, nodes)], key=lambda n: n[:2])
 
 
 def _shape_counts(batches):
@@ -159,7 +185,7 @@ def shape_potentials(documents: DataFrame) -> dict[str, list[float]]:
 def _label(text: str, nodes, potentials) -> list[int]:
     """Most probable label of each node: 0 for none, else kind + 1."""
     unknown = np.log([0.98] + [0.02 / len(KINDS)] * len(KINDS))
-    own = np.array([potentials.get(_shape(text[a:b]), unknown) for a, b, _ in nodes])
+    own = np.array([_own(text[a:b], potentials, unknown) for a, b, _ in nodes])
     edges, mentions = [(i, i + 1, CHAIN) for i in range(len(nodes) - 1)], {}
     for i, (a, b, kind) in enumerate(nodes):
         if kind is not None:
@@ -203,8 +229,7 @@ def personal_spans(text: str | None, potentials: dict) -> tuple[list, list]:
     if len(nodes) == len(base):
         return base, base
     if len(nodes) == 1:
-        own = potentials.get(_shape(text[nodes[0][0]:nodes[0][1]]), [0.0])
-        labels = [int(np.argmax(own))]
+        labels = [int(_own(text[nodes[0][0]:nodes[0][1]], potentials, [0.0]).argmax())]
     else:
         labels = _label(text, nodes, potentials)
     added = [(label - 1, a, b) for (a, b, kind), label in zip(nodes, labels) if kind is None and label]

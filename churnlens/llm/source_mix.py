@@ -119,9 +119,12 @@ def mixed_documents(documents: DataFrame, weights=WEIGHTS, share: float = 1.5, s
 
 
 def repeated_documents(documents: DataFrame, weights=WEIGHTS, share: float = 1.5, seed: int = 1) -> DataFrame:
-    """The mix itself: each document as often as it is taken, columns unchanged."""
-    copies = mixed_documents(documents, weights, share, seed).filter("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    rows = documents.join(copies, F.col("doc_id") == F.col("_id"))
+    """The mix itself: each document as often as it is taken, columns unchanged.
+
+    Rows that share an id, or have none, are taken equally often.
+    """
+    copies = mixed_documents(documents, weights, share, seed).filter("copies > 0")
+    copies = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    rows = documents.join(copies, F.expr("doc_id <=> _id"))
     return (rows.select(*[documents[c] for c in documents.columns],
                         F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy"))

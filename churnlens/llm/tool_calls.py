@@ -80,7 +80,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     every call behind its parent.  Repeated calls or results of one identifier
     count once, the smallest of them; calls without an identifier are left out.
     Unknown tools, arguments that are not JSON or break the schema, missing
-    results and circular parents are named in ``fault``.
+    results and circular parents are named in ``fault``, as are results without a
+    call, which come with no depth and turn.  Arguments nested too deeply to be read, or with half
+    a character, count as not JSON.
     """
     folder = run_folder(calls.sparkSession, "tool_calls")
     fields = ["turn", "name", "arguments", "parent_id"]
@@ -88,16 +90,18 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
            .agg(F.min(F.struct(*fields)).alias("call")).select("conv_id", "call_id", "call.*"))
     one = call_depths(materialize(one, f"{folder}/calls"), folder)
     answers = results.groupBy("conv_id", "call_id").agg(F.min(F.struct("content")).alias("answer"))
-    joined = one.join(answers.hint("shuffle_hash"), ["conv_id", "call_id"], "left").select(
-        "conv_id", "call_id", "depth", "turn", "name", "arguments", F.col("answer").isNotNull().alias("answered"),
+    answers = answers.filter("conv_id is not null and call_id is not null")
+    joined = one.withColumn("called", F.lit(True)).join(answers.hint("shuffle_hash"), ["conv_id", "call_id"], "full").select(
+        "conv_id", "call_id", "depth", "turn", "name", "arguments", "called", F.col("answer").isNotNull().alias("answered"),
         "answer.content")
 
     def written(row) -> tuple[str | None, str]:
-        fault = None if row["depth"] is not None else "circular parents"
+        fault = "no call" if not row["called"] else None if row["depth"] is not None else "circular parents"
         try:
             arguments = json.loads(row["arguments"] or "")
+            canonical(arguments).encode()
             fault = fault or (schema_fault(arguments, schemas[row["name"]]) if row["name"] in schemas else "unknown tool")
-        except ValueError:
+        except (ValueError, RecursionError):
             arguments, fault = row["arguments"], fault or "arguments are not JSON"
         fault = fault or (None if row["answered"] else "no result")
         return fault, canonical({"id": row["call_id"], "name": row["name"], "arguments": arguments,

@@ -260,3 +260,41 @@ def test_sample_of_distinct_texts_per_group(spark):
     got = [tuple(r) for r in sampled_texts(docs, 10, 100, "lang").collect()]
     assert len(set(got)) == len(got) == 13 and {g for g, _ in got} == {"a", "b"} and set(got) <= set(rows)
     assert sorted(got) == sorted(tuple(r) for r in sampled_texts(docs.repartition(5), 10, 100, "lang").collect())
+
+
+def test_long_unbroken_text_is_read_once():
+    """Invented text without a space: letters, digits and an address at its end."""
+    import time
+
+    run = "ab1c" * 250_000
+    start = time.monotonic()
+    _, spans = personal_data.personal_spans(f"{run}@x.org {run}", {})
+    assert time.monotonic() - start < 10 and [s[0] for s in spans] == [0]
+
+
+def test_numbers_that_fail_the_checksum_are_no_cards():
+    """Invented numbers: the corpus says that tokens of this shape are always cards."""
+    shape = {"16": np.log([0.009, 0.0003, 0.0003, 0.99, 0.0004]).tolist()}
+    for other in ("", " and 7654321"):
+        assert personal_data.personal_spans(f"id 4111111111111112{other}", shape)[1] == []
+    text = "x4111111111111111 4 and 4111111111111111x"
+    assert {text[a:b] for _, a, b in personal_data.personal_spans(text, shape)[1]} == {"4111111111111111"}
+
+
+def test_odd_calls_and_lone_results(spark):
+    """Invented calls with half an emoji and very deep nesting, and a result that nobody asked for."""
+    ddl = "conv_id long, call_id string, turn int, name string, arguments string, parent_id string"
+    calls = spark.createDataFrame([(1, "half", 0, "f", '{"a":"\\ud83d"}', None), (1, "deep", 1, "f", "[" * 100_000, None)], ddl)
+    results = spark.createDataFrame([(1, "half", "ok"), (1, "deep", "ok"), (2, "lone", "ok"), (None, "x", "y")],
+                                    "conv_id long, call_id string, content string")
+    got = {r["call_id"]: r["fault"] for r in tool_calls.link_tool_calls(calls, results, {"f": {"type": "object"}}).collect()}
+    assert got == {"half": "arguments are not JSON", "deep": "arguments are not JSON", "lone": "no call"}
+
+
+def test_stages_neither_multiply_nor_lose_odd_ids(spark):
+    rows = [(7, " ".join(_words(1, 80)))] * 3 + [(None, " ".join(_words(2, 80))), (8, " ".join(_words(3, 80)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a"))
+    kept = ngram_join.representatives(docs)
+    assert sorted(map(str, (r["doc_id"] for r in kept.collect()))) == ["7", "7", "7", "8", "None"]
+    counts = {r[0]: r[1] for r in source_mix.repeated_documents(docs).groupBy("doc_id").count().collect()}
+    assert counts[7] in (3, 6) and set(counts.values()) <= {1, 2, 3, 6} and sum(counts.values()) >= 5
