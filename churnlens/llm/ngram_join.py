@@ -16,7 +16,9 @@ further order therefore only removes candidates, never a real link:
 Groups of near copies are not expanded into pairs.  Every posting is first
 compared with its most central set only; sets that this already connects need
 no further comparison.  What is left, pairs whose sets are still in different
-components, is then compared in full, so no link between components is lost.
+components, is then compared as well, so no link between components is lost.
+There, a pair starts only from a set that could share enough of its shingles:
+pages that merely have a template in common never start one.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from churnlens.llm.worker import slices
 from churnlens.llm.words import mix, shingle_sets
 from churnlens.sources.storage import materialize, run_folder
 
-# Most frequent shingles that are shipped to every task (9 bytes each).
+# About how many of the most frequent shingles are shipped to every task (9 bytes each).
 FREQUENT_SHINGLES = 1 << 18
 # Shingles looked at together when counting recurring ones.
 COUNTED_TOGETHER = 2_000_000
@@ -72,6 +74,26 @@ def _profiles(batches):
                                pa.array(recurred, kind)], ["doc_id", "n_shingles", "set_id", "recurred"])
 
 
+def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles in ascending order and the frequency class of each.
+
+    How many shingles have a count near each power of two tells where to cut, so
+    that nothing is sorted and no task gathers more than is kept.  Of the last
+    level, as large a share is kept as there is room for.
+    """
+    level, place = F.floor(8 * F.log2("sets")), F.pmod(F.xxhash64("shingle"), F.lit(1 << 20))
+    room, wanted = FREQUENT_SHINGLES, F.lit(True)
+    for value, n in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if n > room:
+            wanted = (level > value) | ((level == value) & (place < (room << 20) // n))
+            break
+        room -= n
+    top = counts.filter(wanted).toPandas()
+    known = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(known)
+    return known[order], np.log2(top["sets"].to_numpy(np.float64)).astype(np.uint8)[order]
+
+
 def _classes(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Frequency class of each shingle; 0 for all that are not among the frequent ones."""
     known, classes = frequent
@@ -171,6 +193,24 @@ def _meeting(pairs: DataFrame, percent: int) -> DataFrame:
             .filter(F.col("orders") == (1 << len(ORDERS)) - 1).select("a", "b"))
 
 
+def _apart(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of entries of one posting whose sets are in different groups.
+
+    The smaller of two linked sets shares at least ``needed(size, size)`` shingles,
+    so its entry leaves room for as many; only such entries start a pair.  Two
+    sets of a posting's largest group are never paired.
+    """
+    sizes = placed.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    largest = (sizes.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("largest"),
+                                            F.count("*").alias("groups")).filter("groups > 1").drop("groups"))
+    torn = placed.join(largest, "shingle").withColumn("inside", F.col("root") == F.col("largest")).drop("largest")
+    starts = torn.filter(F.col("size") - F.col("below") >= _needed("size", "size", percent))
+    others = torn.select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("set_id", "size", "below", "orders", "root", "inside")])
+    pairs = [starts.filter("not inside").join(others, "shingle"),
+             starts.filter("inside").join(others.filter("not inside_2"), "shingle")]
+    return pairs[0].union(pairs[1]).filter("size <= size_2 and root <> root_2")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .select("a", "b", (F.size("left") + F.size("right")).alias("sizes"),
@@ -194,12 +234,8 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     profiles = materialize(texts.mapInArrow(
         _profiles, "doc_id long, n_shingles long, set_id long, recurred array<struct<shingle:long,sets:long>>"),
         f"{folder}/profiles")
-    top = (profiles.select(F.inline("recurred")).groupBy("shingle").agg(F.sum("sets").alias("sets"))
-           .orderBy(F.desc("sets"), "shingle").limit(FREQUENT_SHINGLES).toPandas())
-    known = top["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    classes = np.log2(top["sets"].to_numpy(np.float64)).astype(np.uint8)
-    frequent = known[order], classes[order]
+    frequent = _most_frequent(materialize(
+        profiles.select(F.inline("recurred")).groupBy("shingle").agg(F.sum("sets").alias("sets")), f"{folder}/recurring"))
 
     sharing = Window.partitionBy("shingle").orderBy("set_id")
     entries = texts.select("text").mapInArrow(_first_order(frequent, percent), "shingle long, set_id long, times long")
@@ -236,14 +272,7 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     placed = (postings.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("root", F.coalesce("root", "set_id")).drop("centre"))
-    sizes = placed.groupBy("shingle", "root").agg(F.count("*").alias("n"))
-    largest = (sizes.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("largest"),
-                                            F.count("*").alias("groups")).filter("groups > 1").drop("groups"))
-    torn = placed.join(largest, "shingle")
-    outside = torn.filter("root <> largest").select("shingle", *[F.col(c).alias(f"{c}_2") for c in (
-        "set_id", "size", "below", "orders", "root")])
-    rest = _meeting(torn.join(outside, "shingle").filter("root <> root_2"), percent)
-    more = materialize(_verified(rest, sets, percent), f"{folder}/more_links")
+    more = materialize(_verified(_meeting(_apart(placed, percent), percent), sets, percent), f"{folder}/more_links")
     if not more.isEmpty():
         groups = connected_components(links.union(more), f"{folder}/all_groups")
 

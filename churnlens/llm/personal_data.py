@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.worker import slices
+from churnlens.sources.storage import materialize, run_folder
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -41,8 +43,12 @@ DIGITS = re.compile(r"[0-9]+")
 # What may stand between the digits of one phone number.
 GAP = re.compile(r"[\x20().-]{1,3}")
 
-# Shapes kept for the node potentials, most frequent first.
-MOST_SHAPES = 10_000
+# Up to this many shapes are sent to every task; more are joined to the texts that hold them.
+SENT_SHAPES = 10_000
+# Longer shapes are told apart by a hash.
+SHAPE_CHARS = 40
+# Unmatched tokens added to each shape's count, so that a few matches are no evidence.
+UNMATCHED = 5.0
 # Fewer digits than this make a token too short to be personal data by itself.
 LEAST_DIGITS = 7
 # Pull between a value and its mentions, which outweighs what any shape says, and between neighbours.
@@ -94,7 +100,8 @@ def pattern_spans(text: str | None) -> list[tuple[int, int, int]]:
 def _shape(token: str) -> str:
     """Letters as a, digits as their number, other characters as they are."""
     token = re.sub(r"[^\W\d_]+", "a", token)
-    return re.sub(r"[0-9]+", lambda m: str(min(20, len(m[0]))), token)[:40]
+    token = re.sub(r"[0-9]+", lambda m: str(min(20, len(m[0]))), token)
+    return token if len(token) <= SHAPE_CHARS else hashlib.blake2b(token.encode("utf-8", "replace"), digest_size=16).hexdigest()
 
 
 def _phone_forms(text: str, spans):
@@ -172,14 +179,50 @@ def _shape_counts(batches):
                                pa.array(list(counts.values()), pa.int64())], ["shape", "kind", "n"])
 
 
-def shape_potentials(documents: DataFrame) -> dict[str, list[float]]:
-    """Log shares of (none, each kind) per token shape, counted over all documents."""
+def _open_shapes(batches):
+    """Per text: its key and the distinct shapes of its tokens that no pattern matched."""
+    for batch in batches:
+        keys, shapes = [], []
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if text and EVIDENCE.search(text):
+                found = {_shape(text[a:b]) for a, b, kind in _nodes(text, pattern_spans(text)) if kind is None}
+                keys += [key] * len(found)
+                shapes += found
+        yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(shapes, pa.string())], ["key", "shape"])
+
+
+def shape_potentials(documents: DataFrame) -> DataFrame:
+    """(shape, potentials): log shares of none and of each kind, counted over all documents.
+
+    Holds the shapes that were matched at some places and not at others.  A shape
+    never matched says no more than an unknown one, and one always matched is
+    never asked for.
+    """
     counts = documents.select("text").mapInArrow(_shape_counts, "shape string, kind int, n long")
     kinds = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"k{k + 1}") for k in range(-1, len(KINDS))]
-    rows = (counts.groupBy("shape").agg(*kinds).filter("k1 + k2 + k3 + k4 >= 5")
-            .orderBy(F.desc(F.expr("k1 + k2 + k3 + k4")), "shape").limit(MOST_SHAPES).collect())
-    smooth = np.array([1.0] + [0.01] * len(KINDS))
-    return {r["shape"]: np.log((c := np.array(r[1:], float) + smooth) / c.sum()).tolist() for r in rows}
+    mixed = counts.groupBy("shape").agg(*kinds).filter("k0 > 0 and k1 + k2 + k3 + k4 > 0")
+    smooth = [F.col("k0") + UNMATCHED, *[F.col(f"k{k + 1}") + 0.01 for k in range(len(KINDS))]]
+    return mixed.select("shape", F.array(*[F.log(c / sum(smooth)) for c in smooth]).alias("potentials"))
+
+
+def _with_potentials(documents: DataFrame) -> tuple[DataFrame, dict | None]:
+    """The documents and the potentials of all shapes; if these are many, each text's own as a further last column."""
+    known = materialize(shape_potentials(documents), f"{run_folder(documents.sparkSession, 'personal_data')}/shapes")
+    few = known.limit(SENT_SHAPES + 1).collect()
+    if len(few) <= SENT_SHAPES:
+        return documents, {r["shape"]: r["potentials"] for r in few}
+    # Equal texts have one key and one row of shapes, whatever their ids.
+    key, column = F.xxhash64("text"), max(documents.columns, key=len) + "_shapes"
+    held = documents.select(key.alias("key"), "text").mapInArrow(_open_shapes, "key long, shape string").distinct()
+    own = held.join(known, "shape").groupBy("key").agg(
+        F.map_from_entries(F.collect_list(F.struct("shape", "potentials"))).alias(column))
+    return documents.join(own.withColumnRenamed("key", column + "_key"), key == F.col(column + "_key"), "left").select(
+        *[documents[c] for c in documents.columns], column), None
+
+
+def _each_potentials(batch: pa.RecordBatch, sent: dict | None):
+    """The potentials that hold for each text of a batch."""
+    return repeat(sent, len(batch)) if sent is not None else (dict(own or ()) for own in batch.columns[-1].to_pylist())
 
 
 def _label(text: str, nodes, potentials) -> list[int]:
@@ -249,13 +292,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     field adds.  A null text counts as empty and has no spans; other columns
     are ignored; repeated rows stay repeated.
     """
-    potentials = shape_potentials(documents)
+    texts, sent = _with_potentials(documents.select("doc_id", "text"))
 
     def run(batches):
         for batch in batches:
             for a, b in slices(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist(), CHUNK_CHARS):
                 counts, hashes, written = [[] for _ in KINDS], [], []
-                for text in batch.column(1)[a:b].to_pylist():
+                for text, potentials in zip(batch.column(1)[a:b].to_pylist(), _each_potentials(batch[a:b], sent)):
                     base, spans = personal_spans(text, potentials)
                     for kind, column in enumerate(counts):
                         column.append(sum(s[0] == kind for s in base))
@@ -266,7 +309,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     names = ["doc_id", *[f"n_{kind}" for kind in KINDS], "base_sha256", "spans"]
     schema = "doc_id long, " + ", ".join(f"n_{kind} long" for kind in KINDS) + ", base_sha256 string, spans string"
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return texts.mapInArrow(run, schema)
 
 
 def masked(text: str, spans) -> str:
@@ -281,14 +324,15 @@ def masked(text: str, spans) -> str:
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """Replace personal data in ``text``; null texts and all other columns stay as they are."""
-    potentials = shape_potentials(documents)
-    place = documents.columns.index("text")
+    texts, sent = _with_potentials(documents)
+    place, width = documents.columns.index("text"), len(documents.columns)
 
     def run(batches):
         for batch in batches:
-            texts = [t and masked(t, personal_spans(t, potentials)[1]) for t in batch.column(place).to_pylist()]
-            columns = [pa.array(texts, batch.schema.field(place).type) if i == place else c
-                       for i, c in enumerate(batch.columns)]
-            yield pa.record_batch(columns, batch.schema.names)
+            clean = [t and masked(t, personal_spans(t, potentials)[1])
+                     for t, potentials in zip(batch.column(place).to_pylist(), _each_potentials(batch, sent))]
+            columns = [pa.array(clean, batch.schema.field(place).type) if i == place else c
+                       for i, c in enumerate(batch.columns[:width])]
+            yield pa.record_batch(columns, batch.schema.names[:width])
 
-    return documents.mapInArrow(run, documents.schema)
+    return texts.mapInArrow(run, documents.schema)

@@ -25,8 +25,9 @@ from churnlens.llm.worker import slices, worker_cache
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
-# Words remembered by a worker, and bytes of text encoded at once.
-MEMO_WORDS = 400_000
+# Words remembered by a worker; longer ones are forgotten after each chunk, which bounds the memory.
+MEMO_WORDS, MEMO_CHARS = 400_000, 48
+# Bytes of text encoded at once.
 CHUNK_BYTES = 2_000_000
 
 
@@ -142,7 +143,7 @@ class Codec:
         check = iter(self.original.encode([p for p in plain if p], num_threads=1))
         for word, rest, one in zip(words, plain, found):
             ids = one.ids
-            if rest and (right := next(check)) != ids and not self.model.strip_spaces:
+            if rest and (right := next(check)) != ids:
                 self.differing += 1
                 ids = right
             self.words[word] = np.array(ids, np.int32).tobytes()
@@ -157,7 +158,11 @@ class Codec:
                 missing = list(set().union(*split))
             self._learn(missing)
         get = self.words.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        encoded = [b"".join(map(get, words)) for words in split]
+        for word in missing:
+            if len(word) > MEMO_CHARS:
+                del self.words[word]
+        return encoded
 
     def decode(self, ids) -> str:
         """Text of ids; bytes that do not form UTF-8 become replacement characters."""

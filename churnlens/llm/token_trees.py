@@ -25,7 +25,8 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 # Groups of pre-tokens: PATTERN never joins characters of two groups.
 GROUP = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 LEAF_GROUPS = 32
-MEMO_GROUPS = 600_000
+# Groups remembered by a worker; longer ones are counted anew each time, which bounds the memory.
+MEMO_GROUPS, MEMO_CHARS = 600_000, 48
 CHUNK_BYTES = 4_000_000
 
 
@@ -40,9 +41,11 @@ class Counter(dict):
             base64.b64decode(token): int(rank) for token, rank in pairs}).encode_ordinary
 
     def __missing__(self, group: str) -> int:
-        if len(self) >= MEMO_GROUPS:
-            self.clear()
-        self[group] = n = len(self.encode(group))
+        n = len(self.encode(group))
+        if len(group) <= MEMO_CHARS:
+            if len(self) >= MEMO_GROUPS:
+                self.clear()
+            self[group] = n
         return n
 
 

@@ -46,17 +46,34 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_similar_documents_match_all_pairs(docs):
+def _linked(docs):
+    """Set size and component of every document, from all pairs."""
     sets = {r["doc_id"]: _shingles(r["text"]) for r in docs.collect()}
     root = {d: d for d in sets}
     for a, b in itertools.combinations(sets, 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((root[a], root[b]))
             root = {d: low if r == high else r for d, r in root.items()}
-    got = {r[0]: (r[1], r[2]) for r in ngram_join.similar_documents(docs).collect()}
-    assert got == {d: (len(s), root[d]) for d, s in sets.items()}
+    return {d: (len(s), root[d]) for d, s in sets.items()}
+
+
+def test_similar_documents_match_all_pairs(docs):
+    wanted = _linked(docs)
+    assert {r[0]: (r[1], r[2]) for r in ngram_join.similar_documents(docs).collect()} == wanted
     kept = ngram_join.representatives(docs)
-    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(root.values())
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {root for _, root in wanted.values()}
+
+
+@pytest.mark.parametrize("frequent", [ngram_join.FREQUENT_SHINGLES, 40])
+def test_pages_of_one_template_match_all_pairs(spark, monkeypatch, frequent):
+    """Tails of many lengths: some pages link, some only share the template, some share a second passage too."""
+    monkeypatch.setattr(ngram_join, "FREQUENT_SHINGLES", frequent)
+    template, passages = _words(1, 80), [_words(50 + i, 14) for i in range(4)]
+    pages = [template + (passages[i % 4] if i % 3 == 0 else []) + _words(1000 + i, i % 41) for i in range(240)]
+    docs = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")
+    wanted = _linked(docs)
+    assert 20 < len({root for _, root in wanted.values()}) < 220
+    assert {r[0]: (r[1], r[2]) for r in ngram_join.similar_documents(docs).collect()} == wanted
 
 
 def test_quality_measures_match_python(docs):
@@ -134,6 +151,31 @@ def test_every_repeat_of_a_sure_mention_is_found(again):
     assert len(personal_data.personal_spans(f"+12125550100 or {again}; {again}", shape)[1]) == 3
 
 
+def test_shapes_are_sent_or_joined_alike(spark, monkeypatch):
+    """Invented cards; the last one is glued to other digits, so only its shape and checksum tell what it is."""
+    rows = [(i, f"card 4111111111111111, {i}", 1) for i in range(12)] + [(None, "pay 4111111111111111 43 now", 2)] * 2 + [(50, None, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_shapes int")
+    sent = [sorted(map(str, f(docs).collect())) for f in (personal_data.find_personal_data, personal_data.mask_personal_data)]
+    assert sum("card:4:20" in row for row in sent[0]) == 2 and sum("pay <card> 43 now" in row for row in sent[1]) == 2
+    monkeypatch.setattr(personal_data, "SENT_SHAPES", 0)
+    joined = personal_data.mask_personal_data(docs)
+    assert joined.columns == docs.columns
+    assert sent == [sorted(map(str, f.collect())) for f in (personal_data.find_personal_data(docs), joined)]
+
+
+def test_long_words_are_not_remembered():
+    """Invented text without spaces: it is encoded right and leaves the memory of words as it was."""
+    folder, text = os.environ["TOKENIZER_DIR"], "ab1c" * 5000
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        codec = sentencepiece_codec.Codec(file.read())
+    for _ in range(2):
+        ids = np.frombuffer(codec.encode([f"a {text}", text])[0], np.int32).tolist()
+        assert ids == codec.original.encode(f"a {text}") and set(codec.words) == {" a"}
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        counter = token_trees.Counter(file.read())
+    assert token_trees.TokenTree.of(text, counter).total == len(counter.encode(text)) and not counter
+
+
 def test_languages_of_held_out_texts(spark):
     alphabets = {"x": "aeioulmn", "y": "krtzgdu", "z": "éàçoisv"}
     rng, rows = random.Random(4), []
