@@ -75,15 +75,11 @@ def classification_report(scored: DataFrame, score: str, label: str, threshold:
     return c.select(F.inline(rows))
 
 
-def roc_curve(scored: DataFrame, score: str, label: str, buckets: int = 1000) -> DataFrame:
-    """TPR and FPR at every distinct score (score >= threshold), and the AUC.
-
-    ``score`` must lie in 0-1 (it is bucketed by ``floor(score * buckets)``).
-    """
+def roc_curve(scored: DataFrame, score: str, label: str) -> DataFrame:
+    """TPR and FPR at every distinct score (score >= threshold), and the AUC."""
     per = scored.groupBy(F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    cum = running_totals_desc(per, "threshold", ["pos", "neg"],
-                              F.floor(F.col("threshold") * buckets).cast("long"))
+    cum = running_totals_desc(per, "threshold", ["pos", "neg"])
     totals = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     # Mann-Whitney: each negative scores against positives strictly above it, plus half the ties.
     wins = cum.agg(F.sum(F.col("neg").cast("double") *
@@ -140,10 +136,10 @@ def dataset_profile(df: DataFrame, label: str) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys on more than one row, with row and distinct-row counts (NULL keys skipped)."""
-    keyed = df.filter(F.col(key).isNotNull())
-    occ = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences")).filter("occurrences > 1")
-    distinct_rows = keyed.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return occ.join(distinct_rows, key)
+    # Equal rows shrink to one with its count, so that a key's rows are moved once.
+    rows = df.filter(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return rows.groupBy(key).agg(F.sum("_copies").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows")).filter(
+        "occurrences > 1")
 
 
 def approx_medians(df: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:

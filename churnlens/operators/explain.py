@@ -11,7 +11,7 @@ reports (importance, distribution, interactions) are grouped aggregates.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,7 +124,7 @@ def global_importance(expl: DataFrame, top_n: int = 10) -> DataFrame:
 
 def shap_summary(expl: DataFrame) -> DataFrame:
     """Count, mean, population deviation, extremes and exact median per feature."""
-    pairs = attribution_pairs(expl).checkpoint(eager=True)
+    pairs = attribution_pairs(expl)
     moments = pairs.groupBy("feature").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
@@ -162,17 +162,16 @@ def shap_interaction(expl: DataFrame) -> DataFrame:
 
     def gram(batches):
         g = np.zeros((3 * k, 3 * k))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            vals = np.array([[np.nan if x is None else x for x in row] for row in pdf["v"]], dtype=np.float64)
+        for batch in batches:
+            # Absent values become NaN.
+            vals = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, k)
             m = ~np.isnan(vals)
             x = np.where(m, vals, 0.0)
             v = np.hstack([x, m.astype(np.float64), x * x])
             g += v.T @ v
-        yield pd.DataFrame({"g": [g.ravel().tolist()]})
+        yield pa.record_batch([pa.array([g.ravel()], pa.list_(pa.float64()))], ["g"])
 
-    parts = wide.mapInPandas(gram, "g array<double>")
+    parts = wide.mapInArrow(gram, "g array<double>")
     sums = (parts.select(F.posexplode("g").alias("i", "g")).groupBy("i").agg(F.sum("g").alias("g"))
             .orderBy("i").collect())
     g = np.array([r["g"] for r in sums]).reshape(3 * k, 3 * k)

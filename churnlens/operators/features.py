@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.numeric import missing
@@ -94,16 +94,23 @@ def fill_medians(df: DataFrame, medians: dict) -> DataFrame:
         c: F.when(missing(_d(c)), F.lit(m)).otherwise(_d(c)) for c, m in medians.items()})
 
 
+# Most values a one-hot column may have; Spark keeps up to 1,000 ranked rows a partition before it shuffles them.
+MOST_LEVELS = 999
+
+
 def category_counts(df: DataFrame, columns: list[str]) -> dict:
     """``{column: {value: rows}}`` of the non-NULL values, in one grouped count.
 
-    The result is bounded by the number of distinct category values.
+    Holds each column's most frequent values, at most one more than ``MOST_LEVELS``,
+    so that a column of free text does not fill the driver.
     """
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
         .alias("p")).select("p.*").filter(F.col("value").isNotNull())
     out = {c: {} for c in columns}
-    for r in pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).collect():
+    ranked = Window.partitionBy("column_name").orderBy(F.desc("n"), "value")
+    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    for r in counts.withColumn("place", F.row_number().over(ranked)).filter(F.col("place") <= MOST_LEVELS + 1).collect():
         out[r["column_name"]][r["value"]] = r["n"]
     return out
 
@@ -119,7 +126,12 @@ def modes_from_counts(counts: dict) -> dict:
 
 
 def levels_from_counts(counts: dict) -> dict:
-    """Sorted distinct values (code-point order) per column, first dropped."""
+    """Sorted distinct values (code-point order) per column, first dropped.
+
+    Raises ``ValueError`` for a column with more than ``MOST_LEVELS`` values, which is no category.
+    """
+    if wide := [c for c, vals in counts.items() if len(vals) > MOST_LEVELS]:
+        raise ValueError(f"more than {MOST_LEVELS} different values: {', '.join(wide)}")
     return {c: sorted(vals, key=_utf8)[1:] for c, vals in counts.items()}
 
 

@@ -4,12 +4,12 @@
 cluster and finds the middle from running counts, so no task ever holds a whole
 column or all rows of a frequent value.  ``running_totals_desc`` sums counts
 over all rows at or above each key without a single global window: rows are
-bucketed by key range, totals per bucket (a small table) give the offsets.
+split into key ranges of about equal size, whose totals (a small table) give the offsets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators.joins import join_small
@@ -42,15 +42,14 @@ def exact_medians(pairs: DataFrame, group: str, value: str) -> DataFrame:
         F.first("n").alias("n"), F.avg("_v").alias("median"))
 
 
-def running_totals_desc(df: DataFrame, key: str, sums: list[str], bucket: Column) -> DataFrame:
+def running_totals_desc(df: DataFrame, key: str, sums: list[str]) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over rows whose ``key`` is >= this row's key.
 
-    ``df`` holds one row per distinct ``key``; ``bucket`` must be monotone in
-    ``key`` (a coarse range of it).
+    ``df`` holds one row per distinct ``key``; a NULL key comes after all others.
     """
-    b = df.withColumn("_b", bucket)
+    b = df.repartitionByRange(F.col(key).desc()).withColumn("_b", F.spark_partition_id()).checkpoint(eager=True)
     totals = b.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
-    above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(above), F.lit(0)).alias(f"_o_{c}")
                                     for c in sums])
     inner = Window.partitionBy("_b").orderBy(F.col(key).desc()).rowsBetween(

@@ -1,8 +1,8 @@
-"""Whole dashboards in one run: every panel from one shared, materialised input.
+"""Whole dashboards in one run: every panel from one shared input.
 
-The latest-prediction view (or the batch results projection) is computed
-once and checkpointed to the shared folder; every panel then reads that
-copy.  Panels come back as one long table of (panel, row as JSON) so a
+The latest-prediction view is computed once and its columns that panels need
+are written to the shared folder; every panel then reads its own columns of
+that copy.  Batch results are a stored table, which panels read directly.  Panels come back as one long table of (panel, row as JSON) so a
 single action produces the whole dashboard.
 """
 
@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.operators import analytics, batches
+from churnlens.sources.storage import materialize, run_folder
+
+# Columns of the latest-prediction view that the panels read.
+PANEL_COLUMNS = [
+    "customer_id", "tenure_months", "monthly_total_spend", "avg_usage_hours_per_week", "customer_support_interactions",
+    "satisfaction_score", "income_level", "device_type", "payment_mode", "prediction_id", "churn_probability",
+    "risk_category", "will_cancel", "recommendation_type"]
 
 
 def _long(panel: str, df: DataFrame, key: str | None = None) -> DataFrame:
@@ -23,7 +30,7 @@ def _long(panel: str, df: DataFrame, key: str | None = None) -> DataFrame:
 def dashboard_snapshot(view: DataFrame, log: DataFrame, customers: DataFrame, history: DataFrame,
                        current_month: str) -> DataFrame:
     """KPIs, distributions, breakdowns, segments, budget, velocity and trend in one table."""
-    shared = view.checkpoint(eager=True)
+    shared = materialize(view.select(*PANEL_COLUMNS), f"{run_folder(view.sparkSession, 'dashboard')}/view")
     segments = analytics.customer_segments(shared)
     panels = [
         ("dashboard_kpis", analytics.dashboard_kpis(shared)),
@@ -51,25 +58,20 @@ def dashboard_snapshot(view: DataFrame, log: DataFrame, customers: DataFrame, hi
 
 
 def bulk_insights_bundle(results: DataFrame) -> DataFrame:
-    """Every batch insight panel and top list for every batch, from one materialised scan."""
-    shared = results.select(
-        "result_id", "job_id", "customer_id", "tenure_months", "monthly_total_spend",
-        "avg_usage_hours_per_week", "app_switch_frequency", "customer_support_interactions",
-        "satisfaction_score", "device_type", "churn_probability", "risk_category", "will_cancel",
-        "recommendation_type").checkpoint(eager=True)
+    """Every batch insight panel and top list for every batch; each panel scans only its own columns."""
     panels = [
-        ("batch_kpis", batches.batch_kpis(shared)),
-        ("batch_risk_distribution", batches.batch_risk_distribution(shared)),
-        ("batch_probability_buckets", batches.batch_probability_buckets(shared)),
-        ("batch_revenue_by_risk", batches.batch_revenue_by_risk(shared)),
-        ("batch_recommendation_counts", batches.batch_recommendation_counts(shared)),
-        ("batch_risk_crosstab", batches.batch_risk_crosstab(shared, "device_type")),
-        ("batch_tenure_crosstab", batches.batch_tenure_crosstab(shared)),
-        ("batch_satisfaction_profile", batches.batch_satisfaction_profile(shared)),
-        ("batch_engagement_by_risk", batches.batch_engagement_by_risk(shared)),
-        ("batch_top_risk", batches.batch_top_risk(shared)),
-        ("batch_top_spend", batches.batch_top_spend(shared)),
-        ("batch_low_engagement", batches.batch_low_engagement(shared)),
+        ("batch_kpis", batches.batch_kpis(results)),
+        ("batch_risk_distribution", batches.batch_risk_distribution(results)),
+        ("batch_probability_buckets", batches.batch_probability_buckets(results)),
+        ("batch_revenue_by_risk", batches.batch_revenue_by_risk(results)),
+        ("batch_recommendation_counts", batches.batch_recommendation_counts(results)),
+        ("batch_risk_crosstab", batches.batch_risk_crosstab(results, "device_type")),
+        ("batch_tenure_crosstab", batches.batch_tenure_crosstab(results)),
+        ("batch_satisfaction_profile", batches.batch_satisfaction_profile(results)),
+        ("batch_engagement_by_risk", batches.batch_engagement_by_risk(results)),
+        ("batch_top_risk", batches.batch_top_risk(results)),
+        ("batch_top_spend", batches.batch_top_spend(results)),
+        ("batch_low_engagement", batches.batch_low_engagement(results)),
     ]
     out = None
     for name, df in panels:

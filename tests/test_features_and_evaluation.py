@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.operators import evaluation, features, splits
+from churnlens.operators import evaluation, explain, features, splits
 
 TRAIN_DDL = ("customer_id string, age double, income_level string, number_of_subscriptions double, "
              "tenure_months double, monthly_total_spend double, avg_usage_hours_per_week double, "
@@ -100,3 +101,39 @@ def test_roc_auc_matches_pair_count(spark):
     point = {r["threshold"]: r for r in roc}
     t = sorted(point)[len(point) // 2]
     assert point[t]["tpr"] == pytest.approx(sum(1 for p in pos if p >= t) / len(pos))
+
+
+def test_free_text_has_a_mode_but_no_levels(spark):
+    """The most frequent value is found among thousands; as levels they are refused, not collected."""
+    rows = [(f"t{i}", "ab"[i % 2]) for i in range(3000)] + [("é", "a"), ("é", "a"), (None, None)]
+    df = spark.createDataFrame(rows, "note string, kind string")
+    assert features.fit_modes(df, ["note", "kind"]) == {"note": "é", "kind": "a"}
+    assert features.fit_levels(df, ["kind"]) == {"kind": ["b"]}
+    with pytest.raises(ValueError, match="note"):
+        features.fit_levels(df, ["note", "kind"])
+
+
+def test_interactions_skip_absent_values(spark):
+    """Correlation of each pair over the explanations that hold both features."""
+    rng = np.random.default_rng(3)
+    rows = [{f: float(v) for f, v in zip("abc", rng.normal(size=3)) if (i + ord(f)) % 5} for i in range(400)]
+    entries = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "prediction_id long, m map<string,double>").selectExpr(
+        "prediction_id", "transform(map_entries(m), e -> named_struct('feature', e.key, 'value', e.value)) as entries")
+    got = {(r[0], r[1]): r[2] for r in explain.shap_interaction(entries).collect()}
+    for a, b in ("ab", "ac", "bc"):
+        both = np.array([(r[a], r[b]) for r in rows if a in r and b in r])
+        assert got[a, b] == pytest.approx(np.corrcoef(both.T)[0, 1], abs=1e-9)
+
+
+def test_bundles_hold_the_rows_of_every_panel(spark, sf0001):
+    import json
+
+    from churnlens import queries
+
+    for bundle, panels in ((queries.dashboard_snapshot, ("dashboard_kpis", "churn_by_payment", "offer_budget", "top_segment")),
+                           (queries.bulk_insights_bundle, ("batch_kpis", "batch_top_spend", "batch_low_engagement"))):
+        rows = bundle(spark, sf0001).collect()
+        for panel in panels:
+            got = sorted(json.dumps(json.loads(r["row"]), sort_keys=True) for r in rows if r["panel"] == panel)
+            alone = getattr(queries, panel)(spark, sf0001)
+            assert len(got) == alone.count() > 0 and set(json.loads(got[0])) == set(alone.columns)

@@ -115,10 +115,10 @@ def test_exact_medians_match_numpy(spark):
 
 
 def test_running_totals_desc(spark):
-    rows = [(0.05, 1, 0), (0.5, 2, 3), (0.51, 0, 1), (0.99, 4, 0), (0.0, 0, 5)]
+    rows = [(0.05, 1, 0), (0.5, 2, 3), (0.51, 0, 1), (0.99, 4, 0), (0.0, 0, 5), (-3.0, 1, 1), (700.0, 2, 0)]
     df = spark.createDataFrame(rows, "s double, pos long, neg long")
     got = {r["s"]: (r["cum_pos"], r["cum_neg"]) for r in
-           running_totals_desc(df, "s", ["pos", "neg"], F.floor(F.col("s") * 10)).collect()}
+           running_totals_desc(df, "s", ["pos", "neg"]).collect()}
     for s, _, _ in rows:
         want = (sum(p for t, p, _ in rows if t >= s), sum(n for t, _, n in rows if t >= s))
         assert got[s] == want
