@@ -247,7 +247,7 @@ def _linked(points: DataFrame, cosine: float, folder: str) -> tuple[DataFrame, D
     # Two members link for certain if their angles to the head add up to the limit, and never if these differ by more.
     certain = F.col("ring") + F.col("ring_2") + 2 <= RINGS
     open_pair = ~certain & (F.abs(F.col("ring") - F.col("ring_2")) <= RINGS + 1)
-    within = (blocks.filter("n > 1 or ring > 0").join(others, F.col("root") == F.col("root_2"))
+    within = (blocks.join(others, F.col("root") == F.col("root_2"))
               .filter(open_pair & (F.struct("ring", "slot") <= F.struct("ring_2", "slot_2"))
                       & ((F.col("n") > 1) | (F.col("ring") != F.col("ring_2")))))
     across = near.join(blocks, "root").join(others, "root_2")

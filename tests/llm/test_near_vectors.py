@@ -39,3 +39,17 @@ def test_groups_of_every_width(spark, monkeypatch, block_rows):
     assert (found <= n_links).all() and found.sum() >= 0.97 * n_links.sum()
     assert np.mean([got[i]["component_id"] == r for i, r in enumerate(root)]) > 0.97
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got.values())
+
+
+def test_lone_pairs_near_the_threshold_count_their_link(spark):
+    """Two vectors that link only with each other each have one link, also if their cosine is barely enough."""
+    left, right = embedding_neighbours.random_pairs(np.random.default_rng(11), 100, 24, 0.905)
+    vectors = np.stack([left, right], 1).reshape(-1, 24)
+    n_links, root = _all_pairs(vectors)
+    got = {r["vec_id"]: r for r in embedding_neighbours.near_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()}
+    found = np.array([got[i]["n_links"] for i in range(len(vectors))])
+    # A pair is found if its second vector is in the component of the first one.
+    joined = np.repeat([got[i]["component_id"] == root[i] for i in range(1, len(vectors), 2)], 2)
+    assert joined.mean() >= 0.9
+    assert (found[joined] == n_links[joined]).all()
