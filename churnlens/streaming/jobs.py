@@ -39,14 +39,21 @@ def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Bytes of files that one task of a stream reads; rows are sorted with their texts and explanations, many times as large.
+TASK_BYTES = 16 << 20
+
+
 def _run(spark: SparkSession, query_builder, checkpoint: str):
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, STATE_STORE)
+    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+                "spark.sql.files.maxPartitionBytes": str(TASK_BYTES)}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))

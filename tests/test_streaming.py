@@ -84,3 +84,13 @@ def test_stream_uploads_equal_batch(spark, sf0001):
     cols = uploads.SCORED_UPLOAD_COLUMNS
     a, b = diff(spark_rows(got, cols), spark_rows(want, cols))
     assert not a and not b
+
+
+def test_tasks_of_a_stream_read_bounded_files(spark, sf0001):
+    """A stream reads little per task, and leaves the session's own setting as it was."""
+    name, seen = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(name)
+    jobs.keep_latest_predictions(
+        spark, f"{sf0001}/churn_predictions.parquet", f"{tempfile.mkdtemp(prefix='bounded-')}/checkpoint",
+        on_batch=lambda changed, _: seen.append(changed.sparkSession.conf.get(name)))
+    assert seen == [str(jobs.TASK_BYTES)] and spark.conf.get(name) == before
