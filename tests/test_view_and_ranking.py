@@ -46,6 +46,19 @@ def test_latest_by_id_and_by_time(spark):
     assert by_id["never"]["prediction_id"] is None and by_id["never"]["risk_category"] is None
 
 
+def test_latest_rows_are_chosen_before_texts_are_sorted(spark):
+    """Ranking reads ids and times only; ids that are null, repeated or late give the same rows as one window."""
+    later = T0 + dt.timedelta(hours=1)
+    rows = [prediction(pid, f"c{c}", "15.50", "Low", at) for c in range(4) for pid, at in (
+        (10 * c + 1, later), (10 * c + 2, T0), (10 * c + 2, T0), (None, T0))]
+    log = spark.createDataFrame([*rows, prediction(None, "unnumbered", "20.00", "Low", T0)], PREDICTIONS_DDL)
+    for latest in (view.latest_by_id, view.latest_by_time):
+        whole = latest(log, whole_rows=True)
+        assert sorted(map(str, whole.collect())) == sorted(map(str, latest(log).collect()))
+        ranked = whole._jdf.queryExecution().optimizedPlan().toString().split("Window [")[-1]
+        assert "Project [" in ranked and "recommendation_desc" not in ranked.split("Project [")[1].split("\n")[0]
+
+
 def test_unscored_counted_in_totals_and_last_bin(spark):
     subs = spark.createDataFrame([subscriber("a"), subscriber("b")], SUBSCRIBERS_DDL)
     log = spark.createDataFrame([prediction(1, "a", "10.00", "Low", T0)], PREDICTIONS_DDL)
