@@ -105,8 +105,10 @@ def clean_keys(lines: DataFrame) -> DataFrame:
     """Drop a byte-order mark from the start of header keys; a key that exists without it wins."""
     plain = F.map_filter("fields", lambda k, v: ~(k.startswith("\ufeff") & F.map_contains_key(
         "fields", F.regexp_replace(k, r"^\uFEFF", ""))))
-    return lines.withColumn("fields", F.transform_keys(
-        plain, lambda k, v: F.regexp_replace(k, r"^\uFEFF", "")))
+    cleaned = F.transform_keys(plain, lambda k, v: F.regexp_replace(k, r"^\uFEFF", ""))
+    # Few records have such a key, and building a map anew takes long.
+    marked = F.exists(F.map_keys("fields"), lambda k: k.startswith("\ufeff"))
+    return lines.withColumn("fields", F.when(marked, cleaned).otherwise(F.col("fields")))
 
 
 def non_blank(lines: DataFrame) -> DataFrame:

@@ -68,3 +68,12 @@ def test_scores_and_ledger(spark):
     assert ledger["empty"]["outcome"] == "FAILED" and ledger["empty"]["position"] == 1
     assert ledger["ok"]["total_records"] == 1 and ledger["ok"]["outcome"] == "COMPLETED"
     assert ledger["old"]["total_records"] == 2 and ledger["old"]["successful_records"] == 2
+
+
+def test_only_marked_header_keys_are_rewritten(spark):
+    """A byte-order mark is dropped from a key; records without one keep their map as it is."""
+    lines = spark.createDataFrame([("j", 1, {"\ufeffage": "30", "Age": "31"}), ("j", 2, {"age": "40"}), ("j", 3, None)],
+                                  "job_id string, line_no int, fields map<string,string>")
+    cleaned = uploads.clean_keys(lines)
+    assert [r["fields"] for r in cleaned.orderBy("line_no").collect()] == [{"age": "30", "Age": "31"}, {"age": "40"}, None]
+    assert "ELSE fields" in cleaned._jdf.queryExecution().analyzed().toString()
