@@ -191,3 +191,31 @@ def test_model_scores_reach_the_latest_prediction_view(spark, sf001, tmp_path):
     view = latest_prediction(customers, whole).collect()
     assert {r["model_version"] for r in view} == {"v-a", "v-b"}
     assert all(r["churn_probability"] == scores[r["customer_id"]] for r in view)
+
+
+def test_forest_is_finished_in_groups_and_saved(spark, tmp_path):
+    from churnlens.operators.forest import Forest, fit_forest
+
+    rnd = random.Random(3)
+    rows = []
+    for _ in range(2000):
+        x = [float(rnd.randrange(20)) for _ in range(4)]
+        rows.append((Vectors.dense(x), float(x[0] + x[1] * (x[2] > 9) + rnd.randrange(6) > 17), 1.0))
+    data = spark.createDataFrame(rows, ["features", "label", "weight"]).checkpoint()
+    forest = fit_forest(data, 2000, trees=12, group_rows=500)
+    # No group holds all rows of a tree, and together they form trees that tell the rows apart.
+    assert forest.subtrees.groupBy("tree").count().filter("count >= 3").count() == 12
+    scored = forest.transform(data).select("features", "label", vector_to_array("probability")[1].alias("p")).collect()
+    assert sum((r["p"] >= 0.5) == (r["label"] == 1.0) for r in scored) >= 1900
+    by_row = {}
+    for r in scored:
+        assert 0.0 <= r["p"] <= 1.0 and by_row.setdefault(tuple(r["features"]), r["p"]) == r["p"]
+    forest.save(str(tmp_path / "forest"))
+    again = Forest.load(str(tmp_path / "forest")).transform(data).select("features", vector_to_array("probability")[1])
+    assert all(by_row[tuple(x)] == p for x, p in again.collect())
+    importance = forest.featureImportances
+    assert sum(importance) == pytest.approx(1.0) and importance[0] == max(importance) and importance[3] == min(importance)
+    leaves, base = shap.tree_leaves(spark, forest, "random_forest")
+    few = scored[:5]
+    phi = shap.tree_shap_matrix(np.array([r["features"].toArray() for r in few]), leaves, 4)
+    assert np.allclose(base + phi.sum(axis=1), [r["p"] for r in few], atol=1e-9)
