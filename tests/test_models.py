@@ -219,3 +219,13 @@ def test_forest_is_finished_in_groups_and_saved(spark, tmp_path):
     few = scored[:5]
     phi = shap.tree_shap_matrix(np.array([r["features"].toArray() for r in few]), leaves, 4)
     assert np.allclose(base + phi.sum(axis=1), [r["p"] for r in few], atol=1e-9)
+
+
+def test_tree_shap_looks_up_patterns_of_met_tests():
+    rng = np.random.default_rng(1)
+    leaves = [(np.array(f), np.full(len(f), 0.3), np.full(len(f), 0.8), rng.random(len(f)), float(rng.random()))
+              for f in ([0], [1, 2], [0, 2, 3], [0, 1, 2, 3, 4], [])]
+    X = rng.random((200, 5))
+    tables = shap.pattern_tables(leaves)
+    assert [None if t is None else t.shape for t in tables] == [(2, 1), (4, 2), (8, 3), (32, 5), None]
+    assert np.allclose(shap.tree_shap_matrix(X, leaves, 5, tables), shap.tree_shap_matrix(X, leaves, 5), atol=1e-12)
