@@ -165,6 +165,15 @@ def score_uploads(lines: DataFrame, with_description: bool = False) -> DataFrame
     return score_records(normalize_upload_fields(lines), with_description)
 
 
+# Records of one job that a task writes at most.
+FILE_LINES = 100_000
+
+
+def gathered_by_job(scored: DataFrame) -> DataFrame:
+    """Bring each job's rows together, so that writing by job does not make a file per job in every task."""
+    return scored.repartition("job_id", F.floor(F.col("line_no") / FILE_LINES))
+
+
 def upload_ledger(jobs: DataFrame, lines: DataFrame, results: DataFrame) -> DataFrame:
     """Records received, scored and failed per upload job, newest job first."""
     from_lines = (non_blank(clean_keys(lines)).select("job_id", "line_no").distinct()

@@ -72,7 +72,7 @@ def score_arriving_uploads(spark: SparkSession, source: str, out: str, checkpoin
     lines = file_stream(spark, source, UPLOAD_LINES_DDL, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(uploads.score_uploads(batch), out, batch_id, ["job_id"])
+        write_batch(uploads.gathered_by_job(uploads.score_uploads(batch)), out, batch_id, ["job_id"])
 
     _run(spark, lines.writeStream.foreachBatch(handle), checkpoint)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -94,3 +95,23 @@ def test_tasks_of_a_stream_read_bounded_files(spark, sf0001):
         spark, f"{sf0001}/churn_predictions.parquet", f"{tempfile.mkdtemp(prefix='bounded-')}/checkpoint",
         on_batch=lambda changed, _: seen.append(changed.sparkSession.conf.get(name)))
     assert seen == [str(jobs.TASK_BYTES)] and spark.conf.get(name) == before
+
+
+def test_uploads_are_written_in_one_file_per_job(spark, tmp_path):
+    from churnlens.plans.uploads import score_upload_batches
+    from churnlens.sources.tables import UPLOAD_LINES_DDL
+
+    when = datetime.datetime(2027, 1, 1)
+    lines = spark.createDataFrame([(f"J{j}", n, {"Age": "30"}, when) for j in range(6) for n in range(40)], UPLOAD_LINES_DDL)
+    lines.coalesce(1).write.parquet(str(tmp_path / "lines"))
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merged, "false")  # small partitions stay apart, as those of large uploads do
+    try:
+        jobs.score_arriving_uploads(spark, str(tmp_path / "lines"), str(tmp_path / "stream"), str(tmp_path / "checkpoint"))
+        ledger = spark.createDataFrame([], "job_id string, submitted_at timestamp")
+        score_upload_batches(spark, lines, ledger, ledger.select("job_id"), str(tmp_path / "batch"))
+    finally:
+        spark.conf.unset(merged)
+    for written in ("stream", "batch/results"):
+        assert len(list((tmp_path / written).rglob("*.parquet"))) == 6
+    assert jobs.scored_uploads(spark, str(tmp_path / "stream")).count() == 240
