@@ -24,10 +24,15 @@ from churnlens.streaming.sinks import read_batches, write_batch
 # New files that one micro-batch takes at most.
 FILES_PER_BATCH = 1000
 
+# Bytes of new log files that one micro-batch takes, if no number of files is asked for; a larger file comes alone.
+# Tasks that keep the latest rows sort a batch's rows, so their memory follows the batch and not the whole log.
+LOG_BYTES_PER_BATCH = 256 << 20
 
-def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+
+def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Parquet files arriving at ``path`` (a folder, or one file of a folder)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", LOG_BYTES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option(*limit)
     path = path.rstrip("/")
     if path.endswith(".parquet"):
         # A single table file: a one-file glob keeps the stream from treating it as a folder.
@@ -86,7 +91,7 @@ def scored_uploads(spark: SparkSession, out: str) -> DataFrame:
 
 # --- latest prediction per customer ------------------------------------------------
 
-def keep_latest_predictions(spark: SparkSession, source: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH,
+def keep_latest_predictions(spark: SparkSession, source: str, checkpoint: str, files_per_batch: int | None = None,
                             on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
     """Keep each customer's highest-id prediction in the stream's own state store.
 
@@ -123,7 +128,7 @@ def current_view(spark: SparkSession, subscribers: DataFrame, checkpoint: str) -
 
 
 def keep_dashboard_kpis(spark: SparkSession, source: str, subscribers: DataFrame, work: str,
-                        files_per_batch: int = FILES_PER_BATCH) -> None:
+                        files_per_batch: int | None = None) -> None:
     """Keep the latest predictions and write a fresh KPI row after each batch."""
     checkpoint = f"{work}/checkpoint"
 

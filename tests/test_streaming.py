@@ -115,3 +115,16 @@ def test_uploads_are_written_in_one_file_per_job(spark, tmp_path):
     for written in ("stream", "batch/results"):
         assert len(list((tmp_path / written).rglob("*.parquet"))) == 6
     assert jobs.scored_uploads(spark, str(tmp_path / "stream")).count() == 240
+
+
+def test_large_logs_are_taken_in_several_batches(spark, sf0001, tmp_path, monkeypatch):
+    log = spark.read.parquet(f"{sf0001}/churn_predictions.parquet")
+    log.repartition(3).write.parquet(str(tmp_path / "log"))
+    monkeypatch.setattr(jobs, "LOG_BYTES_PER_BATCH", 1)
+    seen = []
+    jobs.keep_latest_predictions(spark, str(tmp_path / "log"), str(tmp_path / "checkpoint"),
+                                 on_batch=lambda changed, batch: seen.append(batch))
+    assert seen == [0, 1, 2]
+    newest = {r["customer_id"]: r["id"] for r in log.groupBy("customer_id").agg(F.max("prediction_id").alias("id")).collect()}
+    kept = jobs.current_predictions(spark, str(tmp_path / "checkpoint"))
+    assert {r["customer_id"]: r["prediction_id"] for r in kept.collect()} == newest
