@@ -229,3 +229,45 @@ def test_tree_shap_looks_up_patterns_of_met_tests():
     tables = shap.pattern_tables(leaves)
     assert [None if t is None else t.shape for t in tables] == [(2, 1), (4, 2), (8, 3), (32, 5), None]
     assert np.allclose(shap.tree_shap_matrix(X, leaves, 5, tables), shap.tree_shap_matrix(X, leaves, 5), atol=1e-12)
+
+
+def test_boosted_trees_grown_together_match_single_fits(spark, tmp_path):
+    from types import SimpleNamespace
+
+    from churnlens.operators.boosting import BoostedTrees, fit_boosted
+
+    rnd = random.Random(11)
+
+    def prepared(n, shift):
+        rows = []
+        for _ in range(n):
+            x = [float(rnd.randrange(12)) for _ in range(3)] + [float(rnd.random() < 0.3)]
+            y = float(x[0] + x[1] * x[3] + shift * x[2] + rnd.randrange(4) > 9 + 4 * shift)
+            rows.append((Vectors.dense(x), y, 1.5 if y else 0.75))
+        data = spark.createDataFrame(rows, ["features", "label", "weight"]).checkpoint()
+        return SimpleNamespace(data=data, count=n, prep=SimpleNamespace(feature_names=list("abcd")))
+
+    sets = [prepared(1500, 0), prepared(900, 1)]
+    settings = [training.BoostPreset(30, 0.1, 3), training.BoostPreset(12, 0.2, 2)]
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
+    models = fit_boosted(sets, settings)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - len(started)
+    # One job per level of the largest model, for all four models, besides a few to prepare the rows.
+    assert jobs <= 30 * 3 + 12
+
+    for rows, fitted in zip(sets, models):
+        for setting, model in zip(settings, fitted):
+            single = GBTClassifier(maxIter=setting.rounds, stepSize=setting.rate, maxDepth=setting.depth,
+                                   weightCol="weight", seed=42).fit(rows.data)
+            score = lambda m: [r["p"] for r in m.transform(rows.data).select(vector_to_array("probability")[1].alias("p")).collect()]
+            assert np.allclose(score(model), score(single), atol=0.02)
+            assert np.allclose(model.featureImportances.toArray(), single.featureImportances.toArray(), atol=0.02)
+
+    rows, model = sets[0], models[0][0]
+    model.save(str(tmp_path / "model"))
+    scored = model.transform(rows.data).select("features", vector_to_array("rawPrediction")[1].alias("raw")).collect()
+    again = BoostedTrees.load(str(tmp_path / "model")).transform(rows.data).select(vector_to_array("rawPrediction")[1].alias("raw"))
+    assert [r["raw"] for r in again.collect()] == [r["raw"] for r in scored]
+    leaves, base = shap.tree_leaves(spark, model, "joint_boosted_trees")
+    phi = shap.tree_shap_matrix(np.array([r["features"].toArray() for r in scored[:20]]), leaves, 4)
+    assert np.allclose(base + phi.sum(axis=1), [2 * r["raw"] for r in scored[:20]], atol=1e-9)
