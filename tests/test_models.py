@@ -271,3 +271,23 @@ def test_boosted_trees_grown_together_match_single_fits(spark, tmp_path):
     leaves, base = shap.tree_leaves(spark, model, "joint_boosted_trees")
     phi = shap.tree_shap_matrix(np.array([r["features"].toArray() for r in scored[:20]]), leaves, 4)
     assert np.allclose(base + phi.sum(axis=1), [2 * r["raw"] for r in scored[:20]], atol=1e-9)
+
+
+def test_compared_boosted_trees_can_be_published_and_loaded(spark, sf0001, tmp_path, monkeypatch):
+    import datetime
+
+    from churnlens.plans.training import attributions, compare_models, publish
+    from churnlens.sources.model_store import ModelStore
+
+    for name in ("gradient_boosting", "comparison"):
+        monkeypatch.setitem(training.BOOST_PRESETS, name, training.BoostPreset(4, 0.3, 3))
+    rows = spark.read.parquet(f"{sf0001}/training_rows.parquet")
+    results, models = compare_models(spark, rows, [("boosted_trees", "gradient_boosting"), ("boosted_trees", "comparison")], folds=2)
+    table = {r["model"]: r for r in results.collect()}
+    assert set(table) == {"gradient_boosting", "comparison"}
+    assert all(len(r["fold_auc"]) == 2 and 0.5 < r["cv_auc"] <= 1.0 for r in table.values())
+    publish(spark, results, models, str(tmp_path), "v-test", datetime.datetime(2027, 1, 1)).collect()
+    kind, prep, model = ModelStore(spark, f"{tmp_path}/models").load("v-test")
+    fitted = training.FittedModel(kind, prep, model)
+    for r in attributions(spark, fitted, fitted.score(rows, ["customer_id"]), rows).limit(20).collect():
+        assert r["base_value"] + sum(r["shap"]) == pytest.approx(r["margin"], abs=1e-9)
