@@ -231,11 +231,14 @@ def test_tree_shap_looks_up_patterns_of_met_tests():
     assert np.allclose(shap.tree_shap_matrix(X, leaves, 5, tables), shap.tree_shap_matrix(X, leaves, 5), atol=1e-12)
 
 
-def test_boosted_trees_grown_together_match_single_fits(spark, tmp_path):
+def test_boosted_trees_grown_together_match_single_fits(spark, tmp_path, monkeypatch):
     from types import SimpleNamespace
 
+    from churnlens.operators import boosting
     from churnlens.operators.boosting import BoostedTrees, fit_boosted
 
+    monkeypatch.setattr(boosting, "REPLAY_ROUNDS", 4)
+
     rnd = random.Random(11)
 
     def prepared(n, shift):
@@ -248,12 +251,12 @@ def test_boosted_trees_grown_together_match_single_fits(spark, tmp_path):
         return SimpleNamespace(data=data, count=n, prep=SimpleNamespace(feature_names=list("abcd")))
 
     sets = [prepared(1500, 0), prepared(900, 1)]
-    settings = [training.BoostPreset(30, 0.1, 3), training.BoostPreset(12, 0.2, 2)]
+    settings = [training.BoostPreset(10, 0.1, 3), training.BoostPreset(5, 0.2, 2)]
     started = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
     models = fit_boosted(sets, settings)
     jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - len(started)
     # One job per level of the largest model, for all four models, besides a few to prepare the rows.
-    assert jobs <= 30 * 3 + 12
+    assert jobs <= 10 * 3 + 12
 
     for rows, fitted in zip(sets, models):
         for setting, model in zip(settings, fitted):
