@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import uploads
+from churnlens.session import short_methods
 from churnlens.sources import csv_io
 
 
@@ -38,7 +39,8 @@ def score_upload_batches(spark: SparkSession, lines: DataFrame, jobs: DataFrame,
     """
     scored = score(lines) if score else uploads.score_uploads(lines, with_description=True)
     results_path = f"{out_dir}/results"
-    uploads.gathered_by_job(scored).write.mode("errorifexists").partitionBy("job_id").parquet(results_path)
+    with short_methods(spark):
+        uploads.gathered_by_job(scored).write.mode("errorifexists").partitionBy("job_id").parquet(results_path)
     # With the schema given, folder names stay text: job 007 is not 7.
     written = spark.read.schema(scored.schema).parquet(results_path)
     csv_path = f"{out_dir}/display_csv"

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from churnlens.functions.time import utc_day
 from churnlens.operators import analytics, uploads
 from churnlens.operators.view import VIEW_COLUMNS, VIEW_PREDICTION_COLUMNS
+from churnlens.session import short_methods
 from churnlens.sources.tables import PREDICTIONS_DDL, UPLOAD_LINES_DDL
 from churnlens.streaming.sinks import read_batches, write_batch
 
@@ -77,7 +78,8 @@ def score_arriving_uploads(spark: SparkSession, source: str, out: str, checkpoin
     lines = file_stream(spark, source, UPLOAD_LINES_DDL, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(uploads.gathered_by_job(uploads.score_uploads(batch)), out, batch_id, ["job_id"])
+        with short_methods(batch.sparkSession):
+            write_batch(uploads.gathered_by_job(uploads.score_uploads(batch)), out, batch_id, ["job_id"])
 
     _run(spark, lines.writeStream.foreachBatch(handle), checkpoint)
 
@@ -203,6 +205,7 @@ def score_arriving_csv(spark: SparkSession, folder: str, headers: list[str], out
         records = (batch.withColumn("_seq", F.monotonically_increasing_id())
                    .select(F.col("_file").alias("job_id"), F.row_number().over(w).alias("line_no"),
                            fields.alias("fields"), F.current_timestamp().alias("received_at")))
-        write_batch(uploads.score_uploads(records), out, batch_id, ["job_id"])
+        with short_methods(batch.sparkSession):
+            write_batch(uploads.score_uploads(records), out, batch_id, ["job_id"])
 
     _run(spark, files.writeStream.foreachBatch(handle), checkpoint)

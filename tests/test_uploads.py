@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import DataFrameWriter
+
 from churnlens.operators import uploads
+from churnlens.plans.uploads import score_upload_batches
 from churnlens.sources.tables import UPLOAD_LINES_DDL
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -77,3 +80,20 @@ def test_only_marked_header_keys_are_rewritten(spark):
     cleaned = uploads.clean_keys(lines)
     assert [r["fields"] for r in cleaned.orderBy("line_no").collect()] == [{"age": "30", "Age": "31"}, {"age": "40"}, None]
     assert "ELSE fields" in cleaned._jdf.queryExecution().analyzed().toString()
+
+
+def test_uploads_are_scored_by_compiled_methods(spark, tmp_path, monkeypatch):
+    limit, seen, write = "spark.sql.codegen.hugeMethodLimit", {}, DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **kwargs):
+        seen[path.rsplit("/", 1)[-1]] = spark.conf.get(limit, None)
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(limit, None)
+    lines = spark.createDataFrame([line("j1", 1, {"Age": "30"})], UPLOAD_LINES_DDL)
+    jobs = spark.createDataFrame([("j1", T0)], "job_id string, submitted_at timestamp")
+    run = score_upload_batches(spark, lines, jobs, jobs.select("job_id").limit(0), str(tmp_path))
+    # HotSpot leaves methods of more than 8000 bytes interpreted.
+    assert int(seen["results"]) <= 8000 and spark.conf.get(limit, None) == before
+    assert [r["age"] for r in run.results.collect()] == [30]
